@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.operators import approx, audit, directory, graph, models, spend
+from spendlake.plans import statements
 from spendlake.plans.statements import typed
 
 
@@ -155,3 +156,173 @@ def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cardholder_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cardholders clustered by spending profile (k-means)."""
     return models.cardholder_spend_clusters(typed(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the reports, built on the typed transactions
+# of the statement reference SQL; used to test the Spark plans above.
+
+_TYPED = f"WITH typed AS ({statements.TYPED_TRANSACTIONS_SQL}), purchases AS (SELECT * FROM typed WHERE NOT contains(transaction_type, 'SAQUE'))"
+_W = "contains(transaction_type, 'SAQUE')"
+_SUM = "CAST(coalesce(sum({}), 0) AS DECIMAL(28,2))"
+
+MONTHLY_AGENCY_SPEND_SQL = f"""{_TYPED}
+SELECT parent_agency_code, agency_code, statement_year, statement_month,
+       CAST(count(*) AS BIGINT) AS transactions, {_SUM.format("amount")} AS amount,
+       CAST(count_if({_W}) AS BIGINT) AS withdrawals,
+       {_SUM.format(f"CASE WHEN {_W} THEN amount END")} AS withdrawal_amount
+FROM typed GROUP BY ALL"""
+
+UNIT_SPEND_SUMMARY_SQL = f"""{_TYPED}
+SELECT unit_code, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT cardholder_id) AS BIGINT) AS cardholders,
+       CAST(count(DISTINCT payee_id) AS BIGINT) AS payees,
+       {_SUM.format("amount")} AS amount, min(transaction_date) AS first_date, max(transaction_date) AS last_date
+FROM typed GROUP BY ALL"""
+
+CARDHOLDER_MONTHLY_SPEND_SQL = f"""{_TYPED}
+SELECT cardholder_id, statement_year, statement_month, CAST(count(*) AS BIGINT) AS transactions,
+       {_SUM.format("amount")} AS amount, {_SUM.format(f"CASE WHEN {_W} THEN amount END")} AS withdrawal_amount
+FROM typed GROUP BY ALL"""
+
+TOP_PAYEES_BY_AGENCY_SQL = f"""{_TYPED},
+by_name AS (SELECT parent_agency_code, payee_id, payee_name, count(*) AS n, sum(amount) AS amount
+            FROM purchases GROUP BY ALL),
+per_payee AS (
+  SELECT parent_agency_code, payee_id,
+         arg_min(payee_name, (-n, payee_name)) AS payee_name,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS amount, CAST(sum(n) AS BIGINT) AS transactions
+  FROM by_name GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY parent_agency_code ORDER BY amount DESC) AS INTEGER) AS rank
+  FROM per_payee) WHERE rank <= 10"""
+
+WITHDRAWAL_SHARE_BY_UNIT_SQL = f"""{_TYPED}
+SELECT unit_code, amount, withdrawal_amount,
+       CASE WHEN amount <> 0 THEN CAST(withdrawal_amount AS DOUBLE) / CAST(amount AS DOUBLE) END AS share
+FROM (SELECT unit_code, {_SUM.format("amount")} AS amount,
+             {_SUM.format(f"CASE WHEN {_W} THEN amount END")} AS withdrawal_amount
+      FROM typed GROUP BY ALL)"""
+
+DUPLICATE_TRANSACTIONS_SQL = f"""{_TYPED}
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM typed GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_TRANSACTIONS_SQL = f"""{_TYPED}
+SELECT cardholder_id, payee_id, unit_code, statement_year, statement_month, transaction_date, amount,
+       CAST(make_date(statement_year, statement_month, 1) - transaction_date AS INTEGER) AS lag_days
+FROM typed WHERE make_date(statement_year, statement_month, 1) - transaction_date > 60"""
+
+SPLIT_PURCHASES_SQL = f"""{_TYPED}
+SELECT cardholder_id, payee_id, transaction_date, CAST(count(*) AS BIGINT) AS purchases,
+       {_SUM.format("amount")} AS amount, max(amount) AS largest
+FROM purchases GROUP BY ALL
+HAVING count(*) >= 2 AND sum(amount) > 1000.00 AND max(amount) <= 1000.00"""
+
+WEEKEND_PURCHASES_SQL = f"""{_TYPED}
+SELECT unit_code, CAST(count(*) AS BIGINT) AS purchases,
+       CAST(count_if(dayofweek(transaction_date) IN (0, 6)) AS BIGINT) AS weekend_purchases,
+       {_SUM.format("CASE WHEN dayofweek(transaction_date) IN (0, 6) THEN amount END")} AS weekend_amount
+FROM purchases GROUP BY ALL"""
+
+AMOUNT_OUTLIERS_SQL = f"""{_TYPED},
+stats AS (SELECT unit_code, avg(CAST(amount AS DOUBLE)) AS unit_mean,
+                 stddev_samp(CAST(amount AS DOUBLE)) AS unit_stddev FROM typed GROUP BY ALL)
+SELECT t.unit_code, cardholder_id, payee_id, transaction_date, amount, unit_mean, unit_stddev
+FROM typed t JOIN stats s USING (unit_code)
+WHERE unit_stddev IS NOT NULL AND CAST(amount AS DOUBLE) > unit_mean + 3 * unit_stddev"""
+
+AGENCY_YEARLY_CHANGE_SQL = f"""{_TYPED},
+yearly AS (SELECT parent_agency_code, statement_year, CAST(count(*) AS BIGINT) AS transactions,
+                  {_SUM.format("amount")} AS amount FROM typed GROUP BY ALL)
+SELECT y.parent_agency_code, y.statement_year, y.transactions, y.amount, p.amount AS previous_amount,
+       CAST(y.amount - p.amount AS DECIMAL(29,2)) AS change
+FROM yearly y LEFT JOIN yearly p
+  ON p.parent_agency_code = y.parent_agency_code AND p.statement_year = y.statement_year - 1"""
+
+CARDHOLDER_RUNNING_SPEND_SQL = f"""{_TYPED},
+daily AS (SELECT cardholder_id, statement_year, transaction_date, CAST(count(*) AS BIGINT) AS day_transactions,
+                 {_SUM.format("amount")} AS day_amount FROM typed GROUP BY ALL)
+SELECT *, CAST(sum(day_amount) OVER (PARTITION BY cardholder_id, statement_year ORDER BY transaction_date
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2))
+          AS running_amount
+FROM daily"""
+
+CARDHOLDERS_MULTI_UNIT_SQL = f"""{_TYPED}
+SELECT cardholder_id, CAST(count(DISTINCT unit_code) AS BIGINT) AS units,
+       list_sort(list_distinct(list(unit_code))) AS unit_codes, CAST(count(*) AS BIGINT) AS transactions
+FROM typed GROUP BY ALL HAVING count(DISTINCT unit_code) >= 2"""
+
+CARDHOLDER_PAYEE_PAIRS_SQL = f"""{_TYPED}
+SELECT cardholder_id, payee_id, CAST(count(*) AS BIGINT) AS purchases, {_SUM.format("amount")} AS amount,
+       min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       CAST(count(DISTINCT transaction_date) AS BIGINT) AS days
+FROM purchases GROUP BY ALL"""
+
+PAYEE_CONCENTRATION_SQL = f"""{_TYPED},
+s AS (SELECT parent_agency_code, statement_year, payee_id, sum(amount) AS s FROM purchases GROUP BY ALL),
+g AS (SELECT parent_agency_code, statement_year, CAST(count(*) AS BIGINT) AS payees,
+             CAST(sum(s) AS DECIMAL(28,2)) AS amount FROM s GROUP BY ALL)
+SELECT g.parent_agency_code, g.statement_year, g.payees, g.amount,
+       CASE WHEN g.amount <> 0 THEN max(CAST(s.s AS DOUBLE)) / CAST(g.amount AS DOUBLE) END AS top_share,
+       CASE WHEN g.amount <> 0 THEN sum(power(CAST(s.s AS DOUBLE) / CAST(g.amount AS DOUBLE), 2)) END AS hhi
+FROM g JOIN s USING (parent_agency_code, statement_year)
+GROUP BY g.parent_agency_code, g.statement_year, g.payees, g.amount"""
+
+STATEMENT_MONTH_GAPS_SQL = f"""{_TYPED},
+present AS (SELECT DISTINCT unit_code, statement_year * 12 + statement_month - 1 AS m FROM typed),
+spans AS (SELECT unit_code, min(m) AS lo, max(m) AS hi FROM present GROUP BY ALL),
+expected AS (SELECT unit_code, unnest(range(lo, hi + 1)) AS m FROM spans)
+SELECT unit_code, CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month
+FROM expected ANTI JOIN present USING (unit_code, m)"""
+
+ORG_DIRECTORY_SQL = f"""{_TYPED},
+pn AS (SELECT parent_agency_code, arg_min(parent_agency_name, (-n, parent_agency_name)) AS parent_agency_name
+       FROM (SELECT parent_agency_code, parent_agency_name, count(*) AS n FROM typed GROUP BY ALL) GROUP BY ALL),
+an AS (SELECT agency_code, arg_min(agency_name, (-n, agency_name)) AS agency_name
+       FROM (SELECT agency_code, agency_name, count(*) AS n FROM typed GROUP BY ALL) GROUP BY ALL),
+un AS (SELECT unit_code, arg_min(unit_name, (-n, unit_name)) AS unit_name
+       FROM (SELECT unit_code, unit_name, count(*) AS n FROM typed GROUP BY ALL) GROUP BY ALL),
+tr AS (SELECT parent_agency_code, agency_code, unit_code, CAST(count(*) AS BIGINT) AS transactions
+       FROM typed GROUP BY ALL)
+SELECT tr.parent_agency_code, pn.parent_agency_name, tr.agency_code, an.agency_name, tr.unit_code,
+       un.unit_name, tr.transactions
+FROM tr JOIN pn USING (parent_agency_code) JOIN an USING (agency_code) JOIN un USING (unit_code)"""
+
+ID_COLLISIONS_SQL = f"""{_TYPED},
+triples AS (
+  SELECT 'cardholder' AS kind, cardholder_id AS id, cardholder_tax_id AS tax_id, cardholder_name AS name FROM typed
+  UNION ALL
+  SELECT 'payee', payee_id, payee_tax_id, payee_name FROM typed),
+counted AS (SELECT kind, id, tax_id, name, CAST(count(*) AS BIGINT) AS rows FROM triples GROUP BY ALL)
+SELECT * FROM counted
+WHERE (kind, id) IN (SELECT kind, id FROM counted GROUP BY ALL HAVING count(*) >= 2)"""
+
+TAX_ID_NAME_CONFLICTS_SQL = f"""{_TYPED},
+pairs AS (SELECT payee_tax_id, payee_name, CAST(count(*) AS BIGINT) AS rows,
+                 CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+          FROM typed WHERE payee_tax_id NOT IN ('FALTANDO', 'OP00') GROUP BY ALL)
+SELECT * FROM pairs
+WHERE payee_tax_id IN (SELECT payee_tax_id FROM pairs GROUP BY ALL HAVING count(*) >= 2)"""
+
+CARDHOLDER_DIRECTORY_SQL = f"""{_TYPED},
+best AS (SELECT cardholder_id, arg_min((cardholder_tax_id, cardholder_name), (-n, cardholder_tax_id, cardholder_name)) AS b
+         FROM (SELECT cardholder_id, cardholder_tax_id, cardholder_name, count(*) AS n FROM typed GROUP BY ALL)
+         GROUP BY ALL),
+totals AS (SELECT cardholder_id, CAST(count(DISTINCT unit_code) AS BIGINT) AS units,
+                  CAST(count(*) AS BIGINT) AS transactions, {_SUM.format("amount")} AS amount,
+                  CAST(count_if({_W}) AS BIGINT) AS withdrawals,
+                  min(transaction_date) AS first_date, max(transaction_date) AS last_date
+           FROM typed GROUP BY ALL)
+SELECT cardholder_id, b[1] AS tax_id, b[2] AS name, units, transactions, amount, withdrawals, first_date, last_date
+FROM totals JOIN best USING (cardholder_id)"""
+
+PAYEE_DIRECTORY_SQL = f"""{_TYPED},
+best AS (SELECT payee_id, arg_min((payee_tax_id, payee_name), (-n, payee_tax_id, payee_name)) AS b
+         FROM (SELECT payee_id, payee_tax_id, payee_name, count(*) AS n FROM typed GROUP BY ALL)
+         GROUP BY ALL),
+totals AS (SELECT payee_id, CAST(count(DISTINCT parent_agency_code) AS BIGINT) AS agencies,
+                  CAST(count(DISTINCT cardholder_id) AS BIGINT) AS cardholders,
+                  CAST(count(*) AS BIGINT) AS transactions, {_SUM.format("amount")} AS amount,
+                  min(transaction_date) AS first_date, max(transaction_date) AS last_date
+           FROM typed GROUP BY ALL)
+SELECT payee_id, b[1] AS tax_id, b[2] AS name, agencies, cardholders, transactions, amount, first_date, last_date
+FROM totals JOIN best USING (payee_id)"""

@@ -109,3 +109,127 @@ def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw cash-withdrawal row, the first spot check of a load."""
     return profiling.first_withdrawal(raw(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the statement queries, over the landed tables
+# registered as views under their names. An independent statement of the
+# same rules, used to test the Spark plans above.
+
+_TRIM = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+def _sql_fields(parts: str) -> str:
+    """f0..f14: the trimmed fields of a split line (1-based DuckDB lists)."""
+    return ",\n       ".join(_TRIM.format(f"{parts}[{i + 1}]") + f" AS f{i}" for i in range(15))
+
+
+_SQL_CODE_OK = " AND ".join(
+    f"(regexp_full_match(f{i}, '[+-]?[0-9]+') AND TRY_CAST(f{i} AS INTEGER) IS NOT NULL)" for i in (0, 2, 4, 6, 7)
+)
+
+CLASSIFIED_LINES_SQL = f"""
+SELECT file, line_no, value,
+       CASE WHEN starts_with(t, 'C') THEN 'header'
+            WHEN regexp_full_match(t, '[\\x00-\\x20]*') THEN 'blank'
+            WHEN contains(t, 'INFORMAÇÕES PROTEGIDAS POR SIGILO, NOS TERMOS DA LEGISLAÇÃO') THEN 'confidential'
+            WHEN len(p) < 15 THEN 'short_row'
+            WHEN f8 = '' THEN 'no_cardholder'
+            WHEN NOT ({_SQL_CODE_OK}) THEN 'bad_code'
+            WHEN NOT (regexp_full_match(f11, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                      AND try_strptime(f11, '%d/%m/%Y') IS NOT NULL) THEN 'bad_date'
+            WHEN NOT (regexp_full_match(amount_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+                      AND TRY_CAST(amount_text AS DECIMAL(18,2)) IS NOT NULL) THEN 'bad_amount'
+       END AS reason,
+       ltrim(md5(f8 || replace(f9, ' ', '')), '0') AS cardholder_id,
+       ltrim(md5(payee_tax_id || replace(payee_name, ' ', '')), '0') AS payee_id,
+       TRY_CAST(f0 AS INTEGER) AS parent_agency_code, f1 AS parent_agency_name,
+       TRY_CAST(f2 AS INTEGER) AS agency_code, f3 AS agency_name,
+       TRY_CAST(f4 AS INTEGER) AS unit_code, f5 AS unit_name,
+       TRY_CAST(f6 AS INTEGER) AS statement_year, TRY_CAST(f7 AS INTEGER) AS statement_month,
+       f8 AS cardholder_tax_id, f9 AS cardholder_name, f10 AS transaction_type,
+       CAST(try_strptime(f11, '%d/%m/%Y') AS DATE) AS transaction_date,
+       payee_tax_id, payee_name,
+       TRY_CAST(amount_text AS DECIMAL(18,2)) AS amount,
+       f0, f2, f4, f6, f7, f11, f12, f13, f14, amount_text, p
+FROM (
+  SELECT *,
+         CASE WHEN contains(f10, 'SAQUE') THEN 'OP00' WHEN f12 = '' THEN 'FALTANDO' ELSE f12 END AS payee_tax_id,
+         CASE WHEN contains(f10, 'SAQUE') THEN 'SAQUE' WHEN f13 = '' THEN 'FALTANDO' ELSE f13 END AS payee_name,
+         CASE WHEN f14 = '' THEN '0' ELSE replace(f14, ',', '.') END AS amount_text
+  FROM (
+    SELECT file, line_no, value, t, p,
+       {_sql_fields("p")}
+    FROM (
+      SELECT file, line_no, value, t, string_split(t, chr(9)) AS p
+      FROM (SELECT file, line_no, value, upper(replace(replace(value, '"', ''), '''', '')) AS t
+            FROM statement_lines)
+    )
+  )
+)
+"""
+
+TRANSACTION_COLUMNS_SQL = ", ".join(st.TRANSACTION_COLUMNS)
+
+# The typed transactions, as a CTE body other reference queries build on.
+TYPED_TRANSACTIONS_SQL = (
+    f"SELECT {TRANSACTION_COLUMNS_SQL} FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL"
+)
+
+REJECTED_LINES_SQL = f"SELECT file, line_no, value, reason FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL"
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT cardholder_id, payee_id, f0 AS parent_agency_code, parent_agency_name, f2 AS agency_code, agency_name,
+       f4 AS unit_code, unit_name, f6 AS statement_year, f7 AS statement_month, cardholder_tax_id,
+       cardholder_name, transaction_type, f11 AS transaction_date, payee_tax_id, payee_name,
+       amount_text AS amount
+FROM ({CLASSIFIED_LINES_SQL})
+WHERE reason IS NULL OR reason IN ('bad_code', 'bad_date', 'bad_amount')
+"""
+
+RAW_TRANSACTIONS_SQL = f"""
+SELECT f8 || replace(f9, ' ', '') AS cardholder_id,
+       CASE WHEN contains(f10, 'SAQUE') THEN 'OP00SAQUE'
+            ELSE p[13] || {_TRIM.format("replace(p[14], ' ', '')")} END AS payee_id,
+       f0 AS parent_agency_code, f1 AS parent_agency_name, f2 AS agency_code, f3 AS agency_name,
+       f4 AS unit_code, f5 AS unit_name, f6 AS statement_year, f7 AS statement_month,
+       f8 AS cardholder_tax_id, f9 AS cardholder_name, f10 AS transaction_type, f11 AS transaction_date,
+       CASE WHEN contains(f10, 'SAQUE') THEN 'OP00' ELSE p[13] END AS payee_tax_id,
+       CASE WHEN contains(f10, 'SAQUE') THEN 'SAQUE' ELSE p[14] END AS payee_name,
+       CASE WHEN f14 = '' THEN '0' ELSE replace(f14, ',', '.') END AS amount
+FROM (
+  SELECT p, {_sql_fields("p")}
+  FROM (SELECT string_split(upper(value), chr(9)) AS p FROM statement_lines
+        WHERE NOT starts_with(value, 'C') AND NOT regexp_full_match(value, '[\\x00-\\x20]*'))
+  WHERE len(p) >= 15
+)
+"""
+
+FILE_RECONCILIATION_SQL = f"""
+SELECT file, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(reason IS NULL) AS BIGINT) AS loaded,
+       {", ".join(f"CAST(count_if(reason = '{r}') AS BIGINT) AS {r}" for r in st.REASONS)},
+       CAST(coalesce(sum(CASE WHEN reason IS NULL THEN amount END), 0) AS DECIMAL(28,2)) AS amount
+FROM ({CLASSIFIED_LINES_SQL})
+GROUP BY file
+"""
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, CAST(count_if({pred}) AS BIGINT) AS n FROM ({RAW_TRANSACTIONS_SQL})"
+    for rule, pred in profiling.QUALITY_RULES.items()
+)
+
+
+def _profile_sql(table_sql: str) -> str:
+    number = (
+        "CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*') "
+        "THEN TRY_CAST(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END"
+    )
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", CAST(count({c}) AS BIGINT) AS count, avg({number.format(c=c)}) AS mean, "
+        f"stddev_samp({number.format(c=c)}) AS stddev, min({c}) AS min, max({c}) AS max FROM ({table_sql})"
+        for c in st.TRANSACTION_COLUMNS
+    )
+
+
+RAW_PROFILE_SQL = _profile_sql(RAW_TRANSACTIONS_SQL)
+CLEAN_PROFILE_SQL = _profile_sql(CLEAN_TRANSACTIONS_SQL)
