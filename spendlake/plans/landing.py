@@ -201,3 +201,31 @@ def archive_year_merge(spark: SparkSession, data_dir: str, output: str | None =
     new_rows = landing.archive_load(landed_archives(spark, data_dir)).select(*TRANSACTION_COLUMNS)
     sinks.overwrite_years(new_rows, table)
     return sinks.read_transactions(spark, table)
+
+
+# Reference SQL (DuckDB) for the landing bookkeeping queries, with their
+# default parameters; used to test the plans above.
+
+ARCHIVE_DOWNLOAD_PLAN_SQL = r"""
+WITH plan AS (
+  SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
+         'cpgf_' || lpad(CAST(y AS VARCHAR), 4, '0') || lpad(CAST(m AS VARCHAR), 2, '0') || '.zip' AS archive
+  FROM range(2013, 2017) t(y), range(1, 13) s(m)),
+landed AS (SELECT regexp_extract(path, '/([^/]*)$', 1) AS archive, count(*) AS n FROM statement_archives GROUP BY 1)
+SELECT year, month, plan.archive, CAST(coalesce(n, 0) AS BIGINT) AS archives, coalesce(n, 0) > 0 AS present
+FROM plan LEFT JOIN landed USING (archive)"""
+
+LEDGER_STATUS_SQL = r"""
+WITH per AS (
+  SELECT path, CAST(count(*) AS BIGINT) AS attempts,
+         arg_max(status, (started_at, CASE status WHEN 'done' THEN 3 WHEN 'failed' THEN 2
+                                              WHEN 'running' THEN 1 ELSE 0 END)) AS last_status,
+         max(CASE WHEN status = 'done' THEN finished_at END) AS last_done
+  FROM load_ledger GROUP BY path)
+SELECT a.path, coalesce(attempts, 0) AS attempts, last_status, last_done,
+       CASE WHEN attempts IS NULL THEN 'never'
+            WHEN last_done >= a.modification_time THEN 'loaded'
+            WHEN last_done < a.modification_time THEN 'stale'
+            ELSE 'unfinished' END AS state
+FROM statement_archives a LEFT JOIN per USING (path)
+WHERE ends_with(a.path, '.zip')"""

@@ -149,3 +149,145 @@ def agency_tender_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tender_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenders whose status differs between landed copies."""
     return pr.tender_status_changes(pr.tender_load(responses(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) for the procurement queries over ``api_responses``;
+# an independent statement of the definitions, used to test the plans above.
+
+_RECORDS_BY_RESOURCE = """CASE resource
+    WHEN 'orgaos' THEN CASE WHEN json_type(body, '$._embedded.Orgaos') = 'ARRAY'
+                            THEN json_extract(body, '$._embedded.Orgaos[*]') END
+    WHEN 'uasgs' THEN CASE WHEN json_type(body, '$._embedded.uasgs') = 'ARRAY'
+                           THEN json_extract(body, '$._embedded.uasgs[*]') END
+    WHEN 'licitacoes' THEN CASE WHEN json_type(body, '$._embedded.licitacoes') = 'ARRAY'
+                                THEN json_extract(body, '$._embedded.licitacoes[*]') END
+  END"""
+
+PARSED_RESPONSES_SQL = rf"""
+SELECT url, status, fetched_at, resource, crawl, page_offset, total, records,
+       coalesce(status = 200 AND records IS NOT NULL, false) AS successful
+FROM (
+  SELECT url, status, fetched_at, resource,
+         regexp_replace(regexp_replace(regexp_replace(url, '&offset=[^&#]*', ''),
+                        '\?offset=[^&#]*&', '?'), '\?offset=[^&#]*$', '') AS crawl,
+         CASE WHEN regexp_full_match(regexp_extract(url, '[?&]offset=([^&#]*)', 1), '[0-9]+')
+              THEN TRY_CAST(regexp_extract(url, '[?&]offset=([^&#]*)', 1) AS BIGINT) END AS page_offset,
+         CASE WHEN valid AND regexp_full_match(json_extract_string(body, '$.count'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(body, '$.count') AS BIGINT) END AS total,
+         CASE WHEN valid AND json_type(body) = 'OBJECT' THEN {_RECORDS_BY_RESOURCE} END AS records
+  FROM (
+    SELECT *, regexp_extract(url, '^[^?#]*/([^/?#]+?)(\.json)?(\?|#|$)', 1) AS resource,
+           coalesce(json_valid(body), false) AS valid
+    FROM api_responses
+  )
+)"""
+
+COUNTED_PAGES_SQL = f"""
+SELECT * FROM ({PARSED_RESPONSES_SQL}) WHERE successful
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1"""
+
+DOCUMENTS_SQL = f"""
+SELECT resource, crawl, page_offset, fetched_at, CAST(pos AS INTEGER) AS pos, CAST(records[pos + 1] AS VARCHAR) AS doc
+FROM (SELECT *, unnest(range(len(records))) AS pos FROM ({COUNTED_PAGES_SQL}))"""
+
+
+def _integer(doc: str, field: str) -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string({doc}, '$.{field}') AS BIGINT) END"
+    )
+
+
+AGENCY_LOAD_SQL = f"""
+SELECT crawl, page_offset, pos, {_integer("doc", "codigo")} AS codigo,
+       json_extract_string(doc, '$.nome') AS nome, doc
+FROM ({DOCUMENTS_SQL}) WHERE resource = 'orgaos'"""
+
+UNIT_LOAD_SQL = f"""
+SELECT crawl, page_offset, pos, {_integer("doc", "id")} AS id, json_extract_string(doc, '$.nome') AS nome,
+       {_integer("doc", "id_orgao")} AS id_orgao, doc
+FROM ({DOCUMENTS_SQL}) WHERE resource = 'uasgs'"""
+
+TENDER_LOAD_SQL = f"""
+SELECT crawl, page_offset, pos, fetched_at, {_integer("doc", "id")} AS id, {_integer("doc", "uasg")} AS uasg,
+       json_extract_string(doc, '$.situacao_aviso') AS situacao_aviso,
+       CASE WHEN regexp_full_match(substring(json_extract_string(doc, '$.data_publicacao'), 1, 10),
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(substring(json_extract_string(doc, '$.data_publicacao'), 1, 10) AS DATE) END
+         AS data_publicacao,
+       doc
+FROM ({DOCUMENTS_SQL}) WHERE resource = 'licitacoes'"""
+
+TENDER_UPSERT_SQL = f"""
+SELECT id, uasg, situacao_aviso, data_publicacao, fetched_at, crawl, doc
+FROM ({TENDER_LOAD_SQL}) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, crawl DESC, page_offset DESC, pos DESC) = 1"""
+
+UNIT_TENDERS_SQL = f"""
+SELECT * FROM ({TENDER_LOAD_SQL})
+WHERE uasg IN (SELECT id FROM ({UNIT_LOAD_SQL}) WHERE id IN (10020))"""
+
+UNIT_LOOKUP_SQL = f"SELECT * FROM ({UNIT_LOAD_SQL}) WHERE id = 10020"
+
+TENDERS_SINCE_SQL = f"SELECT * FROM ({TENDER_LOAD_SQL}) WHERE data_publicacao >= DATE '2010-01-01'"
+
+CRAWL_PROGRESS_SQL = f"""
+SELECT crawl, min(resource) AS resource, min(page_offset) AS first_offset, CAST(count(*) AS BIGINT) AS pages,
+       CAST(sum(len(records)) AS BIGINT) AS records, arg_min(total, page_offset) AS total,
+       max(page_offset + len(records)) AS next_offset,
+       coalesce(max(page_offset + len(records)) >= arg_min(total, page_offset)
+                AND min(page_offset) + sum(len(records)) = max(page_offset + len(records)), false) AS complete
+FROM ({COUNTED_PAGES_SQL}) GROUP BY crawl"""
+
+CRAWL_GAPS_SQL = f"""
+WITH pages AS (SELECT crawl, page_offset, total, page_offset + len(records) AS "end" FROM ({COUNTED_PAGES_SQL})),
+inner_gaps AS (
+  SELECT crawl, covered AS gap_start, page_offset AS gap_end FROM (
+    SELECT *, max("end") OVER (PARTITION BY crawl ORDER BY page_offset, "end"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered FROM pages)
+  WHERE page_offset > covered),
+ends AS (SELECT crawl, max("end") AS covered, arg_min(total, page_offset) AS total FROM pages GROUP BY crawl)
+SELECT * FROM inner_gaps
+UNION ALL
+SELECT crawl, covered, total FROM ends WHERE total > covered"""
+
+FAILED_RESPONSES_SQL = f"""
+WITH parsed AS ({PARSED_RESPONSES_SQL}),
+last_success AS (SELECT url, max(fetched_at) AS last_success FROM parsed WHERE successful GROUP BY url)
+SELECT p.url, p.fetched_at, p.status,
+       CASE WHEN p.status IS NULL THEN 'transport_error' WHEN p.status <> 200 THEN 'http_error'
+            ELSE 'bad_body' END AS reason,
+       coalesce(l.last_success > p.fetched_at, false) AS recovered
+FROM parsed p LEFT JOIN last_success l USING (url)
+WHERE NOT p.successful"""
+
+UNITS_WITHOUT_TENDERS_SQL = f"""
+WITH units AS ({UNIT_LOAD_SQL}), tenders AS ({TENDER_LOAD_SQL})
+SELECT id, arg_max(nome, (page_offset, pos, crawl)) AS nome FROM units
+WHERE id IS NOT NULL AND id NOT IN (SELECT uasg FROM tenders WHERE uasg IS NOT NULL)
+GROUP BY id"""
+
+ORPHAN_TENDERS_SQL = f"""
+SELECT id, uasg, data_publicacao FROM ({TENDER_UPSERT_SQL})
+WHERE uasg IS NULL OR uasg NOT IN (SELECT id FROM ({UNIT_LOAD_SQL}) WHERE id IS NOT NULL)"""
+
+TENDERS_BY_UNIT_MONTH_SQL = f"""
+SELECT uasg, strftime(data_publicacao, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS tenders
+FROM ({TENDER_UPSERT_SQL}) GROUP BY ALL"""
+
+AGENCY_TENDER_ROLLUP_SQL = f"""
+WITH agencies AS (SELECT id, arg_max(id_orgao, (page_offset, pos, crawl)) AS id_orgao
+                  FROM ({UNIT_LOAD_SQL}) WHERE id IS NOT NULL GROUP BY id),
+linked AS (SELECT a.id_orgao, t.situacao_aviso FROM ({TENDER_UPSERT_SQL}) t LEFT JOIN agencies a ON t.uasg = a.id)
+SELECT CASE grouping(id_orgao, situacao_aviso) WHEN 0 THEN 'detail' WHEN 1 THEN 'agency' ELSE 'all' END AS level,
+       id_orgao, situacao_aviso, CAST(count(*) AS BIGINT) AS tenders
+FROM linked GROUP BY ROLLUP (id_orgao, situacao_aviso)"""
+
+TENDER_STATUS_CHANGES_SQL = f"""
+SELECT id, first_status, last_status, copies FROM (
+  SELECT id, count(DISTINCT coalesce(situacao_aviso, chr(0) || 'null')) AS statuses,
+         arg_min(situacao_aviso, (fetched_at, crawl, page_offset, pos)) AS first_status,
+         arg_max(situacao_aviso, (fetched_at, crawl, page_offset, pos)) AS last_status,
+         CAST(count(*) AS BIGINT) AS copies
+  FROM ({TENDER_LOAD_SQL}) WHERE id IS NOT NULL GROUP BY id)
+WHERE statuses >= 2"""

@@ -76,7 +76,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "page_offset",
         F.when(count.rlike(r"^-?[0-9]+$"), count.try_cast("bigint")).alias("total"),
         records.alias("records"),
-        ((F.col("status") == 200) & records.isNotNull()).alias("successful"),
+        F.coalesce((F.col("status") == 200) & records.isNotNull(), F.lit(False)).alias("successful"),
     )
 
 

@@ -1,4 +1,20 @@
-"""Streaming merge of tender pages: one current version per tender id."""
+"""Streaming merge of tender pages: one current version per tender id.
+
+Only the latest successful fetch of each page URL counts, so a tender that
+disappears from a re-fetched page must stop counting from that URL. Two
+streaming aggregations over the same response stream keep exactly the state
+needed for that:
+
+* per (tender id, URL): the greatest version of the tender seen on that URL,
+  by (fetched_at, crawl, page_offset, pos) - bounded by the few crawls a
+  tender appears in;
+* per URL: the fetched_at of its latest successful response.
+
+A version counts when it comes from its URL's latest fetch; the current
+tender is the greatest counted version. Responses may arrive in any order:
+both states only grow by ``max``, so a late response never replaces a
+version fetched later.
+"""
 
 from __future__ import annotations
 
@@ -23,16 +39,22 @@ def read_response_stream(spark: SparkSession, path: str, files_per_trigger: int
     )
 
 
-def tender_versions(responses: DataFrame) -> DataFrame:
-    """Tender records of successful tender responses, one row per record,
-    with the fields that order versions."""
-    pages = parse_responses(responses).where(F.col("successful") & (F.col("resource") == "licitacoes"))
-    records = pages.select("crawl", "page_offset", "fetched_at", F.posexplode("records").alias("pos", "doc"))
+def tender_pages(responses: DataFrame) -> DataFrame:
+    """Successful tender responses: ``url, crawl, page_offset, fetched_at, records``."""
+    return parse_responses(responses).where(F.col("successful") & (F.col("resource") == "licitacoes"))
+
+
+def tender_versions(pages: DataFrame) -> DataFrame:
+    """One row per tender record of the pages, with the fields that order versions."""
+    records = pages.select(
+        "url", "crawl", "page_offset", "fetched_at", F.posexplode("records").alias("pos", "doc")
+    )
     fields = F.from_json("doc", TENDER_SCHEMA)
     head = F.substring(fields["data_publicacao"], 1, 10)
     published = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
     return records.select(
         fields["id"].alias("id"),
+        "url",
         "fetched_at",
         "crawl",
         "page_offset",
@@ -44,36 +66,51 @@ def tender_versions(responses: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
+def _log_writer(folder: str):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    return write_batch
+
+
 def start_tender_stream(responses: DataFrame, output: str, trigger: dict | None = None):
-    """Start the streaming tender merge.
+    """Start the two stateful streams of the tender merge.
 
-    State per tender id is the greatest version by (fetched_at, crawl,
-    page_offset, pos), kept in ``output/checkpoints/tenders``; a response
-    arriving late never replaces a version fetched later. Each micro-batch
-    writes the ids it changed to ``output/updates/batch=<id>`` (overwritten
-    on replay), so a restart neither loses nor duplicates tenders.
+    State lives in ``output/checkpoints/{versions,pages}``; each micro-batch
+    writes the keys it changed to ``output/{versions,pages}/batch=<id>``
+    (overwritten when a batch is replayed after a stop), so a restart
+    neither loses nor duplicates tenders. Returns both streaming queries.
     """
     trigger = trigger or {"availableNow": True}
-    latest = F.max(F.struct(*VERSION_FIELDS)).alias("v")
-    current = tender_versions(responses).groupBy("id").agg(latest)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/updates/batch={batch_id}")
-
-    return (
-        current.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{output}/checkpoints/tenders")
-        .trigger(**trigger)
-        .start()
+    pages = tender_pages(responses)
+    versions = (
+        tender_versions(pages)
+        .groupBy("id", "url")
+        .agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
     )
+    latest_pages = pages.groupBy("url").agg(F.max("fetched_at").alias("latest"))
+    queries = []
+    for df, name in ((versions, "versions"), (latest_pages, "pages")):
+        queries.append(
+            df.writeStream.outputMode("update")
+            .foreachBatch(_log_writer(f"{output}/{name}"))
+            .option("checkpointLocation", f"{output}/checkpoints/{name}")
+            .trigger(**trigger)
+            .start()
+        )
+    return queries
 
 
 def tender_table(spark: SparkSession, output: str) -> DataFrame:
-    """The merged tender table: per id, the greatest version written."""
-    updates = spark.read.parquet(f"{output}/updates")
+    """The merged tender table from the two change logs: per id, the
+    greatest version that comes from its URL's latest successful fetch."""
+    versions = (
+        spark.read.parquet(f"{output}/versions").groupBy("id", "url").agg(F.max("v").alias("v"))
+    )
+    pages = spark.read.parquet(f"{output}/pages").groupBy("url").agg(F.max("latest").alias("latest"))
+    counted = versions.join(pages, "url").where(F.col("v.fetched_at") == F.col("latest"))
     return (
-        updates.groupBy("id")
+        counted.groupBy("id")
         .agg(F.max("v").alias("v"))
         .select("id", "v.uasg", "v.situacao_aviso", "v.data_publicacao", "v.fetched_at", "v.crawl", "v.doc")
     )
@@ -84,5 +121,6 @@ def tender_stream_dedup(spark: SparkSession, data_dir: str, output: str | None =
     all available responses are processed."""
     output = output or run_folder(spark, "tender_stream_dedup")
     responses = read_response_stream(spark, table_path(data_dir, API_RESPONSES))
-    start_tender_stream(responses, output).awaitTermination()
+    for query in start_tender_stream(responses, output):
+        query.awaitTermination()
     return tender_table(spark, output)
