@@ -113,32 +113,47 @@ HEADER_PREFIX = "C"
 
 
 def _split_once(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``_text`` and its tab split ``_parts``, computed once per row.
+    """Add ``_text`` (the normalised line), ``_raw`` (its tab fields), ``_n``
+    (their number) and ``_f0`` .. ``_f14`` (the first 15 fields, trimmed).
 
-    The two columns come out of a generator, which the optimizer does not see
-    through: filters on the reason are then evaluated over ``_parts`` instead
-    of re-splitting the line for every field they mention.
+    The split and the trimmed fields pass through generators, which the
+    optimizer does not see through: each is computed once per line, and
+    every later use of a field, in a filter or a projection, reads a column.
     """
-    return df.select(
+    with_text = df.select("*", text.alias("_text"))
+    split = with_text.select("*", F.explode(F.array(split_fields(F.col("_text")))).alias("_raw"))
+    trimmed = split.select(
         "*",
-        F.inline(F.array(F.struct(text.alias("_text"), split_fields(text).alias("_parts")))),
+        F.size("_raw").alias("_n"),
+        *[trim_field(field(F.col("_raw"), i)).alias(f"_f{i}") for i in range(N_FIELDS)],
     )
+    return _materialise(trimmed)
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Pass every column through a one-row generator.
+
+    Columns computed in the projection below (with common subexpressions
+    evaluated once) are then plain inputs to any filter above, which the
+    optimizer cannot push back into the projection and evaluate twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def _trimmed(name: str) -> Column:
-    return trim_field(field(F.col("_parts"), POS[name]))
+    return F.col(f"_f{POS[name]}")
 
 
 def _clean_columns(secrecy_phrase: str = SECRECY_PHRASE) -> dict[str, Column]:
     """Reason (first five rules), trimmed fields and imputed, hashed keys,
-    over ``_text``/``_parts`` of a quote-stripped, upper-cased line."""
-    text, parts = F.col("_text"), F.col("_parts")
+    over the columns ``_split_once`` adds to a quote-stripped, upper-cased line."""
+    text = F.col("_text")
     t = {name: _trimmed(name) for name in FIELDS}
     reason = (
         F.when(text.startswith(HEADER_PREFIX), F.lit("header"))
         .when(is_blank(text), F.lit("blank"))
         .when(text.contains(secrecy_phrase), F.lit("confidential"))
-        .when(F.size(parts) < N_FIELDS, F.lit("short_row"))
+        .when(F.col("_n") < N_FIELDS, F.lit("short_row"))
         .when(t["cardholder_tax_id"] == "", F.lit("no_cardholder"))
     )
     payee_tax_id, payee_name = impute_payee(t["transaction_type"], t["payee_tax_id"], t["payee_name"])
@@ -157,24 +172,37 @@ def _clean_columns(secrecy_phrase: str = SECRECY_PHRASE) -> dict[str, Column]:
 
 def classify_lines(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -> DataFrame:
     """Every input column, plus ``reason`` (NULL for a loaded line) and the 17
-    typed transaction columns (meaningful where ``reason`` is NULL)."""
+    typed transaction columns (meaningful where ``reason`` is NULL).
+
+    The reason and the parsed codes, date and amount it depends on are
+    computed in one projection and passed through a generator; a filter on
+    the reason then reads a column instead of parsing the line again. The
+    remaining columns (names, hashed ids) are computed above it, so a report
+    that does not use them does not pay for them.
+    """
     base = _split_once(lines, fold_case(strip_quotes(F.col("value"))))
     cols = _clean_columns(secrecy_phrase)
-    typed = {name: cols[name] for name in TRANSACTION_COLUMNS}
-    for name in CODE_COLUMNS:
-        typed[name] = parse_code(cols[name])
-    typed["transaction_date"] = parse_date(cols["transaction_date"])
-    typed["amount"] = parse_amount(_trimmed("amount"))
+    parsed = {name: parse_code(cols[name]) for name in CODE_COLUMNS}
+    parsed["transaction_date"] = parse_date(cols["transaction_date"])
+    parsed["amount"] = parse_amount(_trimmed("amount"))
     reason = (
         F.when(cols["_reason"].isNotNull(), cols["_reason"])
-        .when(reduce(operator.or_, [typed[c].isNull() for c in CODE_COLUMNS]), F.lit("bad_code"))
-        .when(typed["transaction_date"].isNull(), F.lit("bad_date"))
-        .when(typed["amount"].isNull(), F.lit("bad_amount"))
+        .when(reduce(operator.or_, [parsed[c].isNull() for c in CODE_COLUMNS]), F.lit("bad_code"))
+        .when(parsed["transaction_date"].isNull(), F.lit("bad_date"))
+        .when(parsed["amount"].isNull(), F.lit("bad_amount"))
     )
-    return base.select(
+    checked = _materialise(
+        base.select(
+            *lines.columns,
+            *[f"_f{i}" for i in range(N_FIELDS)],
+            reason.alias("reason"),
+            *[expr.alias(name) for name, expr in parsed.items()],
+        )
+    )
+    return checked.select(
         *lines.columns,
-        reason.alias("reason"),
-        *[typed[name].alias(name) for name in TRANSACTION_COLUMNS],
+        "reason",
+        *[(F.col(name) if name in parsed else cols[name]).alias(name) for name in TRANSACTION_COLUMNS],
     )
 
 
@@ -206,9 +234,7 @@ def clean_transactions(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -
     payee imputed and ids hashed; codes, dates and amounts stay text."""
     base = _split_once(lines.select("value"), fold_case(strip_quotes(F.col("value"))))
     cols = _clean_columns(secrecy_phrase)
-    return base.where(cols["_reason"].isNull()).select(
-        *[cols[name].alias(name) for name in TRANSACTION_COLUMNS]
-    )
+    return base.where(cols["_reason"].isNull()).select(*[cols[name].alias(name) for name in TRANSACTION_COLUMNS])
 
 
 def raw_transactions(lines: DataFrame) -> DataFrame:
@@ -223,10 +249,10 @@ def raw_transactions(lines: DataFrame) -> DataFrame:
     base = _split_once(
         lines.select("value").where(~original.startswith(HEADER_PREFIX) & ~is_blank(original)),
         fold_case(original),
-    ).where(F.size("_parts") >= N_FIELDS)
+    ).where(F.col("_n") >= N_FIELDS)
     t = {name: _trimmed(name) for name in FIELDS}
-    untrimmed_tax_id = field(F.col("_parts"), POS["payee_tax_id"])
-    untrimmed_name = field(F.col("_parts"), POS["payee_name"])
+    untrimmed_tax_id = field(F.col("_raw"), POS["payee_tax_id"])
+    untrimmed_name = field(F.col("_raw"), POS["payee_name"])
     w = is_withdrawal(t["transaction_type"])
     cols = dict(t)
     cols["cardholder_id"] = F.concat(t["cardholder_tax_id"], remove_spaces(t["cardholder_name"]))

@@ -23,7 +23,8 @@ LEDGER_COLUMNS = ["run_id", "path", "status", "started_at", "finished_at"]
 
 
 def landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, STATEMENT_ARCHIVES, ARCHIVE_COLUMNS)
+    """The landed archive files, spread so that each task unzips few archives."""
+    return read_table(spark, data_dir, STATEMENT_ARCHIVES, ARCHIVE_COLUMNS, spread_rows=True)
 
 
 def landed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ RESPONSE_COLUMNS = ["url", "status", "body", "fetched_at"]
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, API_RESPONSES, RESPONSE_COLUMNS)
+    return read_table(spark, data_dir, API_RESPONSES, RESPONSE_COLUMNS, spread_rows=True)
 
 
 def _append_and_read(spark: SparkSession, df: DataFrame, collection: str, output: str | None) -> DataFrame:

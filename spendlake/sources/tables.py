@@ -16,16 +16,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy row work.
+
+    A scan gets one task per file split, and a small file with a single
+    row group gives a single busy task. When the scan has fewer partitions
+    than the session's parallelism the rows are dealt round-robin to that
+    many partitions (a shuffle of a small input). A large input already has
+    many splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None, spread_rows: bool = False
+) -> DataFrame:
     """Read one landed Parquet table, projecting only ``columns`` so that the
-    scan reads no other column chunks."""
+    scan reads no other column chunks; ``spread_rows`` applies ``spread``."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if spread_rows else df
 
 
 def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracted statement lines: ``file, line_no, value``."""
-    return read_table(spark, data_dir, STATEMENT_LINES, ["file", "line_no", "value"])
+    """Extracted statement lines: ``file, line_no, value``, spread for parsing."""
+    return read_table(spark, data_dir, STATEMENT_LINES, ["file", "line_no", "value"], spread_rows=True)
 
 
 def read_lines(spark: SparkSession, path_glob: str) -> DataFrame:
