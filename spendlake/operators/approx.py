@@ -83,8 +83,7 @@ def approx_top_payees(typed: DataFrame, share: float = 0.01, error: float = 0.00
         _misra_gries(counters), "payee_id string, c long"
     )
     merged = summaries.groupBy("payee_id").agg(F.sum("c").alias("c"))
-    total = merged.where(F.col("payee_id").isNull()).select("c").first()
-    n = int(total["c"]) if total and total["c"] is not None else 0
-    return merged.where(F.col("payee_id").isNotNull() & (F.col("c") >= (share - error) * n)).select(
+    n = merged.where(F.col("payee_id").isNull()).select(F.coalesce(F.sum("c"), F.lit(0))).scalar()
+    return merged.where(F.col("payee_id").isNotNull() & (F.col("c") >= F.lit(share - error) * n)).select(
         "payee_id", F.col("c").alias("purchases_estimate")
     )

@@ -23,7 +23,9 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     """
     spark = memberships.sparkSession
     checkpoint_root(spark)
-    edges = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
+    # The (node, key) edges are computed once and written to the checkpoint
+    # folder; every round reads them instead of recomputing their source.
+    edges = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -89,20 +91,17 @@ def spend_network_rank(typed: DataFrame, damping: float = 0.85) -> DataFrame:
         .groupBy("payee_id")
         .agg(F.sum(F.col("w") / F.col("out_w")).alias("s"))
     )
-    sizes = edges.agg(
-        F.count_distinct("cardholder_id").alias("c"), F.count_distinct("payee_id").alias("p")
-    ).first()
-    c, p = int(sizes["c"]), int(sizes["p"])
-    if c + p == 0:
-        return typed.sparkSession.createDataFrame([], "kind string, id string, rank double")
-    n = c + p
-    r_c = (1.0 - damping) / (n - damping * (p + damping * c))
+    # Node counts enter as scalar subqueries: one value each, no driver round trip.
+    c = out_weight.select(F.count(F.lit(1)).cast("double")).scalar()
+    p = shares.select(F.count(F.lit(1)).cast("double")).scalar()
+    d = F.lit(damping)
+    r_c = F.lit(1.0 - damping) / ((c + p) - d * (p + d * c))
     cardholders = out_weight.select(
         F.lit("cardholder").alias("kind"), F.col("cardholder_id").alias("id"), F.lit(r_c).alias("rank")
     )
     payees = shares.select(
         F.lit("payee").alias("kind"),
         F.col("payee_id").alias("id"),
-        (F.lit(r_c) * (F.lit(1.0) + F.lit(damping) * F.col("s"))).alias("rank"),
+        (r_c * (F.lit(1.0) + d * F.col("s"))).alias("rank"),
     )
     return cardholders.unionByName(payees)
