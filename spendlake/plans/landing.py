@@ -122,9 +122,10 @@ def run_incremental_archive_load(
     into ``output/transactions`` and ``output/rejected_lines``, both
     partitioned by ``archive`` and written with dynamic partition overwrite,
     so a re-loaded archive replaces its earlier output and never duplicates
-    it; then it appends a ``done`` (or ``failed``) row per archive. A rerun
-    after a stop finds the unfinished archives still due. Returns the rows
-    loaded by this run.
+    it; then it appends a ``done`` row per loaded archive, or ``failed`` for
+    an unreadable archive or when the load raised. A rerun after a stop finds
+    the unfinished and failed archives still due. Returns the rows loaded by
+    this run.
     """
     spark = archives.sparkSession
     if exists(spark, ledger_path):
@@ -140,11 +141,11 @@ def run_incremental_archive_load(
         return spark.createDataFrame([], loaded_schema())
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    def ledger_rows(status: str, finished: dt.datetime | None) -> DataFrame:
-        return due.select(
+    def ledger_rows(status, finished: dt.datetime | None, rows: DataFrame = due) -> DataFrame:
+        return rows.select(
             F.lit(run_id).cast("bigint").alias("run_id"),
             "path",
-            F.lit(status).alias("status"),
+            (status if isinstance(status, F.Column) else F.lit(status)).alias("status"),
             F.lit(started).cast("timestamp").alias("started_at"),
             F.lit(finished).cast("timestamp").alias("finished_at"),
         )
@@ -152,8 +153,8 @@ def run_incremental_archive_load(
     archive_name = F.regexp_extract("path", r"([^/]*)$", 1)
     sinks.append_parquet(ledger_rows("running", None), ledger_path)
     status = "failed"
+    chosen = archives.join(due, "path", "left_semi")
     try:
-        chosen = archives.join(due, "path", "left_semi")
         lines_path = f"{output}/runs/{run_id}/lines"
         arc.archive_lines(chosen).write.mode("overwrite").parquet(lines_path)
         classified = landing.classify_lines(spark.read.parquet(lines_path)).withColumn("archive", archive_name)
@@ -175,7 +176,14 @@ def run_incremental_archive_load(
         status = "done"
     finally:
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        sinks.append_parquet(ledger_rows(status, finished), ledger_path)
+        if status == "done":
+            # An archive whose ZIP directory cannot be read loaded nothing:
+            # it is recorded as failed and stays due for the next run.
+            checked = arc.archive_readable(chosen)
+            outcome = F.when(F.col("readable"), F.lit("done")).otherwise(F.lit("failed"))
+            sinks.append_parquet(ledger_rows(outcome, finished, due.join(checked, "path", "left")), ledger_path)
+        else:
+            sinks.append_parquet(ledger_rows(status, finished), ledger_path)
     stored = spark.read.parquet(f"{output}/transactions")
     this_run = stored.join(due.select("path"), "path", "left_semi")
     return this_run.select("path", *TRANSACTION_COLUMNS)

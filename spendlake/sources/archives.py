@@ -27,8 +27,9 @@ INVENTORY_SCHEMA = "path string, is_archive boolean, readable boolean, members i
 def _expander(mode: str, encoding: str, nul_replacement: bytes, batch_lines: int, suffix: str = ARCHIVE_SUFFIX):
     """Build the per-batch function for ``mapInArrow``.
 
-    ``mode`` is ``lines`` (one row per line) or ``inventory`` (one row per
-    archive with its member and line counts).
+    ``mode`` is ``lines`` (one row per line), ``inventory`` (one row per
+    file with its member and line counts) or ``check`` (one row per file:
+    whether its ZIP directory reads).
     """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +95,10 @@ def _expander(mode: str, encoding: str, nul_replacement: bytes, batch_lines: int
             for path, content, size in rows:
                 named = path.endswith(suffix)
                 archive, members = open_archive(content or b"") if named else (None, None)
+                if mode == "check":
+                    inv_paths.append(path)
+                    inv_readable.append(archive is not None)
+                    continue
                 if mode == "inventory":
                     inv_paths.append(path)
                     inv_zip.append(named)
@@ -123,7 +128,13 @@ def _expander(mode: str, encoding: str, nul_replacement: bytes, batch_lines: int
                         values.append(raw.replace(b"\x00", nul_replacement).decode(encoding))
                         if len(values) >= batch_lines:
                             yield flush_lines()
-        if mode == "inventory":
+        if mode == "check":
+            if inv_paths:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(inv_paths, pa.string()), pa.array(inv_readable, pa.bool_())],
+                    names=["path", "readable"],
+                )
+        elif mode == "inventory":
             if inv_paths:
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -168,6 +179,13 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
     return archives.select("path", "length", "content").mapInArrow(expand, INVENTORY_SCHEMA)
 
 
+def archive_readable(archives: DataFrame) -> DataFrame:
+    """``path, readable``: whether each ``*.zip``'s ZIP directory can be read
+    (only the directory is parsed, no member is decompressed)."""
+    expand = _expander("check", "ISO-8859-1", b"-", 10000)
+    return archives.where(is_archive()).select("path", "content").mapInArrow(expand, "path string, readable boolean")
+
+
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder as ``path, modification_time, length, content``."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
