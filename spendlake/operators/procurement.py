@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.sources.pages import counted_pages, parse_responses, unpack_records
+from spendlake.sources.storage import checkpoint_root
 
 TENDER_COLUMNS = [
     "crawl",
@@ -298,9 +299,12 @@ def document_field_profile(collections: DataFrame, max_depth: int = 32) -> DataF
     deduplication runs map-side before the counting shuffle.
     """
     spark = collections.sparkSession
-    level = collections.select(
-        "collection", "doc_key", F.lit("").alias("path"), F.try_parse_json("doc").alias("v")
-    ).where(F.col("v").isNotNull())
+    checkpoint_root(spark)
+    level = (
+        collections.select("collection", "doc_key", F.lit("").alias("path"), F.try_parse_json("doc").alias("v"))
+        .where(F.col("v").isNotNull())
+        .checkpoint()
+    )
     typed_nodes = []
     for _ in range(max_depth):
         exploded = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
@@ -321,10 +325,14 @@ def document_field_profile(collections: DataFrame, max_depth: int = 32) -> DataF
         )
         nodes = children.withColumn("json_type", json_type)
         typed_nodes.append(nodes.select("collection", "doc_key", "path", "json_type"))
+        # Each level is written to the checkpoint folder once: the next level,
+        # the emptiness test and the final count all read it from there.
+        nodes = nodes.checkpoint()
+        typed_nodes[-1] = nodes.select("collection", "doc_key", "path", "json_type")
         level = nodes.where(F.col("json_type").isin("object", "array")).select(
             "collection", "doc_key", "path", "v"
         )
-        if level.limit(1).count() == 0:
+        if level.isEmpty():
             break
     all_nodes = typed_nodes[0]
     for more in typed_nodes[1:]:

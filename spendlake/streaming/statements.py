@@ -3,6 +3,7 @@ agency spending totals."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from spendlake.operators import spend
 from spendlake.operators import statements as st
 from spendlake.sources import sinks
 from spendlake.sources.storage import run_folder
-from spendlake.sources.tables import STATEMENT_LINES, table_path
+from spendlake.sources.tables import STATEMENT_LINES, spread, table_path
 
 LINE_SCHEMA = "file string, line_no bigint, value string"
 
@@ -34,32 +35,43 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 10
 def start_statement_stream(lines: DataFrame, output: str, trigger: dict | None = None):
     """Start the streaming load of ``lines`` into ``output``.
 
-    Typed rows are appended to ``output/transactions`` (Parquet partitioned
-    by statement year) and rejected lines to ``output/rejected_lines``; each
-    sink has its own checkpoint under ``output/checkpoints``. The file sink
-    commits each micro-batch exactly once, so a restart from the checkpoint
-    neither loses nor repeats lines. No state spans lines.
-
-    Returns the two streaming queries.
+    Each micro-batch is classified once and written twice: typed rows to
+    ``output/transactions/batch=<id>/`` (Parquet partitioned by statement
+    year) and rejected lines to ``output/rejected_lines/batch=<id>/``. Both
+    writes overwrite their batch folder, so a batch replayed after a stop
+    replaces its own output; with the source offsets in
+    ``output/checkpoints/statements`` a restart neither loses nor repeats
+    lines. No state spans lines.
     """
     trigger = trigger or {"availableNow": True}
-    classified = st.classify_lines(lines)
-    loaded = classified.where(F.col("reason").isNull()).select(*st.TRANSACTION_COLUMNS)
-    rejected = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    q_loaded = (
-        loaded.writeStream.format("parquet")
-        .partitionBy(sinks.PARTITION_COLUMN)
-        .option("checkpointLocation", f"{output}/checkpoints/transactions")
-        .trigger(**trigger)
-        .start(f"{output}/transactions")
-    )
-    q_rejected = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", f"{output}/checkpoints/rejected_lines")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = st.classify_lines(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            loaded = classified.where(F.col("reason").isNull()).select(*st.TRANSACTION_COLUMNS)
+            sinks.write_partitioned(loaded, f"{output}/transactions/batch={batch_id}")
+            rejected = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
+            rejected.write.mode("overwrite").parquet(f"{output}/rejected_lines/batch={batch_id}")
+        finally:
+            classified.unpersist()
+
+    return (
+        lines.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{output}/checkpoints/statements")
         .trigger(**trigger)
-        .start(f"{output}/rejected_lines")
+        .start()
     )
-    return q_loaded, q_rejected
+
+
+def read_stream_output(spark: SparkSession, output: str, table: str = "transactions") -> DataFrame:
+    """Rows written by the statement stream: ``transactions`` (in the load's
+    column order) or ``rejected_lines``."""
+    df = spark.read.parquet(f"{output}/{table}")
+    if table == "transactions":
+        return df.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.TRANSACTION_SCHEMA.fields]
+        )
+    return df.select("file", "line_no", "value", "reason")
 
 
 def statement_stream_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,9 +79,8 @@ def statement_stream_load(spark: SparkSession, data_dir: str, output: str | None
     available files are processed; return the appended table."""
     output = output or run_folder(spark, "statement_stream_load")
     lines = read_line_stream(spark, table_path(data_dir, STATEMENT_LINES))
-    for query in start_statement_stream(lines, output):
-        query.awaitTermination()
-    return sinks.read_transactions(spark, f"{output}/transactions")
+    start_statement_stream(lines, output).awaitTermination()
+    return read_stream_output(spark, output)
 
 
 def start_agency_spend_stream(lines: DataFrame, output: str, trigger: dict | None = None):

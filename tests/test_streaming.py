@@ -6,7 +6,6 @@ import pytest
 
 from spendlake.operators import spend
 from spendlake.operators import statements as st
-from spendlake.sources import sinks
 from spendlake.sources.tables import table_path
 from spendlake.streaming import statements as stream
 
@@ -36,15 +35,13 @@ def test_stream_load_resumes_without_loss_or_repeat(spark, split_lines, tmp_path
     output = str(tmp_path / "out")
     # First run sees one file, the restart sees all three.
     (landing / paths[0].name).write_bytes(paths[0].read_bytes())
-    for q in stream.start_statement_stream(stream.read_line_stream(spark, str(landing), 1), output):
-        q.awaitTermination()
+    stream.start_statement_stream(stream.read_line_stream(spark, str(landing), 1), output).awaitTermination()
     for p in paths[1:]:
         (landing / p.name).write_bytes(p.read_bytes())
-    for q in stream.start_statement_stream(stream.read_line_stream(spark, str(landing), 1), output):
-        q.awaitTermination()
+    stream.start_statement_stream(stream.read_line_stream(spark, str(landing), 1), output).awaitTermination()
     lines = spark.read.parquet(str(folder))
-    assert rows(sinks.read_transactions(spark, f"{output}/transactions")) == rows(st.typed_transactions(lines))
-    rejected = spark.read.parquet(f"{output}/rejected_lines")
+    assert rows(stream.read_stream_output(spark, output)) == rows(st.typed_transactions(lines))
+    rejected = stream.read_stream_output(spark, output, "rejected_lines")
     assert rows(rejected) == rows(st.rejected_lines(lines))
 
 
