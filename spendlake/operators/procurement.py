@@ -169,33 +169,102 @@ def crawl_progress(responses: DataFrame) -> DataFrame:
     )
 
 
-def crawl_gaps(responses: DataFrame) -> DataFrame:
-    """Record ranges ``[gap_start, gap_end)`` each crawl is missing between its
-    first offset and the larger of its next offset and announced total.
+def _local_coverage():
+    """Per partition of range-sorted pages: each crawl's furthest covered offset."""
+
+    def summarise(batches):
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pages = pd.concat(frames)
+        out = pages.groupby(["pid", "crawl"], as_index=False)["end"].max()
+        yield out.rename(columns={"end": "local_end"})
+
+    return summarise
+
+
+def _scan_gaps():
+    """Per partition: walk each crawl's non-empty pages in offset order,
+    carrying the furthest covered offset (seeded with the coverage of
+    earlier partitions), and emit a gap wherever a page starts beyond it."""
+
+    def scan(batches):
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pages = pd.concat(frames).sort_values(["crawl", "page_offset", "end"], kind="mergesort")
+        crawls, starts, ends = [], [], []
+        for crawl, group in pages.groupby("crawl", sort=False):
+            covered = int(group["covered_before"].iloc[0])
+            for start, end in zip(group["page_offset"].tolist(), group["end"].tolist()):
+                if start > covered:
+                    crawls.append(crawl)
+                    starts.append(covered)
+                    ends.append(int(start))
+                covered = max(covered, int(end))
+        yield pd.DataFrame(
+            {
+                "crawl": pd.Series(crawls, dtype=object),
+                "gap_start": pd.Series(starts, dtype="int64"),
+                "gap_end": pd.Series(ends, dtype="int64"),
+            }
+        )
+
+    return scan
+
 
-    A window over each crawl's pages (two numbers per page, ordered by
-    offset) carries the furthest offset covered so far; a gap opens wherever
-    a page starts beyond it. A trailing gap runs up to the total.
+def crawl_gaps(responses: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Record ranges ``[gap_start, gap_end)`` each crawl is missing between its
+    first offset and the larger of its next offset and announced total. A
+    page covers ``[page_offset, page_offset + records)``; an empty page
+    covers nothing.
+
+    One crawl can hold most pages, so the pages are not ordered in one task:
+    they are range-partitioned by (crawl, offset), each partition reports the
+    furthest offset its pages cover per crawl, a prefix maximum over those
+    small summaries gives every partition the coverage of the partitions
+    before it, and each partition then scans its own pages in order. A
+    trailing gap runs from the final coverage up to the end of the range.
     """
+    spark = responses.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pages = counted_pages(responses).select(
         "crawl", "page_offset", "total", (F.col("page_offset") + F.size("records")).alias("end")
+    ).where(F.col("page_offset").isNotNull())
+    ranged = (
+        pages.repartitionByRange(n, "crawl", "page_offset").withColumn("pid", F.spark_partition_id()).checkpoint()
     )
-    before = (
-        Window.partitionBy("crawl")
-        .orderBy("page_offset", "end")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inner = (
-        pages.withColumn("covered", F.max("end").over(before))
-        .where(F.col("page_offset") > F.col("covered"))
-        .select("crawl", F.col("covered").alias("gap_start"), F.col("page_offset").alias("gap_end"))
+    nonempty = F.col("end") > F.col("page_offset")
+    crawls = ranged.groupBy("crawl").agg(
+        F.min("page_offset").alias("first"),
+        F.max("end").alias("next_offset"),
+        F.min(F.struct("page_offset", "total"))["total"].alias("total"),
+        F.max(F.when(nonempty, F.col("end"))).alias("covered_end"),
     )
-    ends = pages.groupBy("crawl").agg(
-        F.max("end").alias("covered"), F.min(F.struct("page_offset", "total"))["total"].alias("total")
+    local = ranged.where(nonempty).select("pid", "crawl", "end").mapInPandas(
+        _local_coverage(), "pid int, crawl string, local_end bigint"
     )
-    trailing = ends.where(F.col("total") > F.col("covered")).select(
-        "crawl", F.col("covered").alias("gap_start"), F.col("total").alias("gap_end")
+    before = Window.partitionBy("crawl").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = local.withColumn("covered_prev", F.max("local_end").over(before)).select("pid", "crawl", "covered_prev")
+    seeded = (
+        ranged.where(nonempty)
+        .join(prefix, ["pid", "crawl"])
+        .join(crawls.select("crawl", "first"), "crawl")
+        .select(
+            "crawl",
+            "page_offset",
+            "end",
+            F.greatest("first", F.coalesce("covered_prev", "first")).alias("covered_before"),
+        )
     )
+    inner = seeded.mapInPandas(_scan_gaps(), "crawl string, gap_start bigint, gap_end bigint")
+    covered = F.greatest("first", F.coalesce("covered_end", "first"))
+    hi = F.greatest("next_offset", F.coalesce("total", "next_offset"))
+    trailing = crawls.where(hi > covered).select("crawl", covered.alias("gap_start"), hi.alias("gap_end"))
     return inner.unionByName(trailing)
 
 

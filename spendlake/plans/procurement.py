@@ -240,16 +240,25 @@ SELECT crawl, min(resource) AS resource, min(page_offset) AS first_offset, CAST(
 FROM ({COUNTED_PAGES_SQL}) GROUP BY crawl"""
 
 CRAWL_GAPS_SQL = f"""
-WITH pages AS (SELECT crawl, page_offset, total, page_offset + len(records) AS "end" FROM ({COUNTED_PAGES_SQL})),
+WITH pages AS (SELECT crawl, page_offset, total, page_offset + len(records) AS "end"
+               FROM ({COUNTED_PAGES_SQL}) WHERE page_offset IS NOT NULL),
+crawls AS (SELECT crawl, min(page_offset) AS first, max("end") AS next_offset,
+                  arg_min(total, page_offset) AS total,
+                  max(CASE WHEN "end" > page_offset THEN "end" END) AS covered_end
+           FROM pages GROUP BY crawl),
 inner_gaps AS (
   SELECT crawl, covered AS gap_start, page_offset AS gap_end FROM (
-    SELECT *, max("end") OVER (PARTITION BY crawl ORDER BY page_offset, "end"
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered FROM pages)
-  WHERE page_offset > covered),
-ends AS (SELECT crawl, max("end") AS covered, arg_min(total, page_offset) AS total FROM pages GROUP BY crawl)
+    SELECT p.crawl, p.page_offset,
+           greatest(c.first, coalesce(max(p."end") OVER (PARTITION BY p.crawl ORDER BY p.page_offset, p."end"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), c.first)) AS covered
+    FROM pages p JOIN crawls c USING (crawl) WHERE p."end" > p.page_offset)
+  WHERE page_offset > covered)
 SELECT * FROM inner_gaps
 UNION ALL
-SELECT crawl, covered, total FROM ends WHERE total > covered"""
+SELECT crawl, greatest(first, coalesce(covered_end, first)),
+       greatest(next_offset, coalesce(total, next_offset))
+FROM crawls
+WHERE greatest(next_offset, coalesce(total, next_offset)) > greatest(first, coalesce(covered_end, first))"""
 
 FAILED_RESPONSES_SQL = f"""
 WITH parsed AS ({PARSED_RESPONSES_SQL}),

@@ -162,3 +162,45 @@ def test_document_field_profile(spark):
         ("b.c[]", "null"): 1,
         ("d", "null"): 1,
     }
+
+
+def brute_gaps(pages, total):
+    """Uncovered ranges of [first offset, max(next offset, total))."""
+    first = min(s for s, _ in pages)
+    hi = max(max(e for _, e in pages), total or 0)
+    covered = [False] * (hi - first)
+    for s, e in pages:
+        for i in range(s, e):
+            covered[i - first] = True
+    gaps, start = [], None
+    for i, c in enumerate(covered + [True]):
+        if not c and start is None:
+            start = i
+        if c and start is not None:
+            gaps.append((start + first, i + first))
+            start = None
+    return gaps
+
+
+def test_crawl_gaps_across_partitions_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, expected = [], []
+    for c in range(3):
+        url = f"{HOST}/licitacoes.json?uasg={c}"
+        offsets = sorted(rng.sample(range(0, 400, 10), 25))
+        total = 420 if c != 1 else None
+        pages_ = []
+        for k, off in enumerate(offsets):
+            size = rng.choice([0, 5, 10, 10, 10, 20])
+            pages_.append((off, off + size))
+            records = [{"id": c * 1000 + off + i} for i in range(size)]
+            payload = {"_embedded": {"licitacoes": records}}
+            if k == 0 and total is not None:
+                payload["count"] = total
+            rows.append((f"{url}&offset={off}", 200, json.dumps(payload), ts(k % 50)))
+        expected += [(url, s, e) for s, e in brute_gaps(pages_, total)]
+    df = spark.createDataFrame(rows, "url string, status int, body string, fetched_at timestamp")
+    got = sorted(tuple(r) for r in pr.crawl_gaps(df, partitions=5).collect())
+    assert got == sorted(expected)
