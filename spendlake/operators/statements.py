@@ -265,16 +265,19 @@ def raw_transactions(lines: DataFrame) -> DataFrame:
     return base.select(*[cols[name].alias(name) for name in TRANSACTION_COLUMNS])
 
 
-def file_reconciliation(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -> DataFrame:
-    """Per file: lines read, transactions loaded, lines rejected per reason
-    and the loaded amount. ``loaded + sum(reasons) = lines`` for every file.
+def file_reconciliation(
+    lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE, keys: tuple[str, ...] = ("file",)
+) -> DataFrame:
+    """Per file (or other ``keys``): lines read, transactions loaded, lines
+    rejected per reason and the loaded amount. ``loaded + sum(reasons) =
+    lines`` for every group.
 
     One scan and one aggregation; partial aggregation runs before the
-    shuffle, so only one small row per (task, file) crosses the network.
+    shuffle, so only one small row per (task, group) crosses the network.
     """
-    classified = classify_lines(lines.select("file", "value"), secrecy_phrase)
+    classified = classify_lines(lines.select(*keys, "value"), secrecy_phrase)
     reason = F.col("reason")
-    return classified.groupBy("file").agg(
+    return classified.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(reason.isNull()).alias("loaded"),
         *[F.count_if(reason == r).alias(r) for r in REASONS],

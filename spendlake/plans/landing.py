@@ -41,6 +41,20 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return arc.archive_inventory(landed_archives(spark, data_dir))
 
 
+def archive_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the archive load: every archive line left out, with its
+    archive, member, line number, text and first reason."""
+    return landing.archive_rejected_lines(landed_archives(spark, data_dir))
+
+
+def archive_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive and member: lines read, loaded and rejected per reason,
+    and the loaded amount, so every archive load can be audited."""
+    from spendlake.operators.statements import file_reconciliation
+
+    return file_reconciliation(arc.archive_lines(landed_archives(spark, data_dir)), keys=("path", "member"))
+
+
 def archive_download_plan(
     spark: SparkSession, data_dir: str, first_year: int = 2013, last_year: int = 2016, prefix: str = "cpgf_"
 ) -> DataFrame:

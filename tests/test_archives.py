@@ -168,3 +168,18 @@ def test_merge_years_replaces_only_new_years(spark):
     new = spark.createDataFrame([(2015, "c")], "statement_year int, v string")
     merged = sorted(tuple(r) for r in landing.merge_years(stored, new).collect())
     assert merged == [(2014, "a"), (2015, "c")]
+
+
+def test_archive_reconciliation_accounts_for_every_line(spark, landed):
+    from spendlake.operators.statements import REASONS, file_reconciliation
+
+    lines = arc.archive_lines(landed)
+    recon = file_reconciliation(lines, keys=("path", "member")).collect()
+    per_member = {(r["path"], r["member"]): r for r in recon}
+    counts = {(r["path"], r["member"]): r["count"] for r in lines.groupBy("path", "member").count().collect()}
+    assert set(per_member) == set(counts)
+    for key, r in per_member.items():
+        assert r["loaded"] + sum(r[k] for k in REASONS) == r["lines"] == counts[key]
+    rejected = landing.archive_rejected_lines(landed).collect()
+    assert sum(r["header"] for r in recon) == sum(1 for r in rejected if r["reason"] == "header")
+    assert len(rejected) + landing.archive_load(landed).count() == lines.count()
