@@ -81,7 +81,7 @@ def normalise(value):
         except ValueError:
             return value
     if isinstance(value, float):
-        return None if math.isnan(value) else float(f"{value:.9g}")
+        return None if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
         return str(value.quantize(decimal.Decimal("0.01")))
     if isinstance(value, dt.datetime):
@@ -91,8 +91,25 @@ def normalise(value):
     return value
 
 
+def sort_key(row):
+    return repr(tuple(f"{v:.6g}" if isinstance(v, float) else v for v in row))
+
+
 def rows(records):
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(normalise(v) for v in r) for r in records), key=sort_key)
+
+
+def same(left, right):
+    if len(left) != len(right):
+        return False
+    for a, b in zip(left, right):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -112,4 +129,5 @@ def test_job_matches_reference_sql(spark, scale, name):
     df = job(spark, folder)
     expected = con.sql(sql)
     assert df.columns == expected.columns
-    assert rows(df.collect()) == rows(expected.fetchall())
+    got, want = rows(df.collect()), rows(expected.fetchall())
+    assert same(got, want), (got[:3], want[:3])
