@@ -124,6 +124,21 @@ def unit_tenders(units: DataFrame, tenders: DataFrame, unit_ids: Iterable[int] =
     return tenders.join(F.broadcast(selected), tenders["uasg"] == selected["id"], "left_semi")
 
 
+def find_documents(collection: DataFrame, path: str, value, value_type: str = "bigint") -> DataFrame:
+    """Documents whose field at JSON ``path`` (for example ``$.id``) equals
+    ``value`` once read as ``value_type``; documents where the field is
+    absent, null or of another type never match."""
+    field_value = F.try_variant_get(F.try_parse_json("doc"), path, value_type)
+    return collection.where(field_value == F.lit(value).cast(value_type))
+
+
+def published_since(collection: DataFrame, since: str, path: str = "$.data_publicacao") -> DataFrame:
+    """Documents whose date at ``path`` (first ten characters, yyyy-mm-dd)
+    is on or after ``since``; documents without a valid date are excluded."""
+    text = F.try_variant_get(F.try_parse_json("doc"), path, "string")
+    return collection.where(_iso_date(text) >= F.lit(since).cast("date"))
+
+
 def unit_lookup(units: DataFrame, value: int = 10020, field: str = "id") -> DataFrame:
     """Unit documents whose numeric ``field`` equals ``value`` (all copies)."""
     return units.where(F.col(field) == F.lit(value))

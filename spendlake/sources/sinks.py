@@ -45,6 +45,11 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def read_collection(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored document collection (every appended batch)."""
+    return spark.read.parquet(path)
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored transaction table back in the load's column order.
 

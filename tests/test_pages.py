@@ -204,3 +204,19 @@ def test_crawl_gaps_across_partitions_match_brute_force(spark):
     df = spark.createDataFrame(rows, "url string, status int, body string, fetched_at timestamp")
     got = sorted(tuple(r) for r in pr.crawl_gaps(df, partitions=5).collect())
     assert got == sorted(expected)
+
+
+def test_find_documents_by_json_path(spark, responses, tmp_path):
+    from spendlake.sources import sinks
+
+    path = str(tmp_path / "uasgs")
+    sinks.append_parquet(pr.unit_load(responses, 0), path)
+    sinks.append_parquet(pr.unit_load(responses, 0), path)
+    stored = sinks.read_collection(spark, path)
+    assert stored.count() == 6
+    found = pr.find_documents(stored, "$.id", 10020).collect()
+    assert len(found) == 4 and all(r["id"] == 10020 for r in found)
+    assert pr.find_documents(stored, "$.nome", "U2", "string").count() == 2
+    assert pr.find_documents(stored, "$.missing", 1).count() == 0
+    tenders = pr.tender_load(responses)
+    assert pr.published_since(tenders, "2015-03-01").count() == pr.tenders_since(tenders, "2015-03-01").count()

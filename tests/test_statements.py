@@ -246,3 +246,18 @@ def test_typed_plus_rejected_equals_input(spark, values):
         assert row["cardholder_id"] == md5_id(key)
         payee = row["payee_tax_id"] + row["payee_name"].replace(" ", "")
         assert row["payee_id"] == md5_id(payee)
+
+
+def test_read_extracted_text_files(spark, tmp_path):
+    from spendlake.sources.tables import read_lines
+
+    folder = tmp_path / "extract"
+    folder.mkdir()
+    (folder / "201503_CPGF.csv").write_text("\n".join(["Código Órgão", line(), line(f8="")]) + "\n", encoding="utf-8")
+    lines = read_lines(spark, str(folder / "*.csv"))
+    assert lines.count() == 3
+    assert st.typed_transactions(lines).count() == 1
+    assert sorted(r["reason"] for r in st.rejected_lines(lines).collect()) == [
+        "header",
+        "no_cardholder",
+    ]
