@@ -84,7 +84,12 @@ def spend_network_rank(typed: DataFrame, damping: float = 0.85) -> DataFrame:
     This is the exact power-iteration limit, computed in two aggregations
     instead of an iterative loop.
     """
-    edges = purchases(typed).groupBy("cardholder_id", "payee_id").agg(F.count(F.lit(1)).alias("w"))
+    checkpoint_root(typed.sparkSession)
+    # The weighted edges feed three branches and two scalar subqueries; they
+    # are written to the checkpoint folder once so the lines are parsed once.
+    edges = (
+        purchases(typed).groupBy("cardholder_id", "payee_id").agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    )
     out_weight = edges.groupBy("cardholder_id").agg(F.sum("w").alias("out_w"))
     shares = (
         edges.join(out_weight, "cardholder_id")

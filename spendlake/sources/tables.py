@@ -25,10 +25,12 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     many partitions (a shuffle of a small input). A large input already has
     many splits and is returned unchanged, so no shuffle is added at scale.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access keeps its file splits
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_table(
