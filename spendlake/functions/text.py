@@ -63,3 +63,11 @@ def split_fields(c: Column) -> Column:
 def field(parts: Column, pos: int) -> Column:
     """Zero-based field of a split line; NULL when the line is shorter."""
     return F.get(parts, F.lit(pos))
+
+
+def repair_text(raw: Column, encoding: str = "ISO-8859-1", nul_replacement: str = "-") -> Column:
+    """Decode a line's bytes (``raw``, binary) from a legacy encoding, with
+    every NUL byte replaced first and a trailing carriage return removed."""
+    decoded = F.decode(raw, encoding)
+    repaired = F.replace(decoded, F.lit("\x00"), F.lit(nul_replacement))
+    return F.regexp_replace(repaired, "\r$", "")

@@ -265,6 +265,32 @@ def raw_transactions(lines: DataFrame) -> DataFrame:
     return base.select(*[cols[name].alias(name) for name in TRANSACTION_COLUMNS])
 
 
+def _normalised(df: DataFrame) -> Column:
+    return fold_case(strip_quotes(F.col("value")))
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """Drop every line that starts with ``C`` once quotes are deleted and it
+    is upper-cased (header lines, wherever they are in a file)."""
+    return lines.where(~_normalised(lines).startswith(HEADER_PREFIX))
+
+
+def drop_blank_lines(lines: DataFrame) -> DataFrame:
+    """Drop empty lines and lines of characters U+0000 to U+0020 only."""
+    return lines.where(~is_blank(_normalised(lines)))
+
+
+def drop_confidential(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -> DataFrame:
+    """Drop lines carrying the secrecy phrase in any field, in any case."""
+    return lines.where(~_normalised(lines).contains(secrecy_phrase))
+
+
+def require_cardholder(lines: DataFrame) -> DataFrame:
+    """Keep lines whose cardholder tax id (field 8) is not blank."""
+    tax_id = trim_field(field(split_fields(_normalised(lines)), POS["cardholder_tax_id"]))
+    return lines.where(F.coalesce(tax_id, F.lit("")) != "")
+
+
 def file_reconciliation(
     lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE, keys: tuple[str, ...] = ("file",)
 ) -> DataFrame:

@@ -80,6 +80,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def successful_pages(responses: DataFrame) -> DataFrame:
+    """Responses with no transport error, status 200 and the record array
+    under the resource's envelope key (every fetch, not only the latest)."""
+    return parse_responses(responses).where(F.col("successful"))
+
+
 def counted_pages(responses: DataFrame, resource: str | None = None) -> DataFrame:
     """One row per URL: its successful response with the latest fetched_at
     (only URLs of ``resource`` when given, filtered before the shuffle).
@@ -87,7 +93,7 @@ def counted_pages(responses: DataFrame, resource: str | None = None) -> DataFram
     Partial aggregation keeps one candidate per (task, URL) before the
     shuffle, so pages landed many times are reduced locally first.
     """
-    ok = parse_responses(responses).where(F.col("successful"))
+    ok = successful_pages(responses)
     if resource is not None:
         ok = ok.where(F.col("resource") == resource)
     latest = F.max(

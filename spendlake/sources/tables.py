@@ -57,3 +57,13 @@ def read_lines(spark: SparkSession, path_glob: str) -> DataFrame:
     """
     df = spark.read.text(path_glob)
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+
+
+def read_legacy_lines(spark: SparkSession, path_glob: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Scan extracted text files written in a legacy encoding (Latin-1 by
+    default) with CRLF endings: the text reader passes the raw bytes
+    through, which are then decoded, NULs replaced and the CR dropped."""
+    from spendlake.functions.text import repair_text
+
+    raw = read_lines(spark, path_glob)
+    return raw.select("file", repair_text(F.col("value").cast("binary"), encoding).alias("value"))

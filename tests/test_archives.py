@@ -120,7 +120,9 @@ def ledger_df(spark, rows):
 
 def test_ledger_status_and_due(spark, landed):
     p1, p2, p3 = (f"file:/landing/b000/cpgf_{m}.zip" for m in ("201503", "201601", "201604"))
-    t = lambda h: dt.datetime(2016, 1, 2, h)
+    def t(hour):
+        return dt.datetime(2016, 1, 2, hour)
+
     ledger = ledger_df(
         spark,
         [

@@ -261,3 +261,20 @@ def test_read_extracted_text_files(spark, tmp_path):
         "header",
         "no_cardholder",
     ]
+
+
+def test_line_filters_compose(spark):
+    values = [line(), line(f0="código"), "", line(f13="informações protegidas por sigilo, nos termos da legislação"), line(f8="")]
+    df = lines_df(spark, values)
+    kept = df.transform(st.drop_headers).transform(st.drop_blank_lines).transform(st.drop_confidential)
+    assert [r["line_no"] for r in kept.collect()] == [1, 5]
+    assert [r["line_no"] for r in kept.transform(st.require_cardholder).collect()] == [1]
+
+
+def test_read_legacy_lines(spark, tmp_path):
+    from spendlake.sources.tables import read_legacy_lines
+
+    path = tmp_path / "201503_CPGF.csv"
+    path.write_bytes(b"\xe7\xe3o\r\nA\x00B\r\n")
+    values = [r["value"] for r in read_legacy_lines(spark, str(path)).collect()]
+    assert values == ["ção", "A-B"]
