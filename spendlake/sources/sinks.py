@@ -12,23 +12,17 @@ PARTITION_COLUMN = "statement_year"
 def write_partitioned(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
     """Replace the whole table with Parquet partitioned by statement year.
 
-    A rebalance on the partition column first gives each year a few
-    evenly-sized files instead of one small file per (task, year); AQE splits
-    a heavy year across several tasks.
+    No shuffle is added: statement files are monthly, so the lines of one
+    task fall in one or two statement years, and the writer sorts each task's
+    rows by year locally, giving about one file per task and year.
     """
-    (
-        df.hint("rebalance", partition_column)
-        .write.mode("overwrite")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").partitionBy(partition_column).parquet(path)
 
 
 def overwrite_years(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
     """Replace only the year partitions present in ``df``; keep the others."""
     (
-        df.hint("rebalance", partition_column)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
