@@ -376,9 +376,9 @@ def document_field_profile(collections: DataFrame, max_depth: int = 32) -> DataF
     documents in which the path has that type.
 
     ``collections`` holds ``collection, doc_key, doc``. Documents are parsed
-    to VARIANT and walked one level per round with ``variant_explode`` (a
-    lateral join, narrow); a round whose level has no object or array ends
-    the walk;
+    to VARIANT once and written to the checkpoint folder, then walked one
+    level per round with ``variant_explode`` (a lateral join, narrow) from
+    there; a round whose level has no object or array ends the walk;
     object keys join with ``.`` and array elements add ``[]``. Per-document
     deduplication runs map-side before the counting shuffle.
     """
@@ -409,10 +409,6 @@ def document_field_profile(collections: DataFrame, max_depth: int = 32) -> DataF
         )
         nodes = children.withColumn("json_type", json_type)
         typed_nodes.append(nodes.select("collection", "doc_key", "path", "json_type"))
-        # Each level is written to the checkpoint folder once: the next level,
-        # the emptiness test and the final count all read it from there.
-        nodes = nodes.checkpoint()
-        typed_nodes[-1] = nodes.select("collection", "doc_key", "path", "json_type")
         level = nodes.where(F.col("json_type").isin("object", "array")).select(
             "collection", "doc_key", "path", "v"
         )
