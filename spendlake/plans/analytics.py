@@ -326,3 +326,33 @@ totals AS (SELECT payee_id, CAST(count(DISTINCT parent_agency_code) AS BIGINT) A
            FROM typed GROUP BY ALL)
 SELECT payee_id, b[1] AS tax_id, b[2] AS name, agencies, cardholders, transactions, amount, first_date, last_date
 FROM totals JOIN best USING (payee_id)"""
+
+SPEND_NETWORK_RANK_SQL = f"""{_TYPED},
+edges AS (SELECT cardholder_id, payee_id, count(*) AS w FROM purchases GROUP BY ALL),
+out_weight AS (SELECT cardholder_id, sum(w) AS out_w FROM edges GROUP BY ALL),
+shares AS (SELECT payee_id, sum(CAST(w AS DOUBLE) / CAST(out_w AS DOUBLE)) AS s
+           FROM edges JOIN out_weight USING (cardholder_id) GROUP BY ALL),
+sizes AS (SELECT CAST((SELECT count(*) FROM out_weight) AS DOUBLE) AS c,
+                 CAST((SELECT count(*) FROM shares) AS DOUBLE) AS p),
+base AS (SELECT 0.15 / ((c + p) - 0.85 * (p + 0.85 * c)) AS r FROM sizes)
+SELECT 'cardholder' AS kind, cardholder_id AS id, r AS rank FROM out_weight, base
+UNION ALL
+SELECT 'payee', payee_id, r * (1 + 0.85 * s) FROM shares, base"""
+
+PAYEE_ENTITY_GROUPS_SQL = f"""{_TYPED},
+memberships AS (
+  SELECT DISTINCT payee_id AS node, 't:' || payee_tax_id AS key FROM purchases
+  WHERE payee_tax_id <> 'FALTANDO' AND NOT contains(payee_tax_id, '*')
+  UNION
+  SELECT DISTINCT payee_id, 'n:' || payee_name FROM purchases WHERE payee_name <> 'FALTANDO'
+  UNION
+  SELECT DISTINCT payee_id, 'p:' || payee_id FROM purchases),
+links AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM memberships a JOIN memberships b USING (key)),
+reach AS (
+  WITH RECURSIVE r(node, other) AS (
+    SELECT src, dst FROM links
+    UNION
+    SELECT r.node, l.dst FROM r JOIN links l ON r.other = l.src)
+  SELECT node, min(other) AS group_id FROM r GROUP BY node)
+SELECT node AS payee_id, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size
+FROM reach"""
