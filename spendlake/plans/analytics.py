@@ -1,7 +1,10 @@
 """Reports over the typed transactions of the landed statement lines.
 
 Each job types the lines (a narrow scan) and runs one operator; the result
-is a DataFrame. Parameters carry the report's defaults.
+is a DataFrame. Parameters carry the report's defaults. Given
+``transactions``, the path of a table written by ``statement_load``, a job
+reads that table instead, so a nightly run parses the lines once and every
+report reads only the columns and years it needs.
 """
 
 from __future__ import annotations
@@ -13,149 +16,149 @@ from spendlake.plans import statements
 from spendlake.plans.statements import typed
 
 
-def monthly_agency_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_agency_spend(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Spending per agency and statement month, purchases and withdrawals."""
-    return spend.monthly_agency_spend(typed(spark, data_dir))
+    return spend.monthly_agency_spend(typed(spark, data_dir, transactions))
 
 
-def unit_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_spend_summary(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Per managing unit: rows, cardholders, payees, spend, date span."""
-    return spend.unit_spend_summary(typed(spark, data_dir))
+    return spend.unit_spend_summary(typed(spark, data_dir, transactions))
 
 
-def cardholder_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholder_monthly_spend(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Each cardholder's spending per statement month, with withdrawals."""
-    return spend.cardholder_monthly_spend(typed(spark, data_dir))
+    return spend.cardholder_monthly_spend(typed(spark, data_dir, transactions))
 
 
-def top_payees_by_agency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_payees_by_agency(spark: SparkSession, data_dir: str, k: int = 10, transactions: str | None = None) -> DataFrame:
     """The top ``k`` payees by purchase spending per parent agency."""
-    return spend.top_payees_by_agency(typed(spark, data_dir), k)
+    return spend.top_payees_by_agency(typed(spark, data_dir, transactions), k)
 
 
-def withdrawal_share_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def withdrawal_share_by_unit(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Share of each unit's spending taken as cash withdrawals."""
-    return spend.withdrawal_share_by_unit(typed(spark, data_dir))
+    return spend.withdrawal_share_by_unit(typed(spark, data_dir, transactions))
 
 
-def agency_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def agency_yearly_change(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Yearly spending per parent agency and the change from the year before."""
-    return spend.agency_yearly_change(typed(spark, data_dir))
+    return spend.agency_yearly_change(typed(spark, data_dir, transactions))
 
 
-def cardholder_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholder_running_spend(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Day-by-day running spend of each cardholder through the statement year."""
-    return spend.cardholder_running_spend(typed(spark, data_dir))
+    return spend.cardholder_running_spend(typed(spark, data_dir, transactions))
 
 
-def cardholders_multi_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholders_multi_unit(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Cardholders seen under two or more managing units."""
-    return spend.cardholders_multi_unit(typed(spark, data_dir))
+    return spend.cardholders_multi_unit(typed(spark, data_dir, transactions))
 
 
-def cardholder_payee_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholder_payee_pairs(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Purchase relationships between cardholders and payees."""
-    return spend.cardholder_payee_pairs(typed(spark, data_dir))
+    return spend.cardholder_payee_pairs(typed(spark, data_dir, transactions))
 
 
-def payee_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_concentration(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Top payee share and concentration index per agency and year."""
-    return spend.payee_concentration(typed(spark, data_dir))
+    return spend.payee_concentration(typed(spark, data_dir, transactions))
 
 
-def weekend_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_purchases(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Purchases on Saturdays and Sundays per managing unit."""
-    return spend.weekend_purchases(typed(spark, data_dir))
+    return spend.weekend_purchases(typed(spark, data_dir, transactions))
 
 
-def statement_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_month_gaps(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Months without transactions inside each unit's active span."""
-    return spend.statement_month_gaps(typed(spark, data_dir))
+    return spend.statement_month_gaps(typed(spark, data_dir, transactions))
 
 
-def org_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_directory(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Agency hierarchy seen in the statements, names chosen by frequency."""
-    return spend.org_directory(typed(spark, data_dir))
+    return spend.org_directory(typed(spark, data_dir, transactions))
 
 
-def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_transactions(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Transactions loaded two or more times with identical values."""
-    return audit.duplicate_transactions(typed(spark, data_dir))
+    return audit.duplicate_transactions(typed(spark, data_dir, transactions))
 
 
-def late_transactions(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+def late_transactions(spark: SparkSession, data_dir: str, days: int = 60, transactions: str | None = None) -> DataFrame:
     """Transactions dated more than ``days`` before their statement month."""
-    return audit.late_transactions(typed(spark, data_dir), days)
+    return audit.late_transactions(typed(spark, data_dir, transactions), days)
 
 
-def split_purchases(spark: SparkSession, data_dir: str, limit: str = "1000.00") -> DataFrame:
+def split_purchases(spark: SparkSession, data_dir: str, limit: str = "1000.00", transactions: str | None = None) -> DataFrame:
     """Same-day purchases from one payee that together exceed ``limit``."""
-    return audit.split_purchases(typed(spark, data_dir), limit)
+    return audit.split_purchases(typed(spark, data_dir, transactions), limit)
 
 
-def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_outliers(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Amounts more than three deviations above their unit's mean."""
-    return audit.amount_outliers(typed(spark, data_dir))
+    return audit.amount_outliers(typed(spark, data_dir, transactions))
 
 
-def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_collisions(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Hashed ids shared by different (tax id, name) pairs."""
-    return audit.id_collisions(typed(spark, data_dir))
+    return audit.id_collisions(typed(spark, data_dir, transactions))
 
 
-def tax_id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_id_name_conflicts(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Payee tax ids seen under more than one payee name."""
-    return audit.tax_id_name_conflicts(typed(spark, data_dir))
+    return audit.tax_id_name_conflicts(typed(spark, data_dir, transactions))
 
 
-def cardholder_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholder_directory(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """The cardholder dimension: identity, reach and totals per id."""
-    return directory.cardholder_directory(typed(spark, data_dir))
+    return directory.cardholder_directory(typed(spark, data_dir, transactions))
 
 
-def payee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_directory(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """The payee dimension: identity, reach and totals per id."""
-    return directory.payee_directory(typed(spark, data_dir))
+    return directory.payee_directory(typed(spark, data_dir, transactions))
 
 
-def payee_search(spark: SparkSession, data_dir: str, text: str = "FALTANDO") -> DataFrame:
+def payee_search(spark: SparkSession, data_dir: str, text: str = "FALTANDO", transactions: str | None = None) -> DataFrame:
     """Payees whose name contains ``text``, ignoring case, accents, spacing."""
-    return directory.payee_search(directory.payee_directory(typed(spark, data_dir)), text)
+    return directory.payee_search(directory.payee_directory(typed(spark, data_dir, transactions)), text)
 
 
-def payee_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_entity_groups(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Payee ids linked by a shared tax id or exact name."""
-    return graph.payee_entity_groups(typed(spark, data_dir))
+    return graph.payee_entity_groups(typed(spark, data_dir, transactions))
 
 
-def spend_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_network_rank(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """PageRank of cardholders and payees in the purchase network."""
-    return graph.spend_network_rank(typed(spark, data_dir))
+    return graph.spend_network_rank(typed(spark, data_dir, transactions))
 
 
-def approx_distinct_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_cardholders(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Estimated distinct cardholders per parent agency and year."""
-    return approx.approx_distinct_cardholders(typed(spark, data_dir))
+    return approx.approx_distinct_cardholders(typed(spark, data_dir, transactions))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile amounts per type."""
-    return approx.approx_amount_quantiles(typed(spark, data_dir))
+    return approx.approx_amount_quantiles(typed(spark, data_dir, transactions))
 
 
-def approx_top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_payees(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Payees with at least one percent of all purchases, in one pass."""
-    return approx.approx_top_payees(typed(spark, data_dir))
+    return approx.approx_top_payees(typed(spark, data_dir, transactions))
 
 
-def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_model(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Every transaction scored against its unit's and cardholder's norm."""
-    return models.transaction_anomaly_model(typed(spark, data_dir))
+    return models.transaction_anomaly_model(typed(spark, data_dir, transactions))
 
 
-def cardholder_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardholder_spend_clusters(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """Cardholders clustered by spending profile (k-means)."""
-    return models.cardholder_spend_clusters(typed(spark, data_dir))
+    return models.cardholder_spend_clusters(typed(spark, data_dir, transactions))
 
 
 # Reference SQL (DuckDB) for the reports, built on the typed transactions

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.operators import procurement as pr
 from spendlake.operators import profiling
 from spendlake.operators import statements as st
+from spendlake.plans import analytics
 from spendlake.plans.landing import landed_archives, landed_ledger, run_incremental_archive_load
 from spendlake.plans.procurement import responses, run_tender_upsert
 from spendlake.plans.statements import run_statement_load
@@ -15,6 +16,20 @@ from spendlake.sources.storage import exists, run_folder
 from spendlake.sources.tables import statement_lines
 
 
+# Reports refreshed every night from the stored transaction table.
+REPORTS = [
+    "monthly_agency_spend",
+    "unit_spend_summary",
+    "top_payees_by_agency",
+    "withdrawal_share_by_unit",
+    "cardholder_directory",
+    "payee_directory",
+    "duplicate_transactions",
+    "late_transactions",
+    "split_purchases",
+]
+
+
 def run_nightly_refresh(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Run the whole refresh into ``output`` and return one row per step
     with its output folder and row count.
@@ -25,8 +40,10 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, output: str) -> Data
        and quarantine;
     3. ``quality``    - rule counts, raw and clean profiles, per-file
        reconciliation;
-    4. ``collections``- agency, unit and tender documents appended;
-    5. ``tenders``    - the keyed tender table, upserted.
+    4. ``reports``    - spending and audit reports, read from the stored
+       transaction table of step 2;
+    5. ``collections``- agency, unit and tender documents appended;
+    6. ``tenders``    - the keyed tender table, upserted.
     """
     steps: list[tuple[str, str, int]] = []
 
@@ -53,6 +70,13 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, output: str) -> Data
         df.write.mode("overwrite").parquet(path)
         steps.append((name, path, spark.read.parquet(path).count()))
 
+    # Reports read the stored table just written: the lines are parsed once.
+    stored = paths["transactions"]
+    for name in REPORTS:
+        path = f"{output}/reports/{name}"
+        getattr(analytics, name)(spark, data_dir, transactions=stored).write.mode("overwrite").parquet(path)
+        steps.append((name, path, spark.read.parquet(path).count()))
+
     r = responses(spark, data_dir)
     collections = {
         "orgaos": pr.agency_load(r),

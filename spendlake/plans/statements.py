@@ -18,8 +18,13 @@ from spendlake.sources.storage import run_folder
 from spendlake.sources.tables import statement_lines
 
 
-def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed transactions of the landed statement lines (not written)."""
+def typed(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """The typed transactions: read from a stored table written by
+    ``statement_load`` when ``transactions`` names one (the lines are then
+    not parsed again, and filters on statement_year prune partitions),
+    otherwise typed from the landed statement lines."""
+    if transactions:
+        return sinks.read_transactions(spark, transactions)
     return st.typed_transactions(statement_lines(spark, data_dir))
 
 

@@ -38,3 +38,15 @@ def test_nightly_refresh_runs_every_step(spark, sf0001, tmp_path):
     assert steps["quality_report"] == 13
     assert steps["raw_profile"] == steps["clean_profile"] == 17
     assert steps["tender_upsert"] > 0
+    assert steps["monthly_agency_spend"] > 0
+
+
+def test_reports_from_stored_table_match_parsed(spark, sf001, tmp_path):
+    from spendlake.plans import analytics
+    from spendlake.plans.statements import run_statement_load
+    from spendlake.sources.tables import statement_lines
+
+    stored = run_statement_load(statement_lines(spark, sf001), str(tmp_path / "load"))["transactions"]
+    for name in ["monthly_agency_spend", "cardholder_directory", "top_payees_by_agency"]:
+        job = getattr(analytics, name)
+        assert rows(job(spark, sf001, transactions=stored)) == rows(job(spark, sf001))
