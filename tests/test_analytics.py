@@ -176,3 +176,44 @@ def test_month_gaps_small_case(spark):
     rows = [txn("c", "p", unit=5, year=2015, month=1), txn("c", "p", unit=5, year=2015, month=4)]
     gaps = sorted(tuple(r) for r in spend.statement_month_gaps(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).collect())
     assert gaps == [(5, 2015, 2), (5, 2015, 3)]
+
+
+def test_first_withdrawal_is_a_raw_withdrawal_row(spark, sf001):
+    from spendlake.operators import profiling
+    from spendlake.operators.statements import raw_transactions
+
+    raw = raw_transactions(statement_lines(spark, sf001))
+    [row] = profiling.first_withdrawal(raw).collect()
+    assert row["transaction_type"].startswith("SAQUE")
+    assert raw.where(" AND ".join(f"{c} = '{row[c]}'" for c in ["cardholder_id", "transaction_type", "amount", "transaction_date"])).count() >= 1
+    none = profiling.first_withdrawal(raw.where("transaction_type NOT LIKE 'SAQUE%'"))
+    assert none.count() == 0
+
+
+def test_anomaly_model_flags_injected_outliers(spark):
+    # Made-up card use: steady amounts per unit and cardholder, plus two spikes.
+    rows = []
+    for unit in (1, 2):
+        for card in range(6):
+            for day in range(1, 21):
+                rows.append(txn(f"c{unit}{card}", "p", unit=unit, day=day, amount=f"{50 + (day * 7 + card) % 11}.00"))
+    rows.append(txn("c10", "p", unit=1, day=25, amount="9000.00"))
+    rows.append(txn("c23", "p", unit=2, day=26, amount="12000.00"))
+    scored = models.transaction_anomaly_model(spark.createDataFrame(rows, TRANSACTION_SCHEMA))
+    flagged = {(r["cardholder_id"], str(r["amount"])) for r in scored.where("anomalous").collect()}
+    assert flagged == {("c10", "9000.00"), ("c23", "12000.00")}
+
+
+def test_clusters_recover_separated_groups(spark):
+    # Made-up cardholders in two clearly different spending patterns.
+    rows = []
+    for card in range(10):
+        for day in range(1, 11):
+            rows.append(txn(f"small{card}", f"p{day % 2}", day=day, amount="20.00"))
+            rows.append(txn(f"big{card}", f"q{day}", kind="SAQUE CASH", day=day, amount="3000.00"))
+    clusters = models.cardholder_spend_clusters(spark.createDataFrame(rows, TRANSACTION_SCHEMA), k=2)
+    by_group = defaultdict(set)
+    for r in clusters.collect():
+        by_group[r["cardholder_id"][:3]].add(r["cluster"])
+    assert len(by_group["sma"]) == 1 and len(by_group["big"]) == 1
+    assert by_group["sma"] != by_group["big"]
