@@ -1,0 +1,3 @@
+"""DataFrame-to-DataFrame operators: statement classification, profiles,
+spending and audit reports, directories, graph, approximate and model
+operators, procurement collections and landing bookkeeping."""

@@ -1,0 +1,2 @@
+"""Readers and writers: landed tables, ZIP archives, API pages, sinks and
+shared checkpoint storage."""
