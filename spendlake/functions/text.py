@@ -40,14 +40,29 @@ def fold_case(c: Column) -> Column:
     return F.upper(c)
 
 
+def _edge_is_kept(edge: Column) -> Column:
+    # Text compares bytewise and U+0000-U+0020 are one-byte characters, so a
+    # character sorting after U+0020 is one that trimming keeps.
+    return edge > F.lit(" ")
+
+
 def trim_field(c: Column) -> Column:
-    """Trim every character from U+0000 to U+0020 from both ends."""
-    return F.btrim(c, F.lit(CONTROL_AND_SPACE))
+    """Trim every character from U+0000 to U+0020 from both ends.
+
+    ``btrim`` with a character set walks and copies the whole string, so it
+    runs only when the first or last character is one to remove; most
+    fields need no trimming.
+    """
+    clean_edges = _edge_is_kept(F.left(c, F.lit(1))) & _edge_is_kept(F.right(c, F.lit(1)))
+    return F.when(clean_edges, c).otherwise(F.btrim(c, F.lit(CONTROL_AND_SPACE)))
 
 
 def is_blank(c: Column) -> Column:
-    """True when the text holds only characters U+0000 to U+0020."""
-    return trim_field(c) == F.lit("")
+    """True when the text holds only characters U+0000 to U+0020 (a text
+    whose first character is kept by trimming is never blank)."""
+    return F.when(_edge_is_kept(F.left(c, F.lit(1))), F.lit(False)).otherwise(
+        F.btrim(c, F.lit(CONTROL_AND_SPACE)) == F.lit("")
+    )
 
 
 def remove_spaces(c: Column) -> Column:
