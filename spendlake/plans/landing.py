@@ -203,12 +203,20 @@ def run_incremental_archive_load(
     return this_run.select("path", *TRANSACTION_COLUMNS)
 
 
-def incremental_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the archives that are due according to the landed
-    ledger (never loaded, only failed or unfinished, or modified after
-    their last successful load)."""
-    archives = landed_archives(spark, data_dir)
-    return landing.archive_load(landing.due_archives(archives, landed_ledger(spark, data_dir)))
+def incremental_archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restartable load of the archives that are due according to the run
+    ledger (never loaded, only failed or unfinished, or modified after their
+    last successful load).
+
+    The landed ledger seeds ``output/ledger`` on the first run; each run
+    appends its running and done/failed rows there and replaces the output
+    of every archive it re-loads. Returns the rows loaded by this run.
+    """
+    output = output or run_folder(spark, "incremental_archive_load")
+    ledger_path = f"{output}/ledger"
+    if not exists(spark, ledger_path):
+        landed_ledger(spark, data_dir).write.mode("overwrite").parquet(ledger_path)
+    return run_incremental_archive_load(landed_archives(spark, data_dir), ledger_path, output)
 
 
 def archive_year_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

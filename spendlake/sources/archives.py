@@ -187,5 +187,7 @@ def archive_readable(archives: DataFrame) -> DataFrame:
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing folder as ``path, modification_time, length, content``."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    """The landing folder as ``path, modification_time, length, content``,
+    every file under it (archives and others), one row per file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")

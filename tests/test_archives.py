@@ -185,3 +185,23 @@ def test_archive_reconciliation_accounts_for_every_line(spark, landed):
     rejected = landing.archive_rejected_lines(landed).collect()
     assert sum(r["header"] for r in recon) == sum(1 for r in rejected if r["reason"] == "header")
     assert len(rejected) + landing.archive_load(landed).count() == lines.count()
+
+
+def test_landing_folder_reader(spark, tmp_path):
+    folder = tmp_path / "landing" / "b000"
+    folder.mkdir(parents=True)
+    (folder / "cpgf_201503.zip").write_bytes(zip_bytes({"201503_CPGF.csv": LINE + b"\r\n"}))
+    (folder / "checksums.md5").write_bytes(b"x\n")
+    landed = arc.read_archive_folder(spark, str(tmp_path / "landing"))
+    assert sorted(landed.columns) == ["content", "length", "modification_time", "path"]
+    rows = arc.archive_lines(landed).collect()
+    assert [r["value"] for r in rows] == [TAB.join(BASE)]
+    assert rows[0]["path"].endswith("/b000/cpgf_201503.zip")
+
+
+def test_incremental_job_seeds_ledger_from_landed(spark, sf001, tmp_path):
+    output = str(tmp_path / "inc")
+    first = landing_jobs.incremental_archive_load(spark, sf001, output)
+    due = landing.due_archives(landing_jobs.landed_archives(spark, sf001), landing_jobs.landed_ledger(spark, sf001))
+    assert first.count() == landing.archive_load(due).count()
+    assert landing_jobs.incremental_archive_load(spark, sf001, output).count() == 0
