@@ -11,20 +11,6 @@ from pyspark.sql import functions as F
 from spendlake.sources.pages import counted_pages, parse_responses, unpack_records
 from spendlake.sources.storage import checkpoint_root
 
-TENDER_COLUMNS = [
-    "crawl",
-    "page_offset",
-    "pos",
-    "fetched_at",
-    "id",
-    "uasg",
-    "situacao_aviso",
-    "data_publicacao",
-    "doc",
-]
-UNIT_COLUMNS = ["crawl", "page_offset", "pos", "id", "nome", "id_orgao", "doc"]
-
-
 def _documents(responses: DataFrame, resource: str) -> DataFrame:
     return unpack_records(counted_pages(responses, resource))
 

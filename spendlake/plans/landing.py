@@ -16,7 +16,7 @@ from spendlake.plans.statements import run_statement_load
 from spendlake.sources import archives as arc
 from spendlake.sources import sinks
 from spendlake.sources.storage import exists, run_folder
-from spendlake.sources.tables import LOAD_LEDGER, STATEMENT_ARCHIVES, read_table, statement_lines
+from spendlake.sources.tables import LOAD_LEDGER, STATEMENT_ARCHIVES, read_table, spread, statement_lines
 
 ARCHIVE_COLUMNS = ["path", "modification_time", "length", "content"]
 LEDGER_COLUMNS = ["run_id", "path", "status", "started_at", "finished_at"]
@@ -117,6 +117,14 @@ def archive_load(spark: SparkSession, data_dir: str, output: str | None = None)
     return read_archive_transactions(spark, paths["transactions"])
 
 
+def load_landing_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load every ZIP archive under a landing folder (read with the binary
+    file source, spread over the cluster) into ``output``; returns the
+    stored rows."""
+    paths = run_archive_load(spread(arc.read_archive_folder(spark, folder)), output)
+    return read_archive_transactions(spark, paths["transactions"])
+
+
 LEDGER_SCHEMA = "run_id bigint, path string, status string, started_at timestamp, finished_at timestamp"
 
 

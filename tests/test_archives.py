@@ -197,6 +197,8 @@ def test_landing_folder_reader(spark, tmp_path):
     rows = arc.archive_lines(landed).collect()
     assert [r["value"] for r in rows] == [TAB.join(BASE)]
     assert rows[0]["path"].endswith("/b000/cpgf_201503.zip")
+    stored = landing_jobs.load_landing_folder(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert stored.count() == 1 and stored.first()["amount"] == 12.5
 
 
 def test_incremental_job_seeds_ledger_from_landed(spark, sf001, tmp_path):
