@@ -50,17 +50,21 @@ def payee_entity_groups(typed: DataFrame) -> DataFrame:
     """Group payee ids that share a real tax id (not FALTANDO, no ``*``) or an
     exact name (not FALTANDO), over purchase rows. ``group_id`` is the
     smallest payee id of the connected component, ``group_size`` its size."""
-    rows = purchases(typed)
-    by_tax_id = rows.where(
-        (F.col("payee_tax_id") != MISSING) & ~F.col("payee_tax_id").contains("*")
-    ).select("payee_id", F.concat(F.lit("t:"), "payee_tax_id").alias("key"))
-    by_name = rows.where(F.col("payee_name") != MISSING).select(
-        "payee_id", F.concat(F.lit("n:"), "payee_name").alias("key")
+    tax_id, name = F.col("payee_tax_id"), F.col("payee_name")
+    keys = F.array(
+        F.when((tax_id != MISSING) & ~tax_id.contains("*"), F.concat(F.lit("t:"), tax_id)),
+        F.when(name != MISSING, F.concat(F.lit("n:"), name)),
+        # Every payee is its own key too, so payees without a usable tax id
+        # or name still form a (single-member) group.
+        F.concat(F.lit("p:"), F.col("payee_id")),
     )
-    # Every payee is its own key too, so payees without a usable tax id or
-    # name still form a (single-member) group.
-    own = rows.select("payee_id", F.concat(F.lit("p:"), "payee_id").alias("key"))
-    labels = connected_components(by_tax_id.unionByName(by_name).unionByName(own), "payee_id", "key")
+    # All keys of a row come out of one pass over the purchases.
+    memberships = (
+        purchases(typed)
+        .select("payee_id", F.explode(keys).alias("key"))
+        .where(F.col("key").isNotNull())
+    )
+    labels = connected_components(memberships, "payee_id", "key")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("payee_id"), F.col("label").alias("group_id"), "group_size"

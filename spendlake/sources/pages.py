@@ -54,16 +54,31 @@ def _records(envelope: Column, resource: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Every response with ``resource, crawl, page_offset, total, records``
-    and ``successful``. Records are the elements' JSON texts."""
-    envelope = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
-    parsed = responses.select(
+    and ``successful``. Records are the elements' JSON texts.
+
+    The body is parsed inside a generator: filters on the parsed envelope
+    (such as ``successful``) then read its result instead of parsing the
+    body a second time, while filters on the URL alone still run before
+    any body is parsed.
+    """
+    located = responses.select(
         "url",
         "status",
         "fetched_at",
         resource_of(F.col("url")).alias("resource"),
         crawl_of(F.col("url")).alias("crawl"),
         offset_of(F.col("url")).alias("page_offset"),
-        envelope.alias("_envelope"),
+        "body",
+    )
+    envelope = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    parsed = located.select(
+        "url",
+        "status",
+        "fetched_at",
+        "resource",
+        "crawl",
+        "page_offset",
+        F.explode(F.array(envelope)).alias("_envelope"),
     )
     records = _records(F.col("_envelope"), F.col("resource"))
     count = F.col("_envelope")["count"]
@@ -93,9 +108,10 @@ def counted_pages(responses: DataFrame, resource: str | None = None) -> DataFram
     Partial aggregation keeps one candidate per (task, URL) before the
     shuffle, so pages landed many times are reduced locally first.
     """
-    ok = successful_pages(responses)
+    parsed = parse_responses(responses)
     if resource is not None:
-        ok = ok.where(F.col("resource") == resource)
+        parsed = parsed.where(F.col("resource") == resource)
+    ok = parsed.where(F.col("successful"))
     latest = F.max(
         F.struct("fetched_at", "resource", "crawl", "page_offset", "total", "records")
     ).alias("p")
