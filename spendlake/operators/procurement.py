@@ -15,6 +15,13 @@ def _documents(responses: DataFrame, resource: str) -> DataFrame:
     return unpack_records(counted_pages(responses, resource))
 
 
+def _with_fields(docs: DataFrame, schema: str) -> DataFrame:
+    """Add ``_f``, the document parsed with ``schema``, through a generator,
+    so filters on the fields read the parsed value instead of parsing the
+    document again."""
+    return docs.select("*", F.explode(F.array(F.from_json("doc", schema))).alias("_f"))
+
+
 def _iso_date(text) -> F.Column:
     """Date from the first ten characters when they form a valid yyyy-mm-dd."""
     head = F.substring(text, 1, 10)
@@ -24,8 +31,8 @@ def _iso_date(text) -> F.Column:
 def agency_load(responses: DataFrame) -> DataFrame:
     """Agency collection: one row per element of the ``Orgaos`` arrays of the
     counted agency pages, with ``codigo`` (integer) and ``nome`` read out."""
-    docs = _documents(responses, "orgaos")
-    fields = F.from_json("doc", "struct<codigo:bigint,nome:string>")
+    docs = _with_fields(_documents(responses, "orgaos"), "struct<codigo:bigint,nome:string>")
+    fields = F.col("_f")
     return docs.select(
         "crawl", "page_offset", "pos", fields["codigo"].alias("codigo"), fields["nome"].alias("nome"), "doc"
     )
@@ -35,7 +42,8 @@ def unit_load(responses: DataFrame, start: int = 0) -> DataFrame:
     """Unit collection: elements of the counted ``uasgs`` pages whose record
     offset (page offset + position) is at least ``start``."""
     docs = _documents(responses, "uasgs").where(F.col("page_offset") + F.col("pos") >= start)
-    fields = F.from_json("doc", "struct<id:bigint,nome:string,id_orgao:bigint>")
+    docs = _with_fields(docs, "struct<id:bigint,nome:string,id_orgao:bigint>")
+    fields = F.col("_f")
     return docs.select(
         "crawl",
         "page_offset",
@@ -50,10 +58,11 @@ def unit_load(responses: DataFrame, start: int = 0) -> DataFrame:
 def tender_load(responses: DataFrame) -> DataFrame:
     """Tender collection from every tender crawl (full and per unit); a tender
     landed by two crawls gives two rows."""
-    docs = _documents(responses, "licitacoes")
-    fields = F.from_json(
-        "doc", "struct<id:bigint,uasg:bigint,situacao_aviso:string,data_publicacao:string>"
+    docs = _with_fields(
+        _documents(responses, "licitacoes"),
+        "struct<id:bigint,uasg:bigint,situacao_aviso:string,data_publicacao:string>",
     )
+    fields = F.col("_f")
     return docs.select(
         "crawl",
         "page_offset",
