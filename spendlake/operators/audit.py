@@ -126,3 +126,16 @@ def tax_id_name_conflicts(typed: DataFrame, fillers: tuple[str, ...] = ("FALTAND
     )
     names = F.count(F.lit(1)).over(Window.partitionBy("payee_tax_id"))
     return pairs.withColumn("names", names).where(F.col("names") >= 2).drop("names")
+
+
+def withdrawal_limit_breaches(typed: DataFrame, limit: str = "2000.00") -> DataFrame:
+    """Cardholders whose cash withdrawals in one statement month add up to
+    more than ``limit``: per (cardholder, year, month), the withdrawal rows
+    and their sum, for months over the limit."""
+    cap = F.lit(limit).cast("decimal(18,2)")
+    withdrawals = typed.where(F.col("transaction_type").contains("SAQUE"))
+    return (
+        withdrawals.groupBy("cardholder_id", "statement_year", "statement_month")
+        .agg(F.count(F.lit(1)).alias("withdrawals"), sum_amount().alias("amount"))
+        .where(F.col("amount") > cap)
+    )

@@ -161,6 +161,13 @@ def cardholder_spend_clusters(spark: SparkSession, data_dir: str, transactions:
     return models.cardholder_spend_clusters(typed(spark, data_dir, transactions))
 
 
+def withdrawal_limit_breaches(
+    spark: SparkSession, data_dir: str, limit: str = "2000.00", transactions: str | None = None
+) -> DataFrame:
+    """Cardholder months whose cash withdrawals exceed ``limit``."""
+    return audit.withdrawal_limit_breaches(typed(spark, data_dir, transactions), limit)
+
+
 # Reference SQL (DuckDB) for the reports, built on the typed transactions
 # of the statement reference SQL; used to test the Spark plans above.
 
@@ -359,3 +366,8 @@ reach AS (
   SELECT node, min(other) AS group_id FROM r GROUP BY node)
 SELECT node AS payee_id, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size
 FROM reach"""
+
+WITHDRAWAL_LIMIT_BREACHES_SQL = f"""{_TYPED}
+SELECT cardholder_id, statement_year, statement_month, CAST(count(*) AS BIGINT) AS withdrawals,
+       {_SUM.format("amount")} AS amount
+FROM typed WHERE {_W} GROUP BY ALL HAVING sum(amount) > 2000.00"""

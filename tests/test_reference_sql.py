@@ -54,6 +54,7 @@ for _name in [
     "payee_directory",
     "spend_network_rank",
     "payee_entity_groups",
+    "withdrawal_limit_breaches",
 ]:
     CASES[_name] = (getattr(analytics, _name), getattr(analytics, _name.upper() + "_SQL"))
 for _name in [
