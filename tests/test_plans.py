@@ -49,3 +49,19 @@ def test_year_filter_prunes_partitions(spark, lines, tmp_path):
     assert json_rows.count() == sinks.read_transactions(spark, paths["transactions"]).count()
     rejected = spark.read.parquet(paths["rejected_lines"])
     assert rejected.count() + json_rows.count() == lines.count()
+
+
+def test_api_bodies_parsed_once_after_url_filter(spark, sf001):
+    from spendlake.sources import pages
+
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    text = plan(pages.counted_pages(responses, "licitacoes"))
+    assert text.count("from_json") == 1
+    generate_at = text.index("Generate")
+    url_filter_at = text.index("regexp_extract(url", generate_at)
+    assert url_filter_at > generate_at
+
+
+def test_typed_parse_splits_each_line_once(lines):
+    text = plan(st.typed_transactions(lines))
+    assert text.count("split(") == 1
