@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,3 +61,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a run folder of ``job`` and read it back.
+
+    The written table cuts the lineage: later steps start from shared files,
+    so a lost executor costs no more than rereading its share of them.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
