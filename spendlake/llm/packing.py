@@ -12,6 +12,7 @@ lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 END_OF_TEXT = 1
 #: The split pattern of the byte-level vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A text with a longer run of non-space goes to the slower encoder, whose time grows less with a run's length.
-LONG_RUN = 4096
+#: The faster encoder's stack doesn't hold a run of white space much longer than this.
+LONG_GAP = 100_000
+GAP = re.compile(rf"(?<!\s)\s{{{LONG_GAP}}}")
 
 Piece = tuple[int | None, int, np.ndarray, int]  # doc_id, start, ids, tokens of the whole document
 
@@ -54,11 +56,11 @@ def encoders(vocabulary: str) -> tuple[tiktoken.Encoding, tokenizers.Tokenizer]:
 def encode(text: str, vocabulary: str) -> np.ndarray:
     """Token ids of a whole text, then the end-of-text id."""
     fast, exact = encoders(vocabulary)
-    if len(text) > LONG_RUN and max(map(len, text.split()), default=0) > LONG_RUN or text.isspace():
+    if len(text) > LONG_GAP and GAP.search(text):
         ids = exact.encode(text, add_special_tokens=False).ids
     else:
-        ids = fast.encode_ordinary(text)
-    return np.array([*ids, END_OF_TEXT], "<u4")
+        ids = fast.encode_to_numpy(text, disallowed_special=())
+    return np.append(ids, END_OF_TEXT).astype("<u4")
 
 
 def cut(length: int, capacity: int, gap: float) -> Iterator[tuple[int, int]]:

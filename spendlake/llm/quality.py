@@ -133,7 +133,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good: int = 5000, mixed: int
     if not prior:
         return QualityModel(np.zeros(WIDTH, np.float32), 0.0 if prior is None else -30.0, prior or 0.5)
     texts = docs.select("doc_id", "text").where(F.length("text") > 0)
-    trusted = drawn(texts.join(known.where("quality = 1"), "doc_id", "left_semi"), good, seed)
+    trusted = drawn(texts, good, seed, among=known.where("quality = 1"))
     unlabelled = drawn(texts, mixed, seed + 1)
     a, b = _matrix(trusted), _matrix(unlabelled)
     if not len(a) or not len(b):

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drawn(rows: DataFrame, size: int, seed: int, id_col: str = "doc_id") -> DataFrame:
-    """At most about ``size`` of ``rows``: those whose hashed ids are smallest.
+def drawn(rows: DataFrame, size: int, seed: int, id_col: str = "doc_id", among: DataFrame | None = None) -> DataFrame:
+    """At most about ``size`` of ``rows``: those whose hashed ids are smallest,
+    of all ids or of those in ``among``.
 
     Only the ids are sorted; the rows are then picked by a semi-join whose
     small side holds ``size`` ids at most. The same table gives the same
     sample at any parallelism. Rows without an id are not drawn.
     """
-    ids = rows.select(id_col).where(F.col(id_col).isNotNull())
+    ids = (rows if among is None else among).select(id_col).where(F.col(id_col).isNotNull())
     first = ids.orderBy(F.xxhash64(F.lit(seed), id_col), id_col).limit(size)
     return rows.join(F.broadcast(first), id_col, "left_semi")
