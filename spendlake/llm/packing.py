@@ -59,8 +59,9 @@ def encode(text: str, vocabulary: str) -> np.ndarray:
     if len(text) > LONG_GAP and GAP.search(text):
         ids = exact.encode(text, add_special_tokens=False).ids
     else:
-        ids = fast.encode_to_numpy(text, disallowed_special=())
-    return np.append(ids, END_OF_TEXT).astype("<u4")
+        ids = fast.encode_ordinary(text)
+    ids.append(END_OF_TEXT)
+    return np.array(ids, "<u4")
 
 
 def cut(length: int, capacity: int, gap: float) -> Iterator[tuple[int, int]]:
