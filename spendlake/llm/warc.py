@@ -97,7 +97,7 @@ def write_archives(
     date: str = "2000-01-01T00:00:00Z",
     shared_from: int = 100,
     roll: int = 256 << 20,
-    shard_bytes: int = 1 << 30,
+    shard_bytes: int = 256 << 20,
 ) -> str:
     """Archive ``pages`` (page_id, url, html) under ``folder``; returns the
     manifest's path.
