@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators.statements import TRANSACTION_COLUMNS, classify_lines
-from spendlake.sources.archives import archive_lines, is_archive
+from spendlake.sources.archives import archive_contents, archive_lines, is_archive
 
 STATUS_ORDER = {"done": 0, "failed": 1, "running": 2}
 
 
-def month_manifest(spark: SparkSession, first_year: int, last_year: int, prefix: str = "cpgf_") -> DataFrame:
+def month_manifest(
+    spark: SparkSession, first_year: int, last_year: int, prefix: str = "cpgf_", url_template: str | None = None
+) -> DataFrame:
     """Twelve rows per year from ``first_year`` to ``last_year`` (none when
-    reversed), each with its archive name ``<prefix>YYYYMM.zip``."""
+    reversed), each with its archive name ``<prefix>YYYYMM.zip``.
+
+    With ``url_template`` they also have the ``url`` to download it from: the
+    template with ``{year}`` and ``{month}`` (both digits of it) filled in."""
     years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
     months = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    name = F.format_string(f"{prefix}%04d%02d.zip", F.col("year"), F.col("month"))
-    return months.select("year", "month", name.alias("archive"))
+    year, month = F.format_string("%04d", "year"), F.format_string("%02d", "month")
+    name = F.concat(F.lit(prefix), year, month, F.lit(".zip"))
+    named = months.select("year", "month", name.alias("archive"))
+    if url_template is None:
+        return named
+    url = F.replace(F.replace(F.lit(url_template), F.lit("{year}"), year), F.lit("{month}"), month)
+    return named.withColumn("url", url)
 
 
 def archive_download_plan(
@@ -80,12 +90,25 @@ def due_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
     return candidates.join(done, loaded, "left_anti")
 
 
+DAMAGED_MEMBER = "damaged_member"
+
+
 def classify_archive_lines(archives: DataFrame) -> DataFrame:
     """Archive lines (``path, member, line_no, value``) with the statement
     load's reason and typed columns."""
     return classify_lines(archive_lines(archives))
 
 
+def rejected_contents(contents: DataFrame) -> DataFrame:
+    """``path, member, line_no, value, reason`` of what a load leaves out of
+    archive contents: rejected lines, and a row without a line for each
+    damaged member."""
+    columns = ["path", "member", "line_no", "value", "reason"]
+    lines = classify_lines(contents.where("damage is null").drop("damage")).where("reason is not null").select(*columns)
+    damaged = contents.where("damage is not null and member is not null").withColumn("reason", F.lit(DAMAGED_MEMBER))
+    return lines.unionByName(damaged.select(*columns))
+
+
 def archive_load(archives: DataFrame) -> DataFrame:
     """Typed transactions of every readable archive, with the archive path."""
     classified = classify_archive_lines(archives)
@@ -94,8 +117,7 @@ def archive_load(archives: DataFrame) -> DataFrame:
 
 def archive_rejected_lines(archives: DataFrame) -> DataFrame:
     """Quarantine of the archive load: ``path, member, line_no, value, reason``."""
-    classified = classify_archive_lines(archives)
-    return classified.where(F.col("reason").isNotNull()).select("path", "member", "line_no", "value", "reason")
+    return rejected_contents(archive_contents(archives))
 
 
 def merge_years(stored: DataFrame, new: DataFrame, year: str = "statement_year") -> DataFrame:

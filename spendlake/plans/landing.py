@@ -3,10 +3,7 @@ year-partition refreshes of the stored transaction table."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,16 +12,16 @@ from spendlake.operators.statements import TRANSACTION_COLUMNS, TRANSACTION_SCHE
 from spendlake.plans.statements import run_statement_load
 from spendlake.sources import archives as arc
 from spendlake.sources import sinks
-from spendlake.sources.storage import exists, run_folder
-from spendlake.sources.tables import LOAD_LEDGER, STATEMENT_ARCHIVES, read_table, spread, statement_lines
+from spendlake.sources.storage import exists, run_folder, staged
+from spendlake.sources.tables import LOAD_LEDGER, STATEMENT_ARCHIVES, read_table, statement_lines
 
 ARCHIVE_COLUMNS = ["path", "modification_time", "length", "content"]
 LEDGER_COLUMNS = ["run_id", "path", "status", "started_at", "finished_at"]
 
 
 def landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed archive files, spread so that each task unzips few archives."""
-    return read_table(spark, data_dir, STATEMENT_ARCHIVES, ARCHIVE_COLUMNS, spread_rows=True)
+    """The landed archive files."""
+    return read_table(spark, data_dir, STATEMENT_ARCHIVES, ARCHIVE_COLUMNS)
 
 
 def landed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,41 +69,38 @@ def ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_archive_load(archives: DataFrame, output: str) -> dict[str, str]:
     """Expand archives and load their lines into ``output``:
 
-    * ``lines/``             staged archive lines (``path, member, line_no,
-      value``), written once so the ZIP expansion runs once per archive and
-      the plan's lineage starts from files, not from Python output;
+    * ``contents/``          staged archive lines and damaged members, written
+      once so the ZIP expansion runs once per archive and the plan's lineage
+      starts from files, not from Python output;
     * ``transactions/``      typed rows with their archive path, Parquet
       partitioned by statement year;
     * ``transactions_json/`` JSON-lines export of the same rows;
     * ``rejected_lines/``    quarantine with path, member, line_no, reason.
     """
     spark = archives.sparkSession
-    paths = {
-        "lines": f"{output}/lines",
-        "transactions": f"{output}/transactions",
-        "transactions_json": f"{output}/transactions_json",
-        "rejected_lines": f"{output}/rejected_lines",
-    }
-    arc.archive_lines(archives).write.mode("overwrite").parquet(paths["lines"])
-    lines = spark.read.parquet(paths["lines"])
-    classified = landing.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loaded = classified.where(F.col("reason").isNull()).select("path", *TRANSACTION_COLUMNS)
-        sinks.write_partitioned(loaded, paths["transactions"])
-        rejected = classified.where(F.col("reason").isNotNull()).select(
-            "path", "member", "line_no", "value", "reason"
-        )
-        rejected.write.mode("overwrite").parquet(paths["rejected_lines"])
-    finally:
-        classified.unpersist()
-    stored = read_archive_transactions(spark, paths["transactions"])
-    sinks.write_json(stored, paths["transactions_json"])
+    paths = {name: f"{output}/{name}" for name in ("contents", "transactions", "transactions_json", "rejected_lines")}
+    contents = write_contents(archives, paths["contents"])
+    sinks.write_partitioned(loaded_rows(contents), paths["transactions"])
+    landing.rejected_contents(contents).write.mode("overwrite").parquet(paths["rejected_lines"])
+    sinks.write_json(read_archive_transactions(spark, paths["transactions"]), paths["transactions_json"])
     return paths
 
 
+def write_contents(archives: DataFrame, path: str) -> DataFrame:
+    """Write the archives' lines and damages to ``path`` and read them back."""
+    arc.archive_contents(archives).write.mode("overwrite").parquet(path)
+    return archives.sparkSession.read.schema(arc.CONTENT_SCHEMA).parquet(path)
+
+
+def loaded_rows(contents: DataFrame) -> DataFrame:
+    """The typed transactions of archive contents, with their archive path."""
+    classified = landing.classify_lines(contents.where("damage is null").drop("damage"))
+    return classified.where("reason is null").select("path", *TRANSACTION_COLUMNS)
+
+
 def read_archive_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Stored archive-load rows in published order (path, then the 17 columns)."""
-    return spark.read.parquet(path).select("path", *TRANSACTION_COLUMNS)
+    return spark.read.schema(loaded_schema()).parquet(path).select("path", *TRANSACTION_COLUMNS)
 
 
 def archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,9 +113,9 @@ def archive_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def load_landing_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load every ZIP archive under a landing folder (read with the binary
-    file source, spread over the cluster) into ``output``; returns the
+    file source, a file or more per task) into ``output``; returns the
     stored rows."""
-    paths = run_archive_load(spread(arc.read_archive_folder(spark, folder)), output)
+    paths = run_archive_load(arc.read_archive_folder(spark, folder), output)
     return read_archive_transactions(spark, paths["transactions"])
 
 
@@ -139,76 +133,54 @@ def run_incremental_archive_load(
     """Load only the archives that are due according to the ledger at
     ``ledger_path`` (a Parquet table of ledger rows, appended to).
 
-    A run stages its due set (paths only) under ``output/runs/<run_id>``,
-    appends a ``running`` ledger row per due archive, loads them in one job
-    into ``output/transactions`` and ``output/rejected_lines``, both
-    partitioned by ``archive`` and written with dynamic partition overwrite,
-    so a re-loaded archive replaces its earlier output and never duplicates
-    it; then it appends a ``done`` row per loaded archive, or ``failed`` for
-    an unreadable archive or when the load raised. A rerun after a stop finds
-    the unfinished and failed archives still due. Returns the rows loaded by
-    this run.
+    A run appends a ``running`` ledger row per due archive and writes what it
+    loads to a partition of its own, ``run_id=<n>``, of
+    ``output/transactions`` and ``output/rejected_lines``. It then appends a
+    ``done`` row per archive, or ``failed`` for one that is unreadable or has
+    a damaged member, and for all if the load raised. Earlier runs are never
+    touched: ``current_archive_transactions`` reads, per archive path, the
+    rows of its latest ``done`` run. A rerun after a stop finds the
+    unfinished and failed archives still due. Returns the rows of the
+    archives that this run loaded.
     """
     spark = archives.sparkSession
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     if exists(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path)
-    else:
-        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     if run_id is None:
         run_id = (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
-    staged = f"{output}/runs/{run_id}/due"
-    landing.due_archives(archives, ledger).select("path").write.mode("overwrite").parquet(staged)
-    due = spark.read.parquet(staged)
-    if due.limit(1).count() == 0:
+    due = staged(landing.due_archives(archives, ledger).select("path", F.current_timestamp().alias("started_at")), "due")
+    if due.isEmpty():
         return spark.createDataFrame([], loaded_schema())
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-    def ledger_rows(status, finished: dt.datetime | None, rows: DataFrame = due) -> DataFrame:
-        return rows.select(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            "path",
-            (status if isinstance(status, F.Column) else F.lit(status)).alias("status"),
-            F.lit(started).cast("timestamp").alias("started_at"),
-            F.lit(finished).cast("timestamp").alias("finished_at"),
-        )
-
-    archive_name = F.regexp_extract("path", r"([^/]*)$", 1)
-    sinks.append_parquet(ledger_rows("running", None), ledger_path)
-    status = "failed"
-    chosen = archives.join(due, "path", "left_semi")
+
+    def record(rows: DataFrame, finished_at: Column) -> None:
+        columns = ["run_id", "path", "status", "started_at", "finished_at"]
+        rows = rows.withColumns({"run_id": F.lit(run_id).cast("bigint"), "finished_at": finished_at.cast("timestamp")})
+        sinks.append_parquet(rows.select(*columns), ledger_path)
+
+    record(due.withColumn("status", F.lit("running")), F.lit(None))
     try:
-        lines_path = f"{output}/runs/{run_id}/lines"
-        arc.archive_lines(chosen).write.mode("overwrite").parquet(lines_path)
-        classified = landing.classify_lines(spark.read.parquet(lines_path)).withColumn("archive", archive_name)
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded = classified.where(F.col("reason").isNull()).select("archive", "path", *TRANSACTION_COLUMNS)
-            rejected = classified.where(F.col("reason").isNotNull()).select(
-                "archive", "path", "member", "line_no", "value", "reason"
-            )
-            for df, name in ((loaded, "transactions"), (rejected, "rejected_lines")):
-                (
-                    df.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("archive")
-                    .parquet(f"{output}/{name}")
-                )
-        finally:
-            classified.unpersist()
-        status = "done"
-    finally:
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if status == "done":
-            # An archive whose ZIP directory cannot be read loaded nothing:
-            # it is recorded as failed and stays due for the next run.
-            checked = arc.archive_readable(chosen)
-            outcome = F.when(F.col("readable"), F.lit("done")).otherwise(F.lit("failed"))
-            sinks.append_parquet(ledger_rows(outcome, finished, due.join(checked, "path", "left")), ledger_path)
-        else:
-            sinks.append_parquet(ledger_rows(status, finished), ledger_path)
-    stored = spark.read.parquet(f"{output}/transactions")
-    this_run = stored.join(due.select("path"), "path", "left_semi")
-    return this_run.select("path", *TRANSACTION_COLUMNS)
+        contents = write_contents(archives.join(due, "path", "left_semi"), f"{output}/contents/run_id={run_id}")
+        loaded_rows(contents).write.mode("overwrite").parquet(f"{output}/transactions/run_id={run_id}")
+        landing.rejected_contents(contents).write.mode("overwrite").parquet(f"{output}/rejected_lines/run_id={run_id}")
+    except Exception:
+        record(due.withColumn("status", F.lit("failed")), F.current_timestamp())
+        raise
+    damaged = contents.where("damage is not null").select("path").distinct().withColumn("damaged", F.lit(True))
+    outcome = F.when(F.col("damaged"), "failed").otherwise("done")
+    record(due.join(damaged, "path", "left").withColumn("status", outcome), F.current_timestamp())
+    loaded = spark.read.schema(loaded_schema()).parquet(f"{output}/transactions/run_id={run_id}")
+    return loaded.join(damaged, "path", "left_anti").select("path", *TRANSACTION_COLUMNS)
+
+
+def current_archive_transactions(spark: SparkSession, ledger_path: str, output: str) -> DataFrame:
+    """The rows of incremental loads into ``output`` that are current: those
+    of each archive path's latest successful run."""
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where("status = 'done'")
+    latest = ledger.groupBy("path").agg(F.max("run_id").alias("run_id"))
+    schema = T.StructType([*loaded_schema().fields, T.StructField("run_id", T.LongType())])
+    stored = spark.read.schema(schema).parquet(f"{output}/transactions")
+    return stored.join(latest, ["path", "run_id"], "left_semi").select("path", *TRANSACTION_COLUMNS)
 
 
 def incremental_archive_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -232,14 +204,17 @@ def archive_year_merge(spark: SparkSession, data_dir: str, output: str | None =
     archive load, overwriting only the statement years the archives contain.
 
     Writes the statement-line load to ``output/transactions``, then the
-    archive rows with dynamic partition overwrite, and returns the table.
+    archive rows with dynamic partition overwrite and the JSON export of the
+    merged table, which it returns.
     """
     output = output or run_folder(spark, "archive_year_merge")
     table = f"{output}/transactions"
     run_statement_load(statement_lines(spark, data_dir), output)
     new_rows = landing.archive_load(landed_archives(spark, data_dir)).select(*TRANSACTION_COLUMNS)
     sinks.overwrite_years(new_rows, table)
-    return sinks.read_transactions(spark, table)
+    merged = sinks.read_transactions(spark, table)
+    sinks.write_json(merged, f"{output}/transactions_json")
+    return merged
 
 
 # Reference SQL (DuckDB) for the landing bookkeeping queries, with their

@@ -2,17 +2,21 @@
 
 Archives are rows of a binary table (``path, content``: the landing folder as
 landed, or ``spark.read.format("binaryFile")`` over it). Each archive is
-opened with :mod:`zipfile` inside a ``mapInArrow`` task; every member is
-split into lines at CRLF, LF or a lone CR on the raw bytes (so byte 0x85
-never breaks a line), NUL bytes become ``-`` and the bytes decode as
+opened with :mod:`zipfile` inside a ``mapInArrow`` task; every member is read
+as a stream and split into lines at CRLF, LF or a lone CR on the raw bytes (so
+byte 0x85 never breaks a line), NUL bytes become ``-`` and the bytes decode as
 ISO-8859-1. Output is produced in bounded Arrow batches.
 
-The per-task function is built by a factory so that it is shipped by value
-and needs only the standard library and pyarrow on the executors.
+What can't be read is told and never stops the others: a damaged member gives
+the lines before the damage and one row that describes it.
 """
 
 from __future__ import annotations
 
+import io
+import re
+import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,137 +24,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_SUFFIX = ".zip"
-LINE_SCHEMA = "path string, member string, line_no bigint, value string"
+CONTENT_SCHEMA = "path string, member string, line_no bigint, value string, damage string"
 INVENTORY_SCHEMA = "path string, is_archive boolean, readable boolean, members int, lines bigint, bytes bigint"
-
-
-def _expander(mode: str, encoding: str, nul_replacement: bytes, batch_lines: int, suffix: str = ARCHIVE_SUFFIX):
-    """Build the per-batch function for ``mapInArrow``.
-
-    ``mode`` is ``lines`` (one row per line), ``inventory`` (one row per
-    file with its member and line counts) or ``check`` (one row per file:
-    whether its ZIP directory reads).
-    """
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import io
-        import re
-        import zipfile
-
-        line_end = re.compile(rb"\r\n|\r|\n")
-
-        def split_lines(data: bytes) -> list[bytes]:
-            if not data:
-                return []
-            parts = line_end.split(data)
-            if parts and parts[-1] == b"":
-                parts.pop()
-            return parts
-
-        def open_archive(content: bytes):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                members = [info for info in archive.infolist() if not info.is_dir()]
-                return archive, members
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-                return None, None
-
-        def read_member(archive, info) -> bytes | None:
-            try:
-                return archive.read(info)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
-                return None
-
-        paths: list[str] = []
-        members_out: list[str] = []
-        numbers: list[int] = []
-        values: list[str] = []
-        inv_paths: list[str] = []
-        inv_zip: list[bool] = []
-        inv_bytes: list[int | None] = []
-        inv_readable: list[bool] = []
-        inv_members: list[int | None] = []
-        inv_lines: list[int | None] = []
-
-        def flush_lines():
-            batch = pa.RecordBatch.from_arrays(
-                [
-                    pa.array(paths, pa.string()),
-                    pa.array(members_out, pa.string()),
-                    pa.array(numbers, pa.int64()),
-                    pa.array(values, pa.string()),
-                ],
-                names=["path", "member", "line_no", "value"],
-            )
-            paths.clear()
-            members_out.clear()
-            numbers.clear()
-            values.clear()
-            return batch
-
-        for batch in batches:
-            columns = batch.schema.names
-            sizes = batch.column("length").to_pylist() if "length" in columns else [None] * batch.num_rows
-            rows = zip(batch.column("path").to_pylist(), batch.column("content").to_pylist(), sizes)
-            for path, content, size in rows:
-                named = path.endswith(suffix)
-                archive, members = open_archive(content or b"") if named else (None, None)
-                if mode == "check":
-                    inv_paths.append(path)
-                    inv_readable.append(archive is not None)
-                    continue
-                if mode == "inventory":
-                    inv_paths.append(path)
-                    inv_zip.append(named)
-                    inv_bytes.append(size)
-                    inv_readable.append(archive is not None)
-                    if archive is None:
-                        inv_members.append(None)
-                        inv_lines.append(None)
-                        continue
-                    total = 0
-                    for info in members:
-                        data = read_member(archive, info)
-                        total += len(split_lines(data)) if data is not None else 0
-                    inv_members.append(len(members))
-                    inv_lines.append(total)
-                    continue
-                if archive is None:
-                    continue
-                for info in members:
-                    data = read_member(archive, info)
-                    if data is None:
-                        continue
-                    for number, raw in enumerate(split_lines(data), start=1):
-                        paths.append(path)
-                        members_out.append(info.filename)
-                        numbers.append(number)
-                        values.append(raw.replace(b"\x00", nul_replacement).decode(encoding))
-                        if len(values) >= batch_lines:
-                            yield flush_lines()
-        if mode == "check":
-            if inv_paths:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(inv_paths, pa.string()), pa.array(inv_readable, pa.bool_())],
-                    names=["path", "readable"],
-                )
-        elif mode == "inventory":
-            if inv_paths:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(inv_paths, pa.string()),
-                        pa.array(inv_zip, pa.bool_()),
-                        pa.array(inv_readable, pa.bool_()),
-                        pa.array(inv_members, pa.int32()),
-                        pa.array(inv_lines, pa.int64()),
-                        pa.array(inv_bytes, pa.int64()),
-                    ],
-                    names=["path", "is_archive", "readable", "members", "lines", "bytes"],
-                )
-        elif values:
-            yield flush_lines()
-
-    return expand
+UNREADABLE = "unreadable archive"
+#: What zipfile raises on damaged, encrypted or unsupported members.
+DAMAGE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, NotImplementedError)
+LINE_END = re.compile(rb"\r\n|\r|\n")
+
+
+def stream_lines(stream: io.BufferedIOBase, chunk: int = 1 << 20) -> Iterator[bytes]:
+    """Lines of a byte stream without their endings; at most a chunk and a line are held."""
+    rest = b""
+    while data := stream.read(chunk):
+        data = rest + data
+        held = b"\r" if data.endswith(b"\r") else b""  # its LF may follow in the next chunk
+        *lines, rest = LINE_END.split(data[: len(data) - len(held)])
+        rest += held
+        yield from lines
+    if rest:
+        yield rest.removesuffix(b"\r")
+
+
+def member_lines(path: str, content: bytes | None) -> Iterator[tuple[str | None, int | None, bytes | None, str | None]]:
+    """(member, line number, line, damage) of an archive: every line, then a
+    row without a line for each member or archive that is damaged."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        members = [info for info in archive.infolist() if not info.is_dir()]
+    except DAMAGE:
+        yield None, None, None, UNREADABLE
+        return
+    for info in members:
+        try:
+            with archive.open(info) as stream:
+                for number, line in enumerate(stream_lines(stream), start=1):
+                    yield info.filename, number, line, None
+        except DAMAGE as error:
+            yield info.filename, None, None, f"{type(error).__name__}: {error}"
 
 
 def is_archive(path_col: str = "path"):
@@ -158,32 +68,76 @@ def is_archive(path_col: str = "path"):
     return F.col(path_col).endswith(ARCHIVE_SUFFIX)
 
 
-def archive_lines(
+def archive_contents(
     archives: DataFrame,
     encoding: str = "ISO-8859-1",
     nul_replacement: str = "-",
     batch_lines: int = 10000,
 ) -> DataFrame:
+    """``path, member, line_no, value, damage``: the repaired text lines of
+    every ``*.zip``, and a row with ``damage`` and no line for each damaged
+    member (member set) or unreadable archive (member null)."""
+    nul = nul_replacement.encode(encoding)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [field.split()[0] for field in CONTENT_SCHEMA.split(", ")]
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
+        rows: list[tuple] = []
+
+        def flushed() -> pa.RecordBatch:
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(columns, names)
+
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                path = path.as_py()
+                for member, number, line, damage in member_lines(path, content.as_py()):
+                    value = None if line is None else line.replace(b"\x00", nul).decode(encoding)
+                    rows.append((path, member, number, value, damage))
+                    if len(rows) >= batch_lines:
+                        yield flushed()
+        if rows:
+            yield flushed()
+
+    return archives.where(is_archive()).select("path", "content").mapInArrow(expand, CONTENT_SCHEMA)
+
+
+def archive_lines(archives: DataFrame, encoding: str = "ISO-8859-1", nul_replacement: str = "-") -> DataFrame:
     """Repaired text lines of every member of every readable ``*.zip``:
     ``path, member, line_no, value``. Unreadable archives yield no lines;
     other files are skipped."""
-    expand = _expander("lines", encoding, nul_replacement.encode(encoding), batch_lines)
-    return archives.where(is_archive()).select("path", "content").mapInArrow(expand, LINE_SCHEMA)
+    return archive_contents(archives, encoding, nul_replacement).where("damage is null").drop("damage")
 
 
 def archive_inventory(archives: DataFrame) -> DataFrame:
     """One row per landed file: whether it is named ``*.zip``, whether its ZIP
     directory reads, its member and line counts (as ``archive_lines`` would
     produce them; NULL unless readable) and its size in bytes."""
-    expand = _expander("inventory", "ISO-8859-1", b"-", 10000)
-    return archives.select("path", "length", "content").mapInArrow(expand, INVENTORY_SCHEMA)
 
-
-def archive_readable(archives: DataFrame) -> DataFrame:
-    """``path, readable``: whether each ``*.zip``'s ZIP directory can be read
-    (only the directory is parsed, no member is decompressed)."""
-    expand = _expander("check", "ISO-8859-1", b"-", 10000)
-    return archives.where(is_archive()).select("path", "content").mapInArrow(expand, "path string, readable boolean")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path, size, content in zip(*(batch.column(c) for c in ("path", "length", "content")), strict=True):
+                row = {"path": path.as_py(), "is_archive": path.as_py().endswith(ARCHIVE_SUFFIX), "bytes": size.as_py()}
+                row["readable"] = False
+                if row["is_archive"]:
+                    members, lines = 0, 0
+                    try:
+                        with zipfile.ZipFile(io.BytesIO(content.as_py() or b"")) as archive:
+                            members = sum(not info.is_dir() for info in archive.infolist())
+                        row["readable"] = True
+                    except DAMAGE:
+                        pass
+                    if row["readable"]:
+                        lines = sum(number is not None for _, number, _, _ in member_lines(path.as_py(), content.as_py()))
+                        row |= {"members": members, "lines": lines}
+                rows.append(row)
+            kinds = {"string": pa.string(), "boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64()}
+            fields = [(name, kinds[kind]) for name, kind in map(str.split, INVENTORY_SCHEMA.split(", "))]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
+
+    return archives.select("path", "length", "content").mapInArrow(count, INVENTORY_SCHEMA)
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:

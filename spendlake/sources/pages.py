@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Envelope key of each API resource (the agency list is capitalised).
 ENVELOPE_KEYS = {"orgaos": "Orgaos", "uasgs": "uasgs", "licitacoes": "licitacoes"}
 
-ENVELOPE_SCHEMA = "struct<count:string,_embedded:struct<{}>>".format(
+ENVELOPE_SCHEMA = "struct<count:variant,_embedded:struct<{}>>".format(
     ",".join(f"{key}:array<string>" for key in ENVELOPE_KEYS.values())
 )
 
@@ -70,7 +70,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         offset_of(F.col("url")).alias("page_offset"),
         "body",
     )
-    envelope = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    # Read as the only element of an array, a body followed by anything else is no JSON.
+    only = F.from_json(F.concat(F.lit("["), F.when(F.col("body").rlike(r"\}\s*$"), F.col("body")), F.lit("]")), f"array<{ENVELOPE_SCHEMA}>", {"allowSingleQuotes": "false"})
     parsed = located.select(
         "url",
         "status",
@@ -78,8 +79,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "resource",
         "crawl",
         "page_offset",
-        F.explode(F.array(envelope)).alias("_envelope"),
+        F.explode(F.array(only)).alias("_bodies"),
     )
+    parsed = parsed.withColumn("_envelope", F.when(F.size("_bodies") == 1, F.get("_bodies", F.lit(0))))
     records = _records(F.col("_envelope"), F.col("resource"))
     count = F.col("_envelope")["count"]
     return parsed.select(
@@ -89,7 +91,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "resource",
         "crawl",
         "page_offset",
-        F.when(count.rlike(r"^-?[0-9]+$"), count.try_cast("bigint")).alias("total"),
+        F.when(F.schema_of_variant(count) == "BIGINT", F.try_variant_get(count, "$", "bigint")).alias("total"),
         records.alias("records"),
         F.coalesce((F.col("status") == 200) & records.isNotNull(), F.lit(False)).alias("successful"),
     )

@@ -161,7 +161,7 @@ def test_incremental_load_restarts_without_duplicates(spark, landed, tmp_path):
     )
     reload = landing_jobs.run_incremental_archive_load(touched, ledger_path, output)
     assert reload.count() == 1
-    stored = spark.read.parquet(f"{output}/transactions")
+    stored = landing_jobs.current_archive_transactions(spark, ledger_path, output)
     assert stored.count() == 3
 
 
