@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.spend import purchases
 
 
-def approx_distinct_cardholders(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_cardholders(typed: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct cardholders per parent agency and statement year.
 
-    HyperLogLog++ sketches are built map-side and merged; with ``rsd`` 1%
-    the 5% bound is five standard errors, and small groups are counted
-    exactly by the sketch's sparse mode.
+    HyperLogLog sketches of 2**precision registers are built map-side and
+    merged. Their standard error is below 1% for large groups, and small
+    groups are counted from a list of hashes, exactly but for collisions.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("cardholder_id", precision))
     return typed.groupBy("parent_agency_code", "statement_year").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("cardholder_id", rsd).cast("double").alias("cardholders_estimate"),
+        F.count(F.lit(1)).alias("transactions"), estimate.cast("double").alias("cardholders_estimate")
     )
 
 
@@ -45,45 +44,19 @@ def approx_amount_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of ``payee_id`` with ``counters``
-    counters, built from the partition's exact counts: subtract the
-    (counters + 1)-th largest count and keep what stays positive. Also
-    emits the partition's row count under a NULL key."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            vc = batch["payee_id"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        n = int(counts.sum())
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"payee_id": counts.index.astype(object), "c": counts.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"payee_id": [None], "c": [n]})], ignore_index=True)
-
-    return summarise
-
-
 def approx_top_payees(typed: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Payees receiving at least ``share`` of all purchases, in one pass.
 
-    Each task keeps a Misra-Gries summary with ``1/error`` counters, whose
-    counts undercount by at most ``error`` times the task's rows; summed
-    summaries undercount by at most ``error * N``. Payees whose summed
-    estimate reaches ``(share - error) * N`` are reported: every payee at or
-    above ``share`` is found and none below ``share - error`` is. Only the
-    summaries (at most ``1/error`` rows per task) are shuffled.
+    One aggregate holds both the number of purchases and a frequent-items
+    sketch that tracks enough payees to keep its counts within
+    ``error * N / 2``. Every payee at or above ``share`` is found and none
+    below ``share - error`` is.
     """
-    counters = int(round(1 / error))
-    summaries = purchases(typed).select("payee_id").mapInPandas(
-        _misra_gries(counters), "payee_id string, c long"
-    )
-    merged = summaries.groupBy("payee_id").agg(F.sum("c").alias("c"))
-    n = merged.where(F.col("payee_id").isNull()).select(F.coalesce(F.sum("c"), F.lit(0))).scalar()
-    return merged.where(F.col("payee_id").isNotNull() & (F.col("c") >= F.lit(share - error) * n)).select(
-        "payee_id", F.col("c").alias("purchases_estimate")
+    # The sketch's error is about 3.5 / tracked; at most 1 / (share - error) payees can qualify.
+    tracked, most = math.ceil(8 / error), math.ceil(1 / (share - error))
+    counted = purchases(typed).agg(
+        F.expr(f"approx_top_k(payee_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
     )
+    items = counted.select("n", F.inline("top"))
+    frequent = F.col("count") >= (share - error / 2) * F.col("n")
+    return items.where(frequent).select(F.col("item").alias("payee_id"), F.col("count").alias("purchases_estimate"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators.spend import SUM_TYPE, purchases, sum_amount
 from spendlake.operators.statements import TRANSACTION_COLUMNS
+from spendlake.sources.storage import staged
 
 
 def duplicate_transactions(typed: DataFrame) -> DataFrame:
@@ -73,14 +74,15 @@ def amount_outliers(typed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     rows; Spark broadcasts it when its measured size is under the broadcast
     threshold and shuffles otherwise. No window holds a whole unit in a task.
     """
-    stats = typed.groupBy("unit_code").agg(
+    rows = typed.select("unit_code", "cardholder_id", "payee_id", "transaction_date", "amount")
+    rows = staged(rows, "amounts")
+    stats = rows.groupBy("unit_code").agg(
         F.avg(F.col("amount").cast("double")).alias("unit_mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("unit_stddev"),
     )
     threshold = F.col("unit_mean") + F.lit(sigmas) * F.col("unit_stddev")
     return (
-        typed.select("unit_code", "cardholder_id", "payee_id", "transaction_date", "amount")
-        .join(stats.where(F.col("unit_stddev").isNotNull()), "unit_code")
+        rows.join(stats.where(F.col("unit_stddev").isNotNull()), "unit_code")
         .where(F.col("amount").cast("double") > threshold)
     )
 

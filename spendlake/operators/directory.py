@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.spend import SUM_TYPE, withdrawal
+from spendlake.sources.storage import staged
 
 
 def _best_pair(detail: DataFrame, key: str) -> DataFrame:
@@ -38,6 +39,7 @@ def cardholder_directory(typed: DataFrame) -> DataFrame:
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
+    detail = staged(detail, "cardholder_detail")
     totals = detail.groupBy("cardholder_id").agg(
         F.count_distinct("unit_code").alias("units"),
         F.sum("n").alias("transactions"),
@@ -80,6 +82,7 @@ def payee_directory(typed: DataFrame) -> DataFrame:
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
+    detail = staged(detail, "payee_detail")
     totals = detail.groupBy("payee_id").agg(
         F.count_distinct("parent_agency_code").alias("agencies"),
         F.count_distinct("cardholder_id").alias("cardholders"),

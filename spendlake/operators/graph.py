@@ -6,44 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import MISSING
+from spendlake.operators.components import connected_components
 from spendlake.operators.spend import purchases
-from spendlake.sources.storage import checkpoint_root
+from spendlake.sources.storage import checkpoint_root, staged
 
 
-def connected_components(memberships: DataFrame, node: str = "node", key: str = "key", max_iterations: int = 100) -> DataFrame:
-    """Components of the graph in which nodes sharing a key are linked.
+def shared_key_groups(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """Groups of nodes that share a key, directly or over other nodes.
 
-    ``memberships`` holds (node, key) pairs. Every node starts labelled by
-    itself; each round a key takes the smallest label among its nodes and a
-    node the smallest label among its keys, until no label changes. The
-    result is ``node, label`` with label = the smallest node of its
-    component. Minimum aggregations run map-side first, so a key shared by
-    very many nodes is reduced before its shuffle; labels are checkpointed
-    each round to keep the plan short.
+    ``memberships`` holds (node, key) pairs; a null key links nothing. Each
+    node is linked to the smallest node of each of its keys, which connects
+    the same nodes as linking all of a key's nodes to each other. Returns
+    ``node, label`` with label = the smallest node of the group.
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
-    # The (node, key) edges are computed once and written to the checkpoint
-    # folder; every round reads them instead of recomputing their source.
-    edges = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select(
-                "node",
-                F.col("label").alias("old"),
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    pairs = staged(memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(), "memberships")
+    smallest = pairs.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("node").alias("first"))
+    groups = connected_components(pairs.join(smallest, "key"), "node", "first")
+    nodes = pairs.select("node").distinct()
+    return nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def payee_entity_groups(typed: DataFrame) -> DataFrame:
@@ -54,17 +34,10 @@ def payee_entity_groups(typed: DataFrame) -> DataFrame:
     keys = F.array(
         F.when((tax_id != MISSING) & ~tax_id.contains("*"), F.concat(F.lit("t:"), tax_id)),
         F.when(name != MISSING, F.concat(F.lit("n:"), name)),
-        # Every payee is its own key too, so payees without a usable tax id
-        # or name still form a (single-member) group.
-        F.concat(F.lit("p:"), F.col("payee_id")),
     )
-    # All keys of a row come out of one pass over the purchases.
-    memberships = (
-        purchases(typed)
-        .select("payee_id", F.explode(keys).alias("key"))
-        .where(F.col("key").isNotNull())
-    )
-    labels = connected_components(memberships, "payee_id", "key")
+    # All keys of a row come out of one pass over the purchases. Null keys stay:
+    # a payee without a usable tax id or name is a group of its own.
+    labels = shared_key_groups(purchases(typed).select("payee_id", F.explode(keys).alias("key")), "payee_id", "key")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("payee_id"), F.col("label").alias("group_id"), "group_size"

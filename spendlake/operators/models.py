@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.spend import withdrawal
+from spendlake.sources.storage import staged
 
 # Consistency constant that turns a median absolute deviation into a
 # standard-deviation estimate for normally distributed data.
@@ -51,6 +52,7 @@ def transaction_anomaly_model(typed: DataFrame, accuracy: int = 1000, min_rows:
     rows = typed.select(
         "cardholder_id", "payee_id", "unit_code", "transaction_type", "transaction_date", "amount"
     ).withColumn("x", _log_amount())
+    rows = staged(rows, "scored_amounts")
     units = _robust_profile(rows, "unit_code", "unit", accuracy)
     cardholders = _robust_profile(rows, "cardholder_id", "cardholder", accuracy)
 
@@ -126,7 +128,7 @@ def cardholder_spend_clusters(typed: DataFrame, k: int = 6, seed: int = 42) -> D
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = cardholder_features(typed)
+    features = staged(cardholder_features(typed), "cardholder_features")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(features)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)

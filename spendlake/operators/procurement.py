@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.sources.pages import counted_pages, parse_responses, unpack_records
-from spendlake.sources.storage import checkpoint_root
+from spendlake.sources.storage import checkpoint_root, staged
 
 def _documents(responses: DataFrame, resource: str) -> DataFrame:
     return unpack_records(counted_pages(responses, resource))
@@ -76,10 +76,12 @@ def tender_load(responses: DataFrame) -> DataFrame:
     )
 
 
-def tender_upsert(tenders: DataFrame) -> DataFrame:
+def tender_upsert(tenders: DataFrame, keep_places: bool = False) -> DataFrame:
     """One row per tender id: the version fetched last; ties go to the
     greater crawl, then page offset, then position. Deterministic, so a
-    rerun on the same input gives the same table."""
+    rerun on the same input gives the same table. ``keep_places`` adds the
+    ``page_offset`` and ``pos`` that later merges need."""
+    places = ["v.page_offset", "v.pos"] if keep_places else []
     latest = F.max(
         F.struct("fetched_at", "crawl", "page_offset", "pos", "uasg", "situacao_aviso", "data_publicacao", "doc")
     ).alias("v")
@@ -88,23 +90,23 @@ def tender_upsert(tenders: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(latest)
         .select(
-            "id", "v.uasg", "v.situacao_aviso", "v.data_publicacao", "v.fetched_at", "v.crawl", "v.doc"
+            "id", "v.uasg", "v.situacao_aviso", "v.data_publicacao", "v.fetched_at", "v.crawl", "v.doc", *places
         )
     )
 
 
 def upsert_tenders(current: DataFrame, tenders: DataFrame) -> DataFrame:
-    """Merge new tender rows into an existing keyed table (same columns as
-    ``tender_upsert``): new ids are inserted, older versions replaced.
-    Applying the same input twice leaves the table unchanged."""
-    keyed = tender_upsert(tenders).select(*current.columns)
-    combined = current.unionByName(keyed)
-    latest = F.max(
-        F.struct("fetched_at", "crawl", "doc", "uasg", "situacao_aviso", "data_publicacao")
-    ).alias("v")
-    return combined.groupBy("id").agg(latest).select(
-        "id", "v.uasg", "v.situacao_aviso", "v.data_publicacao", "v.fetched_at", "v.crawl", "v.doc"
-    )
+    """Merge new tender rows into an existing keyed table: new ids are
+    inserted, older versions replaced. Applying the same input twice leaves
+    the table unchanged.
+
+    A table that was built with ``keep_places`` breaks ties of fetch time and
+    crawl as one load of all rows would; without those columns such a tie
+    keeps the stored version."""
+    places = "pos" in current.columns
+    stored = current if places else current.withColumns({"page_offset": F.lit(None).cast("bigint"), "pos": F.lit(None).cast("int")})
+    versions = stored.unionByName(tender_upsert(tenders, keep_places=places), allowMissingColumns=True)
+    return tender_upsert(versions, keep_places=places)
 
 
 def unit_tenders(units: DataFrame, tenders: DataFrame, unit_ids: Iterable[int] = (10020,)) -> DataFrame:
@@ -281,7 +283,9 @@ def crawl_gaps(responses: DataFrame, partitions: int | None = None) -> DataFrame
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Every response that could not be used, with its failure kind and
     whether a later successful fetch of the same URL exists."""
-    parsed = parse_responses(responses)
+    # The outcomes are narrow: they are written once, and the bodies parsed once.
+    outcomes = parse_responses(responses).select("url", "fetched_at", "status", "successful")
+    parsed = staged(outcomes, "response_outcomes")
     last_success = (
         parsed.where(F.col("successful")).groupBy("url").agg(F.max("fetched_at").alias("last_success"))
     )
@@ -366,54 +370,57 @@ def tender_status_changes(tenders: DataFrame) -> DataFrame:
     return per.where(F.col("statuses") >= 2).select("id", "first_status", "last_status", "copies")
 
 
-def document_field_profile(collections: DataFrame, max_depth: int = 32) -> DataFrame:
+def document_field_profile(collections: DataFrame) -> DataFrame:
     """Every field path per collection with its JSON type and the number of
     documents in which the path has that type.
 
     ``collections`` holds ``collection, doc_key, doc``. Documents are parsed
-    to VARIANT once and written to the checkpoint folder, then walked one
-    level per round with ``variant_explode`` (a lateral join, narrow) from
-    there; a round whose level has no object or array ends the walk;
-    object keys join with ``.`` and array elements add ``[]``. Per-document
-    deduplication runs map-side before the counting shuffle.
+    to VARIANT once, then walked one level per round with
+    ``variant_explode`` (a lateral join, narrow) until a level has no object
+    or array. Every level is written to the checkpoint folder, so a round
+    starts from the level before it and not from the documents. Object keys
+    join with ``.`` and array elements add ``[]``; of a repeated key the last
+    value counts. Per-document deduplication runs map-side before the
+    counting shuffle.
     """
     spark = collections.sparkSession
     checkpoint_root(spark)
-    level = (
-        collections.select("collection", "doc_key", F.lit("").alias("path"), F.try_parse_json("doc").alias("v"))
-        .where(F.col("v").isNotNull())
-        .checkpoint()
+    repeated_keys = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(repeated_keys)
+    spark.conf.set(repeated_keys, "true")
+    try:
+        level = (
+            collections.select("collection", "doc_key", F.lit("").alias("path"), F.try_parse_json("doc").alias("v"))
+            .where(F.col("v").isNotNull())
+            .checkpoint()
+        )
+    finally:
+        spark.conf.set(repeated_keys, before)
+    kind = F.schema_of_variant("v")
+    json_type = (
+        F.when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .otherwise("number")
+    )
+    child_path = (
+        F.when(F.col("key").isNull(), F.concat(F.col("path"), F.lit("[]")))
+        .when(F.col("path") == "", F.col("key"))
+        .otherwise(F.concat(F.col("path"), F.lit("."), F.col("key")))
     )
-    typed_nodes = []
-    for _ in range(max_depth):
+    counts = []
+    while not level.isEmpty():
         exploded = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
-        child_path = (
-            F.when(F.col("key").isNull(), F.concat(F.col("path"), F.lit("[]")))
-            .when(F.col("path") == "", F.col("key"))
-            .otherwise(F.concat(F.col("path"), F.lit("."), F.col("key")))
-        )
         children = exploded.select("collection", "doc_key", child_path.alias("path"), F.col("value").alias("v"))
-        kind = F.schema_of_variant("v")
-        json_type = (
-            F.when(kind.startswith("OBJECT"), "object")
-            .when(kind.startswith("ARRAY"), "array")
-            .when(kind == "STRING", "string")
-            .when(kind == "BOOLEAN", "boolean")
-            .when(kind == "VOID", "null")
-            .otherwise("number")
-        )
-        nodes = children.withColumn("json_type", json_type)
-        typed_nodes.append(nodes.select("collection", "doc_key", "path", "json_type"))
-        level = nodes.where(F.col("json_type").isin("object", "array")).select(
-            "collection", "doc_key", "path", "v"
-        )
-        if level.isEmpty():
-            break
-    all_nodes = typed_nodes[0]
-    for more in typed_nodes[1:]:
-        all_nodes = all_nodes.unionByName(more)
-    return (
-        all_nodes.distinct()
-        .groupBy("collection", "path", "json_type")
-        .agg(F.count(F.lit(1)).alias("documents"))
-    )
+        nodes = children.withColumn("json_type", json_type).checkpoint()
+        paths = nodes.select("collection", "doc_key", "path", "json_type").distinct()
+        counts.append(paths.groupBy("collection", "path", "json_type").agg(F.count(F.lit(1)).alias("documents")))
+        nested = F.col("json_type").isin("object", "array")
+        level = nodes.where(nested).select("collection", "doc_key", "path", "v")
+    if not counts:
+        return spark.createDataFrame([], "collection string, path string, json_type string, documents bigint")
+    # A key that holds a dot can give a path of one level the name of a deeper one.
+    every = combine_collections(*counts)
+    return every.groupBy("collection", "path", "json_type").agg(F.sum("documents").alias("documents"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import is_withdrawal
+from spendlake.sources.storage import staged
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -226,10 +227,14 @@ def statement_month_gaps(typed: DataFrame) -> DataFrame:
     month span. The expected months come from ``sequence`` over each unit's
     span (bounded by the calendar, not by row counts) and are anti-joined
     with the months present."""
-    month_index = F.col("statement_year") * 12 + F.col("statement_month") - 1
-    present = typed.select("unit_code", month_index.alias("m")).distinct()
+    month_index = F.col("statement_year").cast("bigint") * 12 + F.col("statement_month") - 1
+    present = staged(typed.select("unit_code", month_index.alias("m")).distinct(), "statement_months")
     spans = present.groupBy("unit_code").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    expected = spans.select("unit_code", F.explode(F.sequence("lo", "hi")).alias("m"))
+    # A mistyped year can stretch a span over millions of years: it is dealt out in stretches.
+    stretch = 12_000
+    starts = spans.select("unit_code", "hi", F.explode(F.sequence("lo", "hi", F.lit(stretch).cast("bigint"))).alias("at"))
+    months = F.sequence("at", F.least("hi", F.col("at") + (stretch - 1)))
+    expected = starts.select("unit_code", F.explode(months).alias("m"))
     missing = expected.join(present, ["unit_code", "m"], "left_anti")
     return missing.select(
         "unit_code",
@@ -248,6 +253,7 @@ def org_directory(typed: DataFrame) -> DataFrame:
     combos = typed.groupBy(
         "parent_agency_code", "parent_agency_name", "agency_code", "agency_name", "unit_code", "unit_name"
     ).agg(F.count(F.lit(1)).alias("n"))
+    combos = staged(combos, "organisations")
 
     def names(code: str, name: str) -> DataFrame:
         per_name = combos.groupBy(code, name).agg(F.sum("n").alias("n"))

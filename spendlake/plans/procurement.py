@@ -16,7 +16,7 @@ RESPONSE_COLUMNS = ["url", "status", "body", "fetched_at"]
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, API_RESPONSES, RESPONSE_COLUMNS, spread_rows=True)
+    return read_table(spark, data_dir, API_RESPONSES, RESPONSE_COLUMNS)
 
 
 def _append_and_read(spark: SparkSession, df: DataFrame, collection: str, output: str | None) -> DataFrame:
@@ -59,10 +59,11 @@ def run_tender_upsert(spark: SparkSession, tenders: DataFrame, table: str) -> Da
     if versions:
         version = versions[-1]
         current = spark.read.parquet(f"{table}/version={version}")
-    merged = pr.tender_upsert(tenders) if current is None else pr.upsert_tenders(current, tenders)
+    first = current is None
+    merged = pr.tender_upsert(tenders, keep_places=True) if first else pr.upsert_tenders(current, tenders)
     target = f"{table}/version={version + 1}"
     merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop("page_offset", "pos")
 
 
 def tender_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

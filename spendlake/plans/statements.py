@@ -7,9 +7,7 @@ job also writes its outputs (see ``run_statement_load``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlake.operators import profiling
 from spendlake.operators import statements as st
@@ -44,23 +42,18 @@ def run_statement_load(lines: DataFrame, output: str) -> dict[str, str]:
       the Parquet table (the lines are not parsed again);
     * ``rejected_lines/``    Parquet quarantine with the reason of each line.
 
-    The classified lines are persisted (memory, spilling to disk) between
-    the two writes that need them; a lost executor's share is recomputed
-    from the source.
+    The lines are read in two narrow passes, one for the typed rows and one
+    for the quarantine, which needs no keys; no copy of them is kept.
     """
     paths = {
         "transactions": f"{output}/transactions",
         "transactions_json": f"{output}/transactions_json",
         "rejected_lines": f"{output}/rejected_lines",
     }
-    classified = st.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loaded = classified.where(F.col("reason").isNull()).select(*st.TRANSACTION_COLUMNS)
-        sinks.write_partitioned(loaded, paths["transactions"])
-        rejected = classified.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-        rejected.write.mode("overwrite").parquet(paths["rejected_lines"])
-    finally:
-        classified.unpersist()
+    classified = st.classify_lines(lines)
+    sinks.write_partitioned(classified.where("reason is null").select(*st.TRANSACTION_COLUMNS), paths["transactions"])
+    rejected = classified.where("reason is not null").select(*lines.columns, "reason")
+    rejected.write.mode("overwrite").parquet(paths["rejected_lines"])
     stored = sinks.read_transactions(lines.sparkSession, paths["transactions"])
     sinks.write_json(stored, paths["transactions_json"])
     return paths

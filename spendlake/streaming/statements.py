@@ -11,7 +11,7 @@ from spendlake.operators import spend
 from spendlake.operators import statements as st
 from spendlake.sources import sinks
 from spendlake.sources.storage import run_folder
-from spendlake.sources.tables import STATEMENT_LINES, spread, table_path
+from spendlake.sources.tables import STATEMENT_LINES, table_path
 
 LINE_SCHEMA = "file string, line_no bigint, value string"
 
@@ -46,7 +46,7 @@ def start_statement_stream(lines: DataFrame, output: str, trigger: dict | None =
     trigger = trigger or {"availableNow": True}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = st.classify_lines(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = st.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             loaded = classified.where(F.col("reason").isNull()).select(*st.TRANSACTION_COLUMNS)
             sinks.write_partitioned(loaded, f"{output}/transactions/batch={batch_id}")
