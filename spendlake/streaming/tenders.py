@@ -1,19 +1,19 @@
 """Streaming merge of tender pages: one current version per tender id.
 
 Only the latest successful fetch of each page URL counts, so a tender that
-disappears from a re-fetched page must stop counting from that URL. Two
-streaming aggregations over the same response stream keep exactly the state
-needed for that:
+disappears from a re-fetched page must stop counting from that URL. One
+streaming aggregation over the responses keeps exactly the state needed:
 
 * per (tender id, URL): the greatest version of the tender seen on that URL,
   by (fetched_at, crawl, page_offset, pos) - bounded by the few crawls a
   tender appears in;
-* per URL: the fetched_at of its latest successful response.
+* per URL, under a null id: a marker with its latest successful fetch.
 
 A version counts when it comes from its URL's latest fetch; the current
-tender is the greatest counted version. Responses may arrive in any order:
-both states only grow by ``max``, so a late response never replaces a
-version fetched later.
+tender is the greatest counted version. A page's marker and its tenders are
+written by the same batch, so the table is whole between any two batches.
+Responses may arrive in any order: the state only grows by ``max``, so a late
+response never replaces a version fetched later.
 """
 
 from __future__ import annotations
@@ -45,9 +45,11 @@ def tender_pages(responses: DataFrame) -> DataFrame:
 
 
 def tender_versions(pages: DataFrame) -> DataFrame:
-    """One row per tender record of the pages, with the fields that order versions."""
+    """One row per tender record of the pages, with the fields that order
+    versions, and one with a null id for the page itself."""
+    marker = F.array(F.lit(None).cast("string"))
     records = pages.select(
-        "url", "crawl", "page_offset", "fetched_at", F.posexplode("records").alias("pos", "doc")
+        "url", "crawl", "page_offset", "fetched_at", F.posexplode(F.concat("records", marker)).alias("pos", "doc")
     )
     fields = F.from_json("doc", TENDER_SCHEMA)
     head = F.substring(fields["data_publicacao"], 1, 10)
@@ -63,7 +65,7 @@ def tender_versions(pages: DataFrame) -> DataFrame:
         fields["situacao_aviso"].alias("situacao_aviso"),
         published.alias("data_publicacao"),
         "doc",
-    ).where(F.col("id").isNotNull())
+    )
 
 
 def _log_writer(folder: str):
@@ -74,41 +76,30 @@ def _log_writer(folder: str):
 
 
 def start_tender_stream(responses: DataFrame, output: str, trigger: dict | None = None):
-    """Start the two stateful streams of the tender merge.
+    """Start the stateful stream of the tender merge.
 
-    State lives in ``output/checkpoints/{versions,pages}``; each micro-batch
-    writes the keys it changed to ``output/{versions,pages}/batch=<id>``
-    (overwritten when a batch is replayed after a stop), so a restart
-    neither loses nor duplicates tenders. Returns both streaming queries.
+    State lives in ``output/checkpoints/changes``; each micro-batch writes the
+    keys it changed to ``output/changes/batch=<id>`` (overwritten when a batch
+    is replayed after a stop), so a restart neither loses nor duplicates
+    tenders. Returns the streaming query.
     """
-    trigger = trigger or {"availableNow": True}
-    pages = tender_pages(responses)
-    versions = (
-        tender_versions(pages)
-        .groupBy("id", "url")
-        .agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
+    versions = tender_versions(tender_pages(responses)).groupBy("id", "url")
+    return (
+        versions.agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
+        .writeStream.outputMode("update")
+        .foreachBatch(_log_writer(f"{output}/changes"))
+        .option("checkpointLocation", f"{output}/checkpoints/changes")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    latest_pages = pages.groupBy("url").agg(F.max("fetched_at").alias("latest"))
-    queries = []
-    for df, name in ((versions, "versions"), (latest_pages, "pages")):
-        queries.append(
-            df.writeStream.outputMode("update")
-            .foreachBatch(_log_writer(f"{output}/{name}"))
-            .option("checkpointLocation", f"{output}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-        )
-    return queries
 
 
 def tender_table(spark: SparkSession, output: str) -> DataFrame:
-    """The merged tender table from the two change logs: per id, the
-    greatest version that comes from its URL's latest successful fetch."""
-    versions = (
-        spark.read.parquet(f"{output}/versions").groupBy("id", "url").agg(F.max("v").alias("v"))
-    )
-    pages = spark.read.parquet(f"{output}/pages").groupBy("url").agg(F.max("latest").alias("latest"))
-    counted = versions.join(pages, "url").where(F.col("v.fetched_at") == F.col("latest"))
+    """The merged tender table from the change log: per id, the greatest
+    version that comes from its URL's latest successful fetch."""
+    changes = spark.read.parquet(f"{output}/changes").groupBy("id", "url").agg(F.max("v").alias("v"))
+    pages = changes.where("id is null").select("url", F.col("v.fetched_at").alias("latest"))
+    counted = changes.where("id is not null").join(pages, "url").where(F.col("v.fetched_at") == F.col("latest"))
     return (
         counted.groupBy("id")
         .agg(F.max("v").alias("v"))
@@ -121,6 +112,5 @@ def tender_stream_dedup(spark: SparkSession, data_dir: str, output: str | None =
     all available responses are processed."""
     output = output or run_folder(spark, "tender_stream_dedup")
     responses = read_response_stream(spark, table_path(data_dir, API_RESPONSES))
-    for query in start_tender_stream(responses, output):
-        query.awaitTermination()
+    start_tender_stream(responses, output).awaitTermination()
     return tender_table(spark, output)

@@ -140,8 +140,7 @@ def test_streaming_merge_equals_upsert(spark, responses, tmp_path):
     responses.coalesce(1).write.parquet(str(folder))
     output = str(tmp_path / "merge")
     stream = stream_tenders.read_response_stream(spark, str(folder))
-    for query in stream_tenders.start_tender_stream(stream, output):
-        query.awaitTermination()
+    stream_tenders.start_tender_stream(stream, output).awaitTermination()
     merged = sorted(map(tuple, stream_tenders.tender_table(spark, output).collect()))
     assert merged == sorted(map(tuple, pr.tender_upsert(pr.tender_load(responses)).collect()))
 

@@ -13,6 +13,7 @@ from spendlake.operators.components import connected_components
 from spendlake.plans import landing as landing_jobs
 from spendlake.sources import archives as arc
 from spendlake.sources.pages import parse_responses
+from spendlake.streaming import tenders as stream_tenders
 
 # Made-up statement line: 15 fields, one purchase.
 LINE = "\t".join(
@@ -178,3 +179,19 @@ def test_frequent_payees_within_the_error(spark):
     exact = {f"p{i}": i * 40 for i in range(1, 60)}
     assert {p for p, c in exact.items() if c >= 0.01 * n} <= set(found)
     assert all(exact.get(p, 1) >= 0.009 * n and abs(c - exact[p]) <= 0.001 * n for p, c in found.items())
+
+
+def test_restarted_tender_stream_drops_what_a_refetch_lacks(spark, tmp_path):
+    def land(hour, ids):
+        body = json.dumps({"count": 9, "_embedded": {"licitacoes": [{"id": i, "uasg": 1} for i in ids]}})
+        row = ("https://h/licitacoes.json?offset=0", 200, body, dt.datetime(2020, 1, 1, hour))
+        responses = spark.createDataFrame([row], "url string, status int, body string, fetched_at timestamp")
+        responses.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = stream_tenders.read_response_stream(spark, str(tmp_path / "in"))
+        stream_tenders.start_tender_stream(stream, str(tmp_path / "out")).awaitTermination()
+        return {r.id for r in stream_tenders.tender_table(spark, str(tmp_path / "out")).collect()}
+
+    assert land(1, [1, 2]) == {1, 2}
+    assert land(3, [2, 3]) == {2, 3}
+    assert land(2, [4]) == {2, 3}  # fetched before the page that counts
+    assert land(4, []) == set()
