@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators.statements import TRANSACTION_COLUMNS, classify_lines
-from spendlake.sources.archives import archive_contents, archive_lines, is_archive
+from spendlake.sources.archives import archive_contents, archive_lines, intact_archives, is_archive
 
 STATUS_ORDER = {"done": 0, "failed": 1, "running": 2}
 
@@ -49,6 +49,18 @@ def archive_download_plan(
     )
 
 
+def archive_fetch_list(
+    spark: SparkSession, archives: DataFrame, first_year: int, last_year: int, prefix: str, url_template: str
+) -> DataFrame:
+    """Expected months without an intact archive in any folder: its name, the
+    address to download it from and whether it is missing or damaged."""
+    landed = intact_archives(archives).select(F.regexp_extract("path", r"/([^/]*)$", 1).alias("archive"), "intact")
+    known = landed.groupBy("archive").agg(F.max("intact").alias("intact"))
+    plan = month_manifest(spark, first_year, last_year, prefix, url_template).join(known, "archive", "left")
+    reason = F.when(F.col("intact").isNull(), "missing").otherwise("damaged")
+    return plan.where(~F.coalesce("intact", F.lit(False))).select("year", "month", "archive", "url", reason.alias("reason"))
+
+
 def ledger_status(archives: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per landed ``*.zip``: ledger attempts, the status of the latest
     attempt (ties: done, failed, running), the latest successful finish and

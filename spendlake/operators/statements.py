@@ -311,3 +311,31 @@ def file_reconciliation(
             F.sum(F.when(reason.isNull(), F.col("amount"))), F.lit(0).cast("decimal(28,2)")
         ).alias("amount"),
     )
+
+
+def relanded_files(lines: DataFrame) -> DataFrame:
+    """Files of which some line numbers landed more than once, with the
+    surplus copies and the spending that a load counts too often.
+
+    Surplus rows are the copies beyond the first of rows equal in file, line
+    number and value; ``conflicting_lines`` counts line numbers that landed
+    with different values. Only the lines of files with a repeated line
+    number are shuffled with their text.
+    """
+    repeated = lines.groupBy("file", "line_no").count().where("count > 1").select("file").distinct()
+    chosen = lines.join(repeated, "file", "left_semi")
+    copies = chosen.groupBy("file", "line_no", "value").agg((F.count(F.lit(1)) - 1).alias("surplus"))
+    loaded = F.col("reason").isNull()
+    zero = F.lit(0).cast("decimal(28,2)")
+    per_line = classify_lines(copies).groupBy("file", "line_no").agg(
+        F.sum("surplus").alias("surplus"),
+        F.sum(F.when(loaded, F.col("surplus")).otherwise(0)).alias("transactions"),
+        F.sum(F.when(loaded, F.col("surplus") * F.col("amount"))).alias("amount"),
+        F.count(F.lit(1)).alias("values"),
+    )
+    return per_line.groupBy("file").agg(
+        F.sum("surplus").alias("surplus_lines"),
+        F.sum("transactions").alias("surplus_transactions"),
+        F.coalesce(F.sum("amount").cast("decimal(28,2)"), zero).alias("surplus_amount"),
+        F.count_if(F.col("values") > 1).alias("conflicting_lines"),
+    )

@@ -60,6 +60,18 @@ def archive_download_plan(
     return landing.archive_download_plan(spark, paths, first_year, last_year, prefix)
 
 
+def archive_fetch_list(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = 2013,
+    last_year: int = 2016,
+    prefix: str = "cpgf_",
+    url_template: str = "https://arquivos.example/downloads.asp?a={year}&m={month}&consulta=CPGF",
+) -> DataFrame:
+    """Monthly archives to download, or to download again because they are damaged."""
+    return landing.archive_fetch_list(spark, landed_archives(spark, data_dir), first_year, last_year, prefix, url_template)
+
+
 def ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load state of each landed archive according to the run ledger."""
     paths = read_table(spark, data_dir, STATEMENT_ARCHIVES, ["path", "modification_time"])

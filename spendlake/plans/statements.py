@@ -89,6 +89,12 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.file_reconciliation(statement_lines(spark, data_dir))
 
 
+def relanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed more than once, wholly or in part, and the spending
+    that the loaded totals therefore count too often."""
+    return st.relanded_files(statement_lines(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality rule counts R1-R13 on the raw table."""
     return profiling.quality_report(raw(spark, data_dir))
@@ -211,6 +217,18 @@ FROM ({CLASSIFIED_LINES_SQL})
 GROUP BY file
 """
 
+RELANDED_FILES_SQL = f"""
+WITH copies AS (
+  SELECT file, line_no, value, any_value(reason) AS reason, any_value(amount) AS amount, count(*) - 1 AS surplus
+  FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file, line_no, value)
+SELECT file, CAST(sum(surplus) AS BIGINT) AS surplus_lines,
+       CAST(coalesce(sum(surplus) FILTER (reason IS NULL), 0) AS BIGINT) AS surplus_transactions,
+       CAST(coalesce(sum(surplus * amount) FILTER (reason IS NULL), 0) AS DECIMAL(28,2)) AS surplus_amount,
+       CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS conflicting_lines
+FROM copies GROUP BY file
+HAVING sum(surplus + 1) > count(DISTINCT line_no)
+"""
+
 QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{rule}' AS rule, CAST(count_if({pred}) AS BIGINT) AS n FROM ({RAW_TRANSACTIONS_SQL})"
     for rule, pred in profiling.QUALITY_RULES.items()

@@ -140,6 +140,24 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
     return archives.select("path", "length", "content").mapInArrow(count, INVENTORY_SCHEMA)
 
 
+def intact_archives(archives: DataFrame) -> DataFrame:
+    """``path, intact``: whether each ``*.zip`` opens and every member unpacks
+    completely with the right checksum."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            intact = []
+            for content in batch.column("content"):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content.as_py() or b"")) as archive:
+                        intact.append(archive.testzip() is None)
+                except DAMAGE:
+                    intact.append(False)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(intact, pa.bool_())], ["path", "intact"])
+
+    return archives.where(is_archive()).select("path", "content").mapInArrow(test, "path string, intact boolean")
+
+
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder as ``path, modification_time, length, content``,
     every file under it (archives and others), one row per file."""

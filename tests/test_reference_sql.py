@@ -21,6 +21,7 @@ CASES = {
     "raw_transactions": (statements.raw_transactions, statements.RAW_TRANSACTIONS_SQL),
     "clean_transactions": (statements.clean_transactions, statements.CLEAN_TRANSACTIONS_SQL),
     "file_reconciliation": (statements.file_reconciliation, statements.FILE_RECONCILIATION_SQL),
+    "relanded_files": (statements.relanded_files, statements.RELANDED_FILES_SQL),
     "quality_report": (statements.quality_report, statements.QUALITY_REPORT_SQL),
     "raw_profile": (statements.raw_profile, statements.RAW_PROFILE_SQL),
     "clean_profile": (statements.clean_profile, statements.CLEAN_PROFILE_SQL),

@@ -8,7 +8,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from spendlake.operators import approx, graph, landing, procurement, spend
+from spendlake.operators import approx, graph, landing, procurement, spend, statements
 from spendlake.operators.components import connected_components
 from spendlake.plans import landing as landing_jobs
 from spendlake.sources import archives as arc
@@ -104,6 +104,23 @@ def test_month_manifest_urls(spark):
     assert rows[2].archive == "100%_201503.zip" and rows[2].url == "https://files.example/2015/03.zip"
 
 
+def test_fetch_list_names_missing_and_damaged_months(spark):
+    good = zipped({"a.csv": LINE})
+    files = {"file:/x/cpgf_201501.zip": good, "file:/x/cpgf_201502.zip": damaged_archive(), "file:/x/cpgf_201503.zip": b"no zip"}
+    files |= {"file:/y/cpgf_201503.zip": good, "file:/x/cpgf_201504.zip.part": good}
+    plan = landing.archive_fetch_list(spark, archives(spark, files), 2015, 2015, "cpgf_", "https://h/?a={year}&m={month}&x=%20")
+    found = {r.month: (r.reason, r.url) for r in plan.collect()}
+    assert set(found) == {2, *range(4, 13)} and found[2] == ("damaged", "https://h/?a=2015&m=02&x=%20") and found[4][0] == "missing"
+
+
+def test_relanded_files_by_hand(spark):
+    other = LINE.replace("12,50", "-1,00")
+    rows = [("a", 1, LINE)] * 3 + [("a", 2, LINE), ("a", 2, other), ("a", 3, "Cabecalho"), ("a", 3, "Cabecalho")]
+    rows += [("b", 1, LINE), ("b", 2, LINE), ("c", 1, ""), ("c", 1, "")]
+    found = statements.relanded_files(spark.createDataFrame(rows, "file string, line_no long, value string"))
+    assert {tuple(map(str, r)) for r in found.collect()} == {("a", "3", "2", "25.00", "1"), ("c", "1", "0", "0.00", "0")}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(i, i + 1) for i in range(150)]
     hub = [(1000, i) for i in range(1001, 1400)]
