@@ -20,7 +20,7 @@ SIZE = 128
 SHINGLE = 5
 #: Documents whose ids lie together are compared with their neighbours in blocks of about so many,
 #: of which there are at most MOST_BLOCKS: the table of block heads is broadcast.
-BLOCK, MOST_BLOCKS = 2000, 100_000
+BLOCK, MOST_BLOCKS = 500, 100_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
