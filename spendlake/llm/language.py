@@ -121,7 +121,7 @@ def train(texts: list[str], languages: list[str], width: int = 16, epochs: int =
         return LanguageModel(names, table, 0.0)
     scores = np.array([shares @ table[buckets] for buckets, shares, _ in held])
     truth = np.array([label for _, _, label in held])
-    loss = lambda t: -np.log(_probabilities(scores / t)[range(len(truth)), truth] + 1e-12).mean()
+    loss = lambda t: -np.log(_probabilities(scores / t)[range(len(truth)), truth] + 1e-12).mean()
     temperature = min(np.geomspace(0.05, 20, 60), key=loss)
     chances = _probabilities(scores / temperature)
     sure = np.argsort(-chances.max(axis=1))

@@ -77,7 +77,7 @@ def find_emails(text: str) -> list[Span]:
 
 
 def find_addresses(text: str) -> list[Span]:
-    small = lambda part: len(part := part.lstrip("0")) < 4 and int(part or 0) <= 255
+    small = lambda part: len(part := part.lstrip("0")) < 4 and int(part or 0) <= 255
     return [m.span() for m in ADDRESS.finditer(text) if all(map(small, m[0].split(".")))]
 
 

@@ -80,7 +80,7 @@ def minimise_risk(
     ``mixed`` rows under the logistic loss, by Adam."""
     order = np.random.default_rng(seed)
     weights, first, second = (np.zeros(good.shape[1] + 1) for _ in range(3))
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     steps = max(1, len(mixed) // batch)
     for step in range(epochs * steps):
         p = good[order.integers(len(good), size=batch)]

@@ -56,7 +56,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in ``documents``: counts by kind, a digest of what stands
     in plain text (``base_sha256``) and all spans, disguised ones included."""
     found = pii.find_personal_data(_table(spark, data_dir, "documents"))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
     plain = F.filter("spans", lambda s: ~s["disguised"])
     return found.select(
         "doc_id",
@@ -107,8 +107,8 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and of a half-replaced copy, and how
     alike they are. Fingerprints print the upper half of each hash."""
     found = sketches.sketch_edits(_table(spark, data_dir, "documents"))
-    upper = lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0")
-    printed = lambda hashes: F.array_join(F.transform(hashes, upper), "")
+    upper = lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0")
+    printed = lambda hashes: F.array_join(F.transform(hashes, upper), "")
     return found.select(
         "doc_id",
         "n_chars",

@@ -2,7 +2,7 @@
 
 Any long run of credential characters is a candidate, which also catches
 checksums, identifiers and long words. A random forest, trained on findings
-that people have labelled, removes those by what a reviewer looks at: length,
+that people have labelled, removes those by what gives them away: length,
 how often the kind of character changes, how rare its letter pairs are, how much
 of it is dictionary words, the path, and the words next to it. Scanning and
 training use Spark's own functions and its machine-learning library only.
@@ -20,7 +20,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
@@ -61,7 +61,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.split("value", CANDIDATE, -1).alias("between"),
     )
     each = parts.select("*", F.posexplode("found").alias("at", "candidate"))
-    length = lambda texts, n: F.aggregate(F.slice(texts, 1, n), F.lit(0), lambda sum, t: sum + F.char_length(t))
+    length = lambda texts, n: F.aggregate(F.slice(texts, 1, n), F.lit(0), lambda sum, t: sum + F.char_length(t))
     return each.select(
         "doc_id",
         "path",
@@ -76,11 +76,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _described(candidates: DataFrame, words: list[str]) -> DataFrame:
     """The candidates with the columns the forest reads."""
     text, size = F.col("candidate"), F.char_length("candidate")
-    share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / size
+    share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / size
     costs = F.from_json(F.lit(_pair_costs(words)), "array<double>")
     low = F.lower(text)
     pairs = F.filter(F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.substr(low, i, F.lit(2))), lambda p: p.rlike("^[a-z]{2}$"))
-    cost = lambda p: F.get(costs, (F.ascii(p) - 97) * 26 + F.ascii(F.substr(p, F.lit(2), F.lit(1))) - 97)
+    cost = lambda p: F.get(costs, (F.ascii(p) - 97) * 26 + F.ascii(F.substr(p, F.lit(2), F.lit(1))) - 97)
     spelled = F.filter(F.split(F.lower(F.regexp_replace(text, "(?<=[a-z])(?=[A-Z])", " ")), "[^a-z]+"), lambda w: w.isin(words))
     path = F.lower(F.coalesce("path", F.lit("")))
     near = F.lower(F.concat_ws(" ", "before", "after"))
@@ -113,7 +113,7 @@ def fit_forest(labelled: DataFrame, words: list[str], trees: int = 40, depth: in
     return Pipeline(stages=stages).fit(rows.withColumn("label", F.col("is_secret").cast("double")))
 
 
-def score_candidates(candidates: DataFrame, forest: PipelineModel, words: list[str]) -> Column | DataFrame:
+def score_candidates(candidates: DataFrame, forest: PipelineModel, words: list[str]) -> DataFrame:
     """The candidates with ``score``, the share of the forest that calls each a secret."""
     scored = forest.transform(_described(candidates, words))
     chances = vector_to_array("probability")

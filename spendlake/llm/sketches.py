@@ -57,7 +57,7 @@ def merge(a: Column, b: Column, size: int = SIZE) -> Column:
 def resemblance(a: Column, b: Column, size: int = SIZE) -> Column:
     """Estimated share of the two texts' distinct shingles that both hold; 1
     for two texts without words, 0 if only one has none."""
-    shared = lambda both: F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)
+    shared = lambda both: F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)
     return _let(merge(a, b, size), lambda both: F.when(F.size(both) == 0, 1.0).otherwise(shared(both)))
 
 

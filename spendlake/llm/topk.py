@@ -89,8 +89,8 @@ def top_matches(
     q_blocks = max(1, math.ceil(asked.count() / query_block))
     c_blocks = max(1, math.ceil(rows.count() / candidate_block))
     # Rows are dealt by their position, which spreads repeated ids and vectors too.
-    block = lambda n: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    block = lambda n: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = asked.withColumn("q", block(q_blocks)).withColumn("c", each(c_blocks))
     right = rows.withColumn("c", block(c_blocks)).withColumn("q", each(q_blocks))
 

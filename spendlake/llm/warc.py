@@ -213,7 +213,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
                         if response and hashlib.sha256(payload).hexdigest() != digest:
                             raise ValueError(f"{name}: the payload of {headers['WARC-Record-ID']} is damaged")
-                        number = lambda field: int(headers[field]) if field in headers else None
+                        number = lambda field: int(headers[field]) if field in headers else None
                         rows.append(
                             {
                                 "page_id": number("X-Page-Id"),

@@ -33,7 +33,7 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_quality_of_held_out_texts(spark):
-    junk = lambda i: " | ".join(prose("aa", i).upper().split())
+    junk = lambda i: " | ".join(prose("aa", i).upper().split())
     rows = [(i, junk(i) if i % 4 == 0 else prose("aa", i), int(i % 4 > 0)) for i in range(1600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     labels = docs.where("doc_id < 800 and doc_id % 3 = 0").select("doc_id", "quality")
@@ -102,14 +102,14 @@ def test_archives_are_a_deterministic_round_trip(spark, tmp_path, roll):
     warc.write_archives(pages, f"{tmp_path}/a", roll=roll)
     found = warc.read_archives(spark, f"{tmp_path}/a").collect()
     got = sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes, r.payload_digest) for r in found)
-    digest = lambda t: hashlib.sha256((t or "").encode()).hexdigest()
+    digest = lambda t: hashlib.sha256((t or "").encode()).hexdigest()
     kinds = {5: 3, 9: 3}
     expected = [(i or 0, "revisit" if i in kinds else "response", kinds.get(i, 0), len((t or "").encode()), digest(t)) for i, _, t in rows]
     expected[7] = (7, "revisit", 7, *expected[7][3:])
     assert got == sorted(expected)
     assert all((r.payload is None) == (r.record_type == "revisit") for r in found)
     warc.write_archives(pages.repartition(4), f"{tmp_path}/b", roll=roll)
-    files = lambda name: {p.name: p.read_bytes() for p in (tmp_path / name).glob("*.gz")}
+    files = lambda name: {p.name: p.read_bytes() for p in (tmp_path / name).glob("*.gz")}
     assert files("a") == files("b") and len(files("a")) > (roll == 200)
     assert not list(tmp_path.glob("*/_temporary*"))
     warc.write_archives(pages.limit(0), f"{tmp_path}/c")
@@ -136,7 +136,7 @@ def test_top_matches_equal_brute_force(spark, blocks):
 
 def test_secrets_are_told_from_look_alikes(spark):
     # Made-up credentials and look-alikes.
-    token = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40]
+    token = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40]
     lines = [(i % 2 == 0, "src", f'token = "{token(i)}"' if i % 2 == 0 else f"commit {token(i)} by ann") for i in range(400)]
     labelled = spark.createDataFrame(lines, "doc_id boolean, source string, text string")
     labelled = secrets.find_candidates(labelled).withColumnRenamed("doc_id", "is_secret")
