@@ -34,6 +34,18 @@ def parse_date(c: Column) -> Column:
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, DATE_FORMAT))
 
 
+def parse_iso_date(c: Column) -> Column:
+    """Real calendar date from ``yyyy-mm-dd``; else NULL."""
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def parse_grouped_amount(c: Column) -> Column:
+    """decimal(18,2) from a number with thousands points and an optional
+    decimal comma (``1.234,56`` is 1234.56); else NULL."""
+    digits = F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+    return F.when(c.rlike(r"^[+-]?[0-9]{1,3}(\.[0-9]{3})+(,[0-9]+)?$"), digits.try_cast(AMOUNT_TYPE))
+
+
 def decimal_text_value(c: Column) -> Column:
     """Double value of text that reads as a decimal number with optional
     surrounding blanks (used by the column profiles); else NULL."""

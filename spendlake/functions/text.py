@@ -6,6 +6,9 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,13 @@ QUOTE_CHARS = "\"'"
 FIELD_SEPARATOR = "\t"
 
 
+def has_phrase(c: Column, phrase: str) -> Column:
+    """Whether the text contains ``phrase``, each accented letter of which may
+    be one character or a letter followed by its accent."""
+    forms = ((re.escape(char), re.escape(unicodedata.normalize("NFD", char))) for char in phrase)
+    return c.rlike("".join(one if one == two else f"(?:{one}|{two})" for one, two in forms))
+
+
 def strip_quotes(c: Column) -> Column:
     """Delete every double and single quote, inside names too.
 

@@ -139,3 +139,19 @@ def merge_years(stored: DataFrame, new: DataFrame, year: str = "statement_year")
     years = new.select(year).distinct()
     kept = stored.join(F.broadcast(years), year, "left_anti")
     return kept.unionByName(new.select(*stored.columns))
+
+
+def merge_changes(stored: DataFrame, new: DataFrame, year: str = "statement_year") -> DataFrame:
+    """What replacing the years of ``new`` would change in ``stored``: each
+    distinct row whose number of copies differs, with ``copies_before`` and
+    ``copies_after``.
+
+    Only the years that ``new`` contains are read from a stored table. Copies
+    are counted in each task before rows are shuffled.
+    """
+    years = new.select(year).distinct()
+    before = stored.join(F.broadcast(years), year, "left_semi").select(*TRANSACTION_COLUMNS, F.lit(1).alias("b"), F.lit(0).alias("a"))
+    after = new.select(*TRANSACTION_COLUMNS, F.lit(0).alias("b"), F.lit(1).alias("a"))
+    copies = before.unionAll(after).groupBy(*TRANSACTION_COLUMNS)
+    counted = copies.agg(F.sum("b").alias("copies_before"), F.sum("a").alias("copies_after"))
+    return counted.where("copies_before <> copies_after")

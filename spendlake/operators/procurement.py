@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.sources.pages import counted_pages, parse_responses, unpack_records
+from spendlake.sources.pages import counted_pages, parse_responses, successful_pages, unpack_records
 from spendlake.sources.storage import checkpoint_root, staged
 
 def _documents(responses: DataFrame, resource: str) -> DataFrame:
@@ -58,10 +58,12 @@ def unit_load(responses: DataFrame, start: int = 0) -> DataFrame:
 def tender_load(responses: DataFrame) -> DataFrame:
     """Tender collection from every tender crawl (full and per unit); a tender
     landed by two crawls gives two rows."""
-    docs = _with_fields(
-        _documents(responses, "licitacoes"),
-        "struct<id:bigint,uasg:bigint,situacao_aviso:string,data_publicacao:string>",
-    )
+    return _tenders(_documents(responses, "licitacoes"))
+
+
+def _tenders(records: DataFrame) -> DataFrame:
+    """Tender records with the fields that the collection reads out."""
+    docs = _with_fields(records, "struct<id:bigint,uasg:bigint,situacao_aviso:string,data_publicacao:string>")
     fields = F.col("_f")
     return docs.select(
         "crawl",
@@ -370,6 +372,70 @@ def tender_status_changes(tenders: DataFrame) -> DataFrame:
     return per.where(F.col("statuses") >= 2).select("id", "first_status", "last_status", "copies")
 
 
+def tender_history(responses: DataFrame) -> DataFrame:
+    """Every version of each tender with the period in which it held.
+
+    All successful fetches count, replaced ones included. Of several records of
+    a tender in fetches of the same time the one with the greatest crawl, page
+    offset and position counts. A version lasts until a fetch shows different
+    content, compared as JSON values; ``valid_to`` is null for the last one.
+    """
+    pages = successful_pages(responses).where(F.col("resource") == "licitacoes")
+    fields = ["crawl", "page_offset", "pos", "uasg", "situacao_aviso", "data_publicacao", "doc"]
+    seen = (
+        _tenders(unpack_records(pages))
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "fetched_at")
+        .agg(F.max(F.struct(*fields)).alias("v"))
+    )
+    # VARIANT objects keep their keys sorted, so equal values print alike.
+    value = F.coalesce(F.to_json(F.try_parse_json("v.doc")), F.col("v.doc"))
+    order = Window.partitionBy("id").orderBy("fetched_at")
+    versions = (
+        seen.withColumn("value", value)
+        .withColumn("before", F.lag("value").over(order))
+        .where(~F.col("value").eqNullSafe(F.col("before")))
+    )
+    return versions.select(
+        "id",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(order).alias("valid_to"),
+        "v.uasg",
+        "v.situacao_aviso",
+        "v.data_publicacao",
+        "v.doc",
+    )
+
+
+def latest_agency_names(agencies: DataFrame) -> DataFrame:
+    """``codigo, agency_name`` of each agency, from its document at the greatest (page_offset, pos)."""
+    latest = F.max(F.struct("page_offset", "pos", "crawl", "nome"))["nome"].alias("agency_name")
+    return agencies.where(F.col("codigo").isNotNull()).groupBy("codigo").agg(latest)
+
+
+def agency_cards_and_tenders(typed: DataFrame, upserted: DataFrame, units: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Card spending next to published tenders per agency and year.
+
+    Tenders are linked to agencies through their units and dated by their
+    publication; those without an agency or a date form groups of their own.
+    """
+    no_tenders, no_amount = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(28,2)")
+    cards = typed.groupBy(F.col("agency_code").cast("bigint").alias("agency_code"), F.col("statement_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"), no_tenders.alias("tenders")
+    )
+    owners = unit_agencies(units)
+    linked = upserted.join(owners, upserted["uasg"] == owners["id"], "left")
+    tenders = linked.groupBy(F.col("id_orgao").alias("agency_code"), F.year("data_publicacao").alias("year")).agg(
+        no_tenders.alias("transactions"), no_amount.alias("amount"), F.count(F.lit(1)).alias("tenders")
+    )
+    both = cards.unionByName(tenders).groupBy("agency_code", "year").agg(
+        F.sum("transactions").alias("transactions"), F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("tenders").alias("tenders")
+    )
+    names = latest_agency_names(agencies)
+    named = both.join(names, both["agency_code"] == names["codigo"], "left")
+    return named.select("agency_code", "year", "agency_name", "transactions", "amount", "tenders")
+
+
 def document_field_profile(collections: DataFrame) -> DataFrame:
     """Every field path per collection with its JSON type and the number of
     documents in which the path has that type.

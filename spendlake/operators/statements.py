@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.functions.keys import (
+    MISSING,
     WITHDRAWAL_NAME,
     WITHDRAWAL_TAX_ID,
     cardholder_key,
@@ -35,11 +36,19 @@ from spendlake.functions.keys import (
     is_withdrawal,
     payee_key,
 )
-from spendlake.functions.parse import amount_text, parse_amount, parse_code, parse_date
+from spendlake.functions.parse import (
+    amount_text,
+    parse_amount,
+    parse_code,
+    parse_date,
+    parse_grouped_amount,
+    parse_iso_date,
+)
 from spendlake.functions.text import (
     SECRECY_PHRASE,
     field,
     fold_case,
+    has_phrase,
     is_blank,
     remove_spaces,
     split_fields,
@@ -170,7 +179,9 @@ def _clean_columns(secrecy_phrase: str = SECRECY_PHRASE) -> dict[str, Column]:
     return cols
 
 
-def classify_lines(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE, more_notations: bool = False
+) -> DataFrame:
     """Every input column, plus ``reason`` (NULL for a loaded line) and the 17
     typed transaction columns (meaningful where ``reason`` is NULL).
 
@@ -179,12 +190,19 @@ def classify_lines(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -> Da
     the reason then reads a column instead of parsing the line again. The
     remaining columns (names, hashed ids) are computed above it, so a report
     that does not use them does not pay for them.
+
+    With ``more_notations``, dates written ``yyyy-mm-dd`` and amounts with
+    thousands points are read too, where the usual notation does not apply.
     """
     base = _split_once(lines, fold_case(strip_quotes(F.col("value"))))
     cols = _clean_columns(secrecy_phrase)
     parsed = {name: parse_code(cols[name]) for name in CODE_COLUMNS}
     parsed["transaction_date"] = parse_date(cols["transaction_date"])
     parsed["amount"] = parse_amount(_trimmed("amount"))
+    if more_notations:
+        iso_date, grouped = parse_iso_date(cols["transaction_date"]), parse_grouped_amount(_trimmed("amount"))
+        parsed["transaction_date"] = F.coalesce(parsed["transaction_date"], iso_date)
+        parsed["amount"] = F.coalesce(parsed["amount"], grouped)
     reason = (
         F.when(cols["_reason"].isNotNull(), cols["_reason"])
         .when(reduce(operator.or_, [parsed[c].isNull() for c in CODE_COLUMNS]), F.lit("bad_code"))
@@ -339,3 +357,89 @@ def relanded_files(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("amount").cast("decimal(28,2)"), zero).alias("surplus_amount"),
         F.count_if(F.col("values") > 1).alias("conflicting_lines"),
     )
+
+
+def replay_quarantine(rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(recovered, left) of quarantined lines ``file, line_no, value, reason``.
+
+    Recovered lines are those whose only fault is a date or an amount in
+    another readable notation; they come as ``file, line_no`` and the typed
+    transaction. The others keep their columns and their first reason. Every
+    line is in exactly one of the two.
+    """
+    again = classify_lines(rejected.withColumnRenamed("reason", "first_reason"), more_notations=True)
+    recovered = again.where("reason is null").select("file", "line_no", *TRANSACTION_COLUMNS)
+    left = again.where("reason is not null").select("file", "line_no", "value", F.col("first_reason").alias("reason"))
+    return recovered, left
+
+
+def repair_payees(typed: DataFrame) -> DataFrame:
+    """The transactions with missing payee tax ids and names filled in where
+    other purchases identify the payee without doubt, and ``repaired``:
+    ``tax_id``, ``name`` or ``none``.
+
+    A purchase that lacks one of the two takes the only value seen with the
+    other; several candidates leave it as it is. The values to fill in are
+    worked out per distinct payee and joined back, one at most for each
+    transaction, so a payee that holds many rows can be split over tasks.
+    """
+    purchase = ~is_withdrawal(F.col("transaction_type"))
+    payees = typed.where(purchase).select("payee_tax_id", "payee_name").distinct()
+    known = payees.where((F.col("payee_tax_id") != MISSING) & (F.col("payee_name") != MISSING))
+
+    def fills(given: str, wanted: str, repaired: str) -> DataFrame:
+        only = known.groupBy(given).agg(F.min(wanted).alias("fill"), F.max(wanted).alias("_most"))
+        return only.where(F.col("fill") == F.col("_most")).select(
+            F.lit(repaired).alias("_lacks"), F.col(given).alias("_given"), "fill"
+        )
+
+    fill = fills("payee_name", "payee_tax_id", "tax_id").unionAll(fills("payee_tax_id", "payee_name", "name"))
+    no_tax_id, no_name = F.col("payee_tax_id") == MISSING, F.col("payee_name") == MISSING
+    lacks = F.when(purchase & no_tax_id & ~no_name, "tax_id").when(purchase & no_name & ~no_tax_id, "name")
+    # Rows that lack nothing match nothing; they are spread by their cardholder.
+    given = F.when(F.col("_lacks") == "tax_id", F.col("payee_name")).when(F.col("_lacks") == "name", F.col("payee_tax_id"))
+    asked = typed.withColumn("_lacks", lacks).withColumn("_given", given.otherwise(F.col("cardholder_id")))
+    found = asked.join(fill, ["_lacks", "_given"], "left").withColumn(
+        "repaired", F.when(F.col("fill").isNotNull(), F.col("_lacks")).otherwise("none")
+    )
+    final = found.withColumns(
+        {
+            "payee_tax_id": F.when(F.col("repaired") == "tax_id", F.col("fill")).otherwise(F.col("payee_tax_id")),
+            "payee_name": F.when(F.col("repaired") == "name", F.col("fill")).otherwise(F.col("payee_name")),
+        }
+    )
+    new_id = hash_key(payee_key(F.col("payee_tax_id"), F.col("payee_name")))
+    final = final.withColumn("payee_id", F.when(F.col("repaired") == "none", F.col("payee_id")).otherwise(new_id))
+    return final.select(*TRANSACTION_COLUMNS, "repaired")
+
+
+def undisclosed_spend(lines: DataFrame, secrecy_phrase: str = SECRECY_PHRASE) -> DataFrame:
+    """Per agency and statement year: all card spending, and the parts that are
+    secret or name no cardholder, which the typed transactions can't show.
+
+    Every line with 15 fields and readable codes and amount counts, whatever
+    its date. A secret line counts as secret even if it names no cardholder.
+    """
+    base = _split_once(lines.select("value"), fold_case(strip_quotes(F.col("value"))))
+    text = F.col("_text")
+    rows = base.where(~text.startswith(HEADER_PREFIX) & ~is_blank(text) & (F.col("_n") >= N_FIELDS))
+    kind = F.when(has_phrase(text, secrecy_phrase), "secret").when(_trimmed("cardholder_tax_id") == "", "unnamed")
+    read = _materialise(
+        rows.select(
+            *[parse_code(_trimmed(name)).alias(name) for name in CODE_COLUMNS],
+            parse_amount(_trimmed("amount")).alias("amount"),
+            kind.alias("kind"),
+        )
+    )
+    counted = read.dropna(subset=[*CODE_COLUMNS, "amount"])
+    zero = F.lit(0).cast("decimal(28,2)")
+    parts = []
+    for name in ("secret", "unnamed"):
+        of_kind = F.col("kind") == name
+        parts.append(F.count_if(of_kind).alias(f"{name}_transactions"))
+        parts.append(F.coalesce(F.sum(F.when(of_kind, F.col("amount"))), zero).alias(f"{name}_amount"))
+    totals = counted.groupBy("parent_agency_code", "agency_code", "statement_year").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"), *parts
+    )
+    hidden = (F.col("secret_amount") + F.col("unnamed_amount")).cast("double")
+    return totals.withColumn("undisclosed_share", F.try_divide(hidden, F.col("amount").cast("double")))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from spendlake.operators import landing
 from spendlake.operators.statements import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from spendlake.plans.statements import run_statement_load
+from spendlake.plans.statements import run_statement_load, typed
 from spendlake.sources import archives as arc
 from spendlake.sources import sinks
 from spendlake.sources.storage import exists, run_folder, staged
@@ -229,6 +229,14 @@ def archive_year_merge(spark: SparkSession, data_dir: str, output: str | None =
     return merged
 
 
+def archive_merge_changes(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Preview of ``archive_year_merge``: the transactions that would appear,
+    vanish or change their number of copies. ``transactions`` names the stored
+    table, which is only read; without it the landed lines are typed."""
+    new = staged(landing.archive_load(landed_archives(spark, data_dir)).select(*TRANSACTION_COLUMNS), "archive_merge_changes")
+    return landing.merge_changes(typed(spark, data_dir, transactions), new)
+
+
 # Reference SQL (DuckDB) for the landing bookkeeping queries, with their
 # default parameters; used to test the plans above.
 

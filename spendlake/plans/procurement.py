@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import procurement as pr
+from spendlake.plans.statements import TYPED_TRANSACTIONS_SQL, typed
 from spendlake.sources import sinks
 from spendlake.sources.storage import list_children, run_folder
 from spendlake.sources.tables import API_RESPONSES, read_table
@@ -152,6 +153,18 @@ def tender_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.tender_status_changes(pr.tender_load(responses(spark, data_dir)))
 
 
+def tender_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed version of each tender with the period in which it held."""
+    return pr.tender_history(responses(spark, data_dir))
+
+
+def agency_cards_and_tenders(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Card spending next to published tenders per agency and year."""
+    r = responses(spark, data_dir)
+    upserted = pr.tender_upsert(pr.tender_load(r))
+    return pr.agency_cards_and_tenders(typed(spark, data_dir, transactions), upserted, pr.unit_load(r, 0), pr.agency_load(r))
+
+
 # Reference SQL (DuckDB) for the procurement queries over ``api_responses``;
 # an independent statement of the definitions, used to test the plans above.
 
@@ -301,3 +314,36 @@ SELECT id, first_status, last_status, copies FROM (
          CAST(count(*) AS BIGINT) AS copies
   FROM ({TENDER_LOAD_SQL}) WHERE id IS NOT NULL GROUP BY id)
 WHERE statuses >= 2"""
+
+
+AGENCY_CARDS_AND_TENDERS_SQL = f"""
+WITH owners AS (SELECT id, arg_max(id_orgao, (page_offset, pos, crawl)) AS id_orgao
+                FROM ({UNIT_LOAD_SQL}) WHERE id IS NOT NULL GROUP BY id),
+names AS (SELECT codigo, arg_max(nome, (page_offset, pos, crawl)) AS agency_name
+          FROM ({AGENCY_LOAD_SQL}) WHERE codigo IS NOT NULL GROUP BY codigo),
+both_sides AS (
+  SELECT CAST(agency_code AS BIGINT) AS agency_code, statement_year AS year, 1 AS card, amount, 0 AS tender
+  FROM ({TYPED_TRANSACTIONS_SQL})
+  UNION ALL
+  SELECT o.id_orgao, year(t.data_publicacao), 0, 0, 1 FROM ({TENDER_UPSERT_SQL}) t LEFT JOIN owners o ON t.uasg = o.id)
+SELECT agency_code, CAST(year AS INTEGER) AS year, any_value(agency_name) AS agency_name,
+       CAST(sum(card) AS BIGINT) AS transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS amount,
+       CAST(sum(tender) AS BIGINT) AS tenders
+FROM both_sides LEFT JOIN names ON agency_code = codigo GROUP BY agency_code, year"""
+
+TENDER_PAGES_COMPACTION_SQL = f"""
+WITH pages AS (
+  SELECT *, CAST(fetched_at AS DATE) AS day FROM ({PARSED_RESPONSES_SQL}) WHERE successful AND resource = 'licitacoes'
+  QUALIFY row_number() OVER (PARTITION BY url, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC) = 1),
+tenders AS (
+  SELECT day, fetched_at, crawl, page_offset, pos, CAST(records[pos + 1] AS VARCHAR) AS doc
+  FROM (SELECT *, unnest(range(len(records))) AS pos FROM pages))
+SELECT day, {_integer("doc", "id")} AS id, {_integer("doc", "uasg")} AS uasg,
+       json_extract_string(doc, '$.situacao_aviso') AS situacao_aviso,
+       CASE WHEN regexp_full_match(substring(json_extract_string(doc, '$.data_publicacao'), 1, 10),
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(substring(json_extract_string(doc, '$.data_publicacao'), 1, 10) AS DATE) END AS data_publicacao,
+       fetched_at, crawl, doc
+FROM tenders WHERE {_integer("doc", "id")} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY day, {_integer("doc", "id")}
+                           ORDER BY fetched_at DESC, crawl DESC, page_offset DESC, pos DESC) = 1"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.operators import profiling
 from spendlake.operators import statements as st
 from spendlake.sources import sinks
-from spendlake.sources.storage import run_folder
+from spendlake.sources.storage import exists, run_folder, staged
 from spendlake.sources.tables import statement_lines
 
 
@@ -74,6 +74,45 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.rejected_lines(statement_lines(spark, data_dir))
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recover rejected lines whose only fault is a date or an amount in
+    another readable notation; returns them as transactions.
+
+    ``output`` is the folder of a ``statement_load`` (without one, the lines are
+    loaded to a new run folder first). Its quarantine is replayed into
+    ``recovered/`` and ``still_rejected/``, which a rerun replaces, so no line is
+    recovered twice. ``all_transactions`` reads loaded and recovered rows.
+    """
+    output = output or run_folder(spark, "quarantine_recovery")
+    if not exists(spark, f"{output}/rejected_lines"):
+        run_statement_load(statement_lines(spark, data_dir), output)
+    schema = "file string, line_no bigint, value string, reason string"
+    recovered, left = st.replay_quarantine(spark.read.schema(schema).parquet(f"{output}/rejected_lines"))
+    recovered.write.mode("overwrite").parquet(f"{output}/recovered")
+    left.write.mode("overwrite").parquet(f"{output}/still_rejected")
+    return spark.read.schema(recovered.schema).parquet(f"{output}/recovered")
+
+
+def all_transactions(spark: SparkSession, output: str) -> DataFrame:
+    """The transactions of a load into ``output`` and those recovered from its quarantine."""
+    loaded = sinks.read_transactions(spark, f"{output}/transactions")
+    if not exists(spark, f"{output}/recovered"):
+        return loaded
+    return loaded.unionAll(sinks.read_transactions(spark, f"{output}/recovered"))
+
+
+def payee_repair(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """The transactions, with missing payee tax ids and names filled in from
+    other purchases that identify the payee without doubt."""
+    rows = typed(spark, data_dir, transactions)
+    return st.repair_payees(rows if transactions else staged(rows, "payee_repair"))
+
+
+def undisclosed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and year, how much card spending is secret or names no cardholder."""
+    return st.undisclosed_spend(statement_lines(spark, data_dir))
+
+
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 17-string table profiled before cleaning."""
     return raw(spark, data_dir)
@@ -229,6 +268,61 @@ FROM copies GROUP BY file
 HAVING sum(surplus + 1) > count(DISTINCT line_no)
 """
 
+PAYEE_REPAIR_SQL = f"""
+WITH rows AS ({TYPED_TRANSACTIONS_SQL}),
+known AS (SELECT DISTINCT payee_tax_id AS tax_id, payee_name AS name FROM rows
+          WHERE NOT contains(transaction_type, 'SAQUE') AND payee_tax_id <> 'FALTANDO' AND payee_name <> 'FALTANDO'),
+by_name AS (SELECT name, any_value(tax_id) AS new_tax_id FROM known GROUP BY name HAVING count(*) = 1),
+by_tax_id AS (SELECT tax_id, any_value(name) AS new_name FROM known GROUP BY tax_id HAVING count(*) = 1),
+filled AS (
+  SELECT rows.*, NOT contains(transaction_type, 'SAQUE') AS purchase, new_tax_id, new_name,
+         CASE WHEN purchase AND payee_tax_id = 'FALTANDO' AND payee_name <> 'FALTANDO' AND new_tax_id IS NOT NULL THEN 'tax_id'
+              WHEN purchase AND payee_name = 'FALTANDO' AND payee_tax_id <> 'FALTANDO' AND new_name IS NOT NULL THEN 'name'
+              ELSE 'none' END AS repaired,
+         CASE repaired WHEN 'tax_id' THEN new_tax_id ELSE payee_tax_id END AS final_tax_id,
+         CASE repaired WHEN 'name' THEN new_name ELSE payee_name END AS final_name
+  FROM rows LEFT JOIN by_name ON payee_name = by_name.name LEFT JOIN by_tax_id ON payee_tax_id = by_tax_id.tax_id)
+SELECT * EXCLUDE (purchase, new_tax_id, new_name, repaired, final_tax_id, final_name)
+         REPLACE (ltrim(md5(final_tax_id || replace(final_name, ' ', '')), '0') AS payee_id,
+                  final_tax_id AS payee_tax_id, final_name AS payee_name),
+       repaired
+FROM filled"""
+
+QUARANTINE_RECOVERY_SQL = f"""
+SELECT * EXCLUDE (reason, iso_date, grouped_amount, f11, f14, amount_text, codes_ok, strict_date, strict_amount)
+         REPLACE (coalesce(strict_date, iso_date) AS transaction_date, coalesce(strict_amount, grouped_amount) AS amount)
+FROM (
+  SELECT file, line_no, {TRANSACTION_COLUMNS_SQL}, reason, f11, f14, amount_text, {_SQL_CODE_OK} AS codes_ok,
+         CASE WHEN regexp_full_match(f11, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN transaction_date END AS strict_date,
+         CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]+(\\.[0-9]+)?') THEN amount END AS strict_amount,
+         CASE WHEN regexp_full_match(f11, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(f11, '%Y-%m-%d') AS DATE) END AS iso_date,
+         CASE WHEN regexp_full_match(f14, '[+-]?[0-9]{{1,3}}(\\.[0-9]{{3}})+(,[0-9]+)?')
+              THEN TRY_CAST(replace(replace(f14, '.', ''), ',', '.') AS DECIMAL(18,2)) END AS grouped_amount
+  FROM ({CLASSIFIED_LINES_SQL}))
+WHERE reason IN ('bad_date', 'bad_amount')
+  AND coalesce(strict_date, iso_date) IS NOT NULL AND coalesce(strict_amount, grouped_amount) IS NOT NULL"""
+
+UNDISCLOSED_SPEND_SQL = f"""
+WITH counted AS (
+  SELECT parent_agency_code, agency_code, statement_year, amount,
+         CASE WHEN contains(nfc_normalize(upper(replace(replace(value, '"', ''), '''', ''))),
+                            'INFORMAÇÕES PROTEGIDAS POR SIGILO, NOS TERMOS DA LEGISLAÇÃO') THEN 'secret'
+              WHEN cardholder_tax_id = '' THEN 'unnamed' ELSE 'disclosed' END AS kind
+  FROM ({CLASSIFIED_LINES_SQL})
+  WHERE coalesce(reason, '') NOT IN ('header', 'blank') AND len(p) >= 15 AND {_SQL_CODE_OK}
+    AND regexp_full_match(amount_text, '[+-]?[0-9]+(\\.[0-9]+)?') AND amount IS NOT NULL),
+totals AS (
+  SELECT parent_agency_code, agency_code, statement_year, CAST(count(*) AS BIGINT) AS transactions,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS amount,
+         CAST(count_if(kind = 'secret') AS BIGINT) AS secret_transactions,
+         CAST(coalesce(sum(amount) FILTER (kind = 'secret'), 0) AS DECIMAL(28,2)) AS secret_amount,
+         CAST(count_if(kind = 'unnamed') AS BIGINT) AS unnamed_transactions,
+         CAST(coalesce(sum(amount) FILTER (kind = 'unnamed'), 0) AS DECIMAL(28,2)) AS unnamed_amount
+  FROM counted GROUP BY ALL)
+SELECT *, CAST(secret_amount + unnamed_amount AS DOUBLE) / nullif(CAST(amount AS DOUBLE), 0) AS undisclosed_share
+FROM totals"""
+
 QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{rule}' AS rule, CAST(count_if({pred}) AS BIGINT) AS n FROM ({RAW_TRANSACTIONS_SQL})"
     for rule, pred in profiling.QUALITY_RULES.items()

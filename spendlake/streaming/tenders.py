@@ -4,21 +4,24 @@ Only the latest successful fetch of each page URL counts, so a tender that
 disappears from a re-fetched page must stop counting from that URL. One
 streaming aggregation over the responses keeps exactly the state needed:
 
-* per (tender id, URL): the greatest version of the tender seen on that URL,
-  by (fetched_at, crawl, page_offset, pos) - bounded by the few crawls a
-  tender appears in;
-* per URL, under a null id: a marker with its latest successful fetch.
+* per (day, tender id, URL): the greatest version of the tender seen on that
+  URL on that day, by (fetched_at, crawl, page_offset, pos) - bounded by the
+  few crawls a tender appears in and the days on which its page was fetched;
+* per day and URL, under a null id: a marker with its latest successful fetch.
 
 A version counts when it comes from its URL's latest fetch; the current
 tender is the greatest counted version. A page's marker and its tenders are
 written by the same batch, so the table is whole between any two batches.
 Responses may arrive in any order: the state only grows by ``max``, so a late
 response never replaces a version fetched later.
+
+Since versions are kept by day, the change log can be compacted at any time
+into one keyed table per day (``compact_days``) without touching the stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.sources.pages import parse_responses
@@ -83,7 +86,7 @@ def start_tender_stream(responses: DataFrame, output: str, trigger: dict | None
     is replayed after a stop), so a restart neither loses nor duplicates
     tenders. Returns the streaming query.
     """
-    versions = tender_versions(tender_pages(responses)).groupBy("id", "url")
+    versions = tender_versions(tender_pages(responses)).groupBy(utc_day(F.col("fetched_at")).alias("day"), "id", "url")
     return (
         versions.agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
         .writeStream.outputMode("update")
@@ -94,17 +97,38 @@ def start_tender_stream(responses: DataFrame, output: str, trigger: dict | None
     )
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def _current(changes: DataFrame, period: list[str]) -> DataFrame:
+    """Per period and tender id, the greatest version that comes from its URL's
+    latest successful fetch in the period."""
+    latest = changes.groupBy(*period, "id", "url").agg(F.max("v").alias("v"))
+    pages = latest.where("id is null").select(*period, "url", F.col("v.fetched_at").alias("latest"))
+    counted = latest.where("id is not null").join(pages, [*period, "url"]).where(F.col("v.fetched_at") == F.col("latest"))
+    fields = ["uasg", "situacao_aviso", "data_publicacao", "fetched_at", "crawl", "doc"]
+    versions = counted.groupBy(*period, "id").agg(F.max("v").alias("v"))
+    return versions.select(*period, "id", *(f"v.{field}" for field in fields))
+
+
 def tender_table(spark: SparkSession, output: str) -> DataFrame:
     """The merged tender table from the change log: per id, the greatest
     version that comes from its URL's latest successful fetch."""
-    changes = spark.read.parquet(f"{output}/changes").groupBy("id", "url").agg(F.max("v").alias("v"))
-    pages = changes.where("id is null").select("url", F.col("v.fetched_at").alias("latest"))
-    counted = changes.where("id is not null").join(pages, "url").where(F.col("v.fetched_at") == F.col("latest"))
-    return (
-        counted.groupBy("id")
-        .agg(F.max("v").alias("v"))
-        .select("id", "v.uasg", "v.situacao_aviso", "v.data_publicacao", "v.fetched_at", "v.crawl", "v.doc")
-    )
+    return _current(spark.read.parquet(f"{output}/changes"), [])
+
+
+def compact_days(spark: SparkSession, output: str) -> DataFrame:
+    """Compact the change log into one table per UTC day of fetching, keyed by
+    tender id, under ``output/days``; returns all of them with their ``day``.
+
+    A rerun replaces the tables. The log and the stream's state stay as they
+    are, so the stream can go on.
+    """
+    days = _current(spark.read.parquet(f"{output}/changes"), ["day"])
+    days.repartition("day", "id").write.mode("overwrite").partitionBy("day").parquet(f"{output}/days")
+    return spark.read.schema(days.schema).parquet(f"{output}/days").select(*days.columns)
 
 
 def tender_stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,3 +138,12 @@ def tender_stream_dedup(spark: SparkSession, data_dir: str, output: str | None =
     responses = read_response_stream(spark, table_path(data_dir, API_RESPONSES))
     start_tender_stream(responses, output).awaitTermination()
     return tender_table(spark, output)
+
+
+def tender_pages_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the streaming merge in ``output`` up to date and compact its log;
+    returns the tables of all days."""
+    output = output or run_folder(spark, "tender_pages_compaction")
+    responses = read_response_stream(spark, table_path(data_dir, API_RESPONSES))
+    start_tender_stream(responses, output).awaitTermination()
+    return compact_days(spark, output)

@@ -22,6 +22,9 @@ CASES = {
     "clean_transactions": (statements.clean_transactions, statements.CLEAN_TRANSACTIONS_SQL),
     "file_reconciliation": (statements.file_reconciliation, statements.FILE_RECONCILIATION_SQL),
     "relanded_files": (statements.relanded_files, statements.RELANDED_FILES_SQL),
+    "undisclosed_spend": (statements.undisclosed_spend, statements.UNDISCLOSED_SPEND_SQL),
+    "payee_repair": (statements.payee_repair, statements.PAYEE_REPAIR_SQL),
+    "quarantine_recovery": (statements.quarantine_recovery, statements.QUARANTINE_RECOVERY_SQL),
     "quality_report": (statements.quality_report, statements.QUALITY_REPORT_SQL),
     "raw_profile": (statements.raw_profile, statements.RAW_PROFILE_SQL),
     "clean_profile": (statements.clean_profile, statements.CLEAN_PROFILE_SQL),
@@ -30,6 +33,7 @@ CASES = {
     "archive_download_plan": (landing.archive_download_plan, landing.ARCHIVE_DOWNLOAD_PLAN_SQL),
     "ledger_status": (landing.ledger_status, landing.LEDGER_STATUS_SQL),
     "tender_stream_dedup": (stream_tenders.tender_stream_dedup, procurement.TENDER_UPSERT_SQL),
+    "tender_pages_compaction": (stream_tenders.tender_pages_compaction, procurement.TENDER_PAGES_COMPACTION_SQL),
 }
 for _name in [
     "monthly_agency_spend",
@@ -74,6 +78,7 @@ for _name in [
     "tenders_by_unit_month",
     "agency_tender_rollup",
     "tender_status_changes",
+    "agency_cards_and_tenders",
 ]:
     CASES[_name] = (getattr(procurement, _name), getattr(procurement, _name.upper() + "_SQL"))
 
