@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -176,7 +176,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
         plain = find(text)
         spans += [(start, order, end, False) for start, end in plain]
         for start, end in disguised.get(kind, ()):
-            if not any(start < e and s < end for s, e in plain):
+            before = bisect_left(plain, (end,))  # the last plain span that begins before the end reaches furthest
+            if not before or plain[before - 1][1] <= start:
                 spans.append((start, order, end, True))
     return [(KINDS[order], start, end, hidden) for start, order, end, hidden in sorted(spans)]
 
