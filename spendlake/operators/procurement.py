@@ -183,54 +183,6 @@ def crawl_progress(responses: DataFrame) -> DataFrame:
     )
 
 
-def _local_coverage():
-    """Per partition of range-sorted pages: each crawl's furthest covered offset."""
-
-    def summarise(batches):
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pages = pd.concat(frames)
-        out = pages.groupby(["pid", "crawl"], as_index=False)["end"].max()
-        yield out.rename(columns={"end": "local_end"})
-
-    return summarise
-
-
-def _scan_gaps():
-    """Per partition: walk each crawl's non-empty pages in offset order,
-    carrying the furthest covered offset (seeded with the coverage of
-    earlier partitions), and emit a gap wherever a page starts beyond it."""
-
-    def scan(batches):
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pages = pd.concat(frames).sort_values(["crawl", "page_offset", "end"], kind="mergesort")
-        crawls, starts, ends = [], [], []
-        for crawl, group in pages.groupby("crawl", sort=False):
-            covered = int(group["covered_before"].iloc[0])
-            for start, end in zip(group["page_offset"].tolist(), group["end"].tolist()):
-                if start > covered:
-                    crawls.append(crawl)
-                    starts.append(covered)
-                    ends.append(int(start))
-                covered = max(covered, int(end))
-        yield pd.DataFrame(
-            {
-                "crawl": pd.Series(crawls, dtype=object),
-                "gap_start": pd.Series(starts, dtype="int64"),
-                "gap_end": pd.Series(ends, dtype="int64"),
-            }
-        )
-
-    return scan
-
-
 def crawl_gaps(responses: DataFrame, partitions: int | None = None) -> DataFrame:
     """Record ranges ``[gap_start, gap_end)`` each crawl is missing between its
     first offset and the larger of its next offset and announced total. A
@@ -241,7 +193,7 @@ def crawl_gaps(responses: DataFrame, partitions: int | None = None) -> DataFrame
     they are range-partitioned by (crawl, offset), each partition reports the
     furthest offset its pages cover per crawl, a prefix maximum over those
     small summaries gives every partition the coverage of the partitions
-    before it, and each partition then scans its own pages in order. A
+    before it, and a window then follows the pages of each partition in order. A
     trailing gap runs from the final coverage up to the end of the range.
     """
     spark = responses.sparkSession
@@ -259,23 +211,20 @@ def crawl_gaps(responses: DataFrame, partitions: int | None = None) -> DataFrame
         F.min(F.struct("page_offset", "total"))["total"].alias("total"),
         F.max(F.when(nonempty, F.col("end"))).alias("covered_end"),
     )
-    local = ranged.where(nonempty).select("pid", "crawl", "end").mapInPandas(
-        _local_coverage(), "pid int, crawl string, local_end bigint"
-    )
+    filled = ranged.where(nonempty)
+    local = filled.groupBy("pid", "crawl").agg(F.max("end").alias("local_end"))
     before = Window.partitionBy("crawl").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = local.withColumn("covered_prev", F.max("local_end").over(before)).select("pid", "crawl", "covered_prev")
-    seeded = (
-        ranged.where(nonempty)
+    prefix = local.select("pid", "crawl", F.max("local_end").over(before).alias("covered_prev"))
+    # Within a partition, what the pages before this one cover, on top of what earlier partitions do.
+    earlier = Window.partitionBy("pid", "crawl").orderBy("page_offset", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered_before = F.greatest("first", F.coalesce("covered_prev", "first"), F.coalesce("covered_here", "first"))
+    inner = (
+        filled.withColumn("covered_here", F.max("end").over(earlier))
         .join(prefix, ["pid", "crawl"])
         .join(crawls.select("crawl", "first"), "crawl")
-        .select(
-            "crawl",
-            "page_offset",
-            "end",
-            F.greatest("first", F.coalesce("covered_prev", "first")).alias("covered_before"),
-        )
+        .select("crawl", covered_before.alias("gap_start"), F.col("page_offset").alias("gap_end"))
+        .where("gap_end > gap_start")
     )
-    inner = seeded.mapInPandas(_scan_gaps(), "crawl string, gap_start bigint, gap_end bigint")
     covered = F.greatest("first", F.coalesce("covered_end", "first"))
     hi = F.greatest("next_offset", F.coalesce("total", "next_offset"))
     trailing = crawls.where(hi > covered).select("crawl", covered.alias("gap_start"), hi.alias("gap_end"))

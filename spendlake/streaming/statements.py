@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlake.operators import spend
 from spendlake.operators import statements as st
 from spendlake.sources import sinks
-from spendlake.sources.storage import run_folder
+from spendlake.sources.storage import exists, list_children, run_folder
 from spendlake.sources.tables import STATEMENT_LINES, table_path
 
 LINE_SCHEMA = "file string, line_no bigint, value string"
