@@ -89,23 +89,19 @@ def start_agency_spend_stream(lines: DataFrame, output: str, trigger: dict | Non
     The running totals are streaming aggregation state kept in
     ``output/checkpoints/agency_spend``; no watermark is set, so a line of
     any statement month, however late, updates its group. Each micro-batch
-    writes the groups it changed to ``output/updates/batch=<id>``
+    writes all totals, a small table, to ``output/totals/batch=<id>``
     (overwritten if the batch is replayed after a stop), so totals are never
-    counted twice; ``agency_spend_table`` reads the latest value per group.
+    counted twice and ``agency_spend_table`` reads the latest batch only.
     """
     trigger = trigger or {"availableNow": True}
     typed = st.classify_lines(lines).where(F.col("reason").isNull()).select(*st.TRANSACTION_COLUMNS)
     totals = spend.monthly_agency_spend(typed)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(f"{output}/updates/batch={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id}")
 
     return (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{output}/checkpoints/agency_spend")
         .trigger(**trigger)
@@ -113,20 +109,11 @@ def start_agency_spend_stream(lines: DataFrame, output: str, trigger: dict | Non
     )
 
 
-AGENCY_KEYS = ["parent_agency_code", "agency_code", "statement_year", "statement_month"]
-
-
 def agency_spend_table(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals: per group, the values written by the latest batch."""
-    updates = spark.read.parquet(f"{output}/updates")
-    latest = F.max(F.struct("batch", "transactions", "amount", "withdrawals", "withdrawal_amount")).alias("v")
-    return updates.groupBy(*AGENCY_KEYS).agg(latest).select(
-        *AGENCY_KEYS,
-        "v.transactions",
-        F.col("v.amount").cast(spend.SUM_TYPE).alias("amount"),
-        "v.withdrawals",
-        F.col("v.withdrawal_amount").cast(spend.SUM_TYPE).alias("withdrawal_amount"),
-    )
+    """Current totals: those of the latest batch that was written to its end."""
+    batches = sorted((int(name.removeprefix("batch=")) for name in list_children(spark, f"{output}/totals")), reverse=True)
+    folders = (f"{output}/totals/batch={batch}" for batch in batches)
+    return spark.read.parquet(next(folder for folder in folders if exists(spark, f"{folder}/_SUCCESS")))
 
 
 def streaming_agency_spend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
