@@ -1,7 +1,8 @@
 """Credentials in text: candidates and a forest that tells them from look-alikes.
 
-Any long run of credential characters is a candidate, which also catches
-checksums, identifiers and long words. A random forest, trained on findings
+Any long run of credential characters is a candidate, and so is any value
+that follows a credential's name. That also catches checksums, identifiers,
+long words and settings. A random forest, trained on findings
 that people have labelled, removes those by what gives them away: length,
 how often the kind of character changes, how rare its letter pairs are, how much
 of it is dictionary words, the path, and the words next to it. Scanning and
@@ -23,9 +24,26 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: A run long enough to be a credential wherever it stands; up to two "=" pad it.
+LONG_RUN = r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}+(?![A-Za-z0-9+/_=-]))?"
+_QUOTE = "[\"'`]"
+_NAME = r"[\w.+/-]"
+_NAMED = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|credential)"
+# A name, then "=", ":", "=>", ":=" or ">"; a quoted value may also follow "is" or nothing, and an option's value a space.
+_ASSIGNED = (
+    rf"(?<!{_NAME})(?={_NAME}*?{_NAMED})(?:--{_NAME}++\s++(?![=:-])"
+    rf"|{_NAME}++{_QUOTE}?+\]?+\s*+(?:(?::=|=>|={{1,3}}+|[:>])\s*+|(?:is\s++)?+(?={_QUOTE})))"
+)
+# Punctuation that may end an unquoted value belongs to it only where the value goes on and no further "name=" begins.
+_CLOSING = r"""["'`,;&<>()\[\]{}]"""
+_UNQUOTED = rf"""(?:[^\s"'`,;&<>()\[\]{{}}]|(?!</){_CLOSING}++(?!\s|$|[\w.-]++{_QUOTE}?\s*+[=:]))++"""
+#: Both kinds of candidate; group 1 is what comes before the candidate in the match.
+CANDIDATES = (
+    rf"()(?<![A-Za-z0-9+/_-]){LONG_RUN}",
+    rf"({_ASSIGNED}({_QUOTE}?+))(?:(?:(?!\2)[^\\]|(?!\2)\\.)++(?=\2)|{_UNQUOTED})",
+)
 #: Between two characters of different kinds: lower case, upper case, digit, other.
-CHANGE = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[+/_=-])(?=[^+/_=-])"
+CHANGE = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
 SHARES = ["length", "digits", "capitals", "variety", "changes", "pairs", "words", "assigned", "quoted", "test_path", "config_path"]
 BEFORE, AFTER = 60, 30
 
@@ -49,27 +67,40 @@ def _pair_costs(words: Iterable[str]) -> str:
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """``doc_id, path, line, start, candidate, before, after``: every candidate
     of the whole texts, with its line (from 1), its place there (from 0, in
-    code points) and the text around it on the line. Null texts have none."""
+    code points) and the text around it on the line. A long run within a named
+    value is a candidate of its own. Null texts have none."""
     lines = docs.select(
         F.col(id_col).alias("doc_id"), F.col(path_col).alias("path"), F.posexplode(F.split(text_col, "\n")).alias("line", "value")
-    ).where(F.col("value").rlike(CANDIDATE))
-    parts = lines.select(
+    )
+    matches = lambda pattern: F.struct(
+        F.regexp_extract_all("value", F.lit(pattern), F.lit(0)).alias("found"),
+        F.regexp_extract_all("value", F.lit(pattern), F.lit(1)).alias("lead"),
+        F.split("value", pattern, -1).alias("between"),
+    )
+    parts = lines.where(F.col("value").rlike(CANDIDATES[0]) | F.col("value").rlike(CANDIDATES[1])).select(
+        "doc_id", "path", (F.col("line") + 1).alias("line"), "value", F.inline(F.array(*map(matches, CANDIDATES)))
+    )
+    each = parts.select("*", F.posexplode("found").alias("at", "match"))
+    length = lambda texts, n: F.aggregate(F.slice(texts, 1, n), F.lit(0), lambda sum, t: sum + F.char_length(t))
+    lead = F.char_length(F.get("lead", "at"))
+    placed = each.select(
         "doc_id",
         "path",
-        (F.col("line") + 1).alias("line"),
-        F.regexp_extract_all("value", F.lit(CANDIDATE), F.lit(0)).alias("found"),
-        F.split("value", CANDIDATE, -1).alias("between"),
+        "line",
+        (length("between", F.col("at") + 1) + length("found", F.col("at")) + lead).alias("start"),
+        F.substr("match", lead + 1).alias("candidate"),
+        "value",
+        (lead > 0).alias("named"),
     )
-    each = parts.select("*", F.posexplode("found").alias("at", "candidate"))
-    length = lambda texts, n: F.aggregate(F.slice(texts, 1, n), F.lit(0), lambda sum, t: sum + F.char_length(t))
-    return each.select(
+    # A named value that is a long run has been found as one.
+    return placed.where(~F.col("named") | ~F.col("candidate").rlike(rf"^{LONG_RUN}\z")).select(
         "doc_id",
         "path",
         "line",
-        (length("between", F.col("at") + 1) + length("found", F.col("at"))).alias("start"),
+        "start",
         "candidate",
-        F.right(F.get("between", "at"), F.lit(BEFORE)).alias("before"),
-        F.left(F.get("between", F.col("at") + 1), F.lit(AFTER)).alias("after"),
+        F.right(F.left("value", F.col("start")), F.lit(BEFORE)).alias("before"),
+        F.substr("value", F.col("start") + F.char_length("candidate") + 1, F.lit(AFTER)).alias("after"),
     )
 
 
@@ -124,8 +155,8 @@ def score_candidates(candidates: DataFrame, forest: PipelineModel, words: list[s
 def scan_secrets(docs: DataFrame, labelled: DataFrame, words: list[str], threshold: float = 0.5) -> DataFrame:
     """``doc_id, line, start, length, preview, digest, score, is_secret`` of
     every candidate in ``docs``. The text of a finding isn't repeated: it is
-    told by its first four characters and its SHA-256. Repeated documents
-    repeat their findings."""
+    told by its SHA-256 and its first characters, four at most and no more than
+    a quarter of it. Repeated documents repeat their findings."""
     forest = fit_forest(labelled, words)
     scored = score_candidates(find_candidates(docs), forest, words)
     return scored.select(
@@ -133,7 +164,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, words: list[str], thresho
         "line",
         "start",
         F.char_length("candidate").alias("length"),
-        F.left("candidate", F.lit(4)).alias("preview"),
+        F.left("candidate", F.least(F.lit(4), F.floor(F.char_length("candidate") / 4).cast("int"))).alias("preview"),
         F.sha2("candidate", 256).alias("digest"),
         "score",
         (F.col("score") >= threshold).alias("is_secret"),

@@ -152,3 +152,35 @@ def test_secrets_are_told_from_look_alikes(spark):
     second = max(secrets.find_candidates(docs.where("doc_id = 1")).collect(), key=lambda r: r.start)
     assert line[second.start :] == second.candidate == token("y") + "=="
     assert secrets.find_candidates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("line", "found"),
+    [  # every credential here is made up for the test
+        ("API_KEY=q8Zr2LmX0vTb4NcY7wKd", ["q8Zr2LmX0vTb4NcY7wKd"]),
+        ("export AWS_SECRET_ACCESS_KEY=q8Zr2LmX0vTb4NcY7wKd==", ["AWS_SECRET_ACCESS_KEY", "q8Zr2LmX0vTb4NcY7wKd=="]),
+        ("GET https://example.com/a?token=x7Kp2&page=2", ["x7Kp2"]),
+        ("x=q8Zr2LmX0vTb4NcY7wKd", ["q8Zr2LmX0vTb4NcY7wKd"]),
+        ("DB_PASSWORD=hu!nt$er,2", ["hu!nt$er,2"]),
+        ("Server=db;Password=p&ss;Database=x;", ["p&ss"]),
+        ('{"api_key":"a b\\"c","n":1}', ['a b\\"c']),
+        ("config['secret'] = 'it\"s'", ['it"s']),
+        ("the password is \"é1!\" for now", ["é1!"]),
+        ("login --password hunter2 now", ["hunter2"]),
+        ("<password>abc</password>", ["abc"]),
+        ('token = "see q8Zr2LmX0vTb4NcY7wKd"', ["q8Zr2LmX0vTb4NcY7wKd", "see q8Zr2LmX0vTb4NcY7wKd"]),
+        ("the key to a short walk", []),
+    ],
+)
+def test_named_values_are_candidates(spark, line, found):
+    rows = secrets.find_candidates(spark.createDataFrame([(1, line, "a")], "doc_id long, text string, source string")).collect()
+    assert sorted(r.candidate for r in rows) == sorted(found)
+    for r in rows:
+        end = r.start + len(r.candidate)
+        assert (r.before, r.candidate, r.after) == (line[: r.start], line[r.start : end], line[end : end + secrets.AFTER])
+
+
+def test_short_findings_are_not_given_away(spark):
+    labelled = spark.createDataFrame([("a", "hunter2", "password=", "", True), ("a", "walk", "key: ", "", False)], "path string, candidate string, before string, after string, is_secret boolean")
+    docs = spark.createDataFrame([(1, "password=hunter2", "a")], "doc_id long, text string, source string")  # made up
+    assert [r.preview for r in secrets.scan_secrets(docs, labelled, ["walk"]).collect()] == ["h"]
