@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.llm import mixing, pii, quality, queries, simhash
+from spendlake.llm import mixing, packing, pii, quality, queries, simhash
 from spendlake.sources.storage import staged
 from spendlake.sources.tables import table_path
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of full token sequences."""
-    return queries.packed_pieces(docs, queries.tokenizer_path())
+    """Pieces of full token sequences, with their token ids."""
+    return packing.pack_documents(docs, queries.tokenizer_path())
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spendlake.llm import mixing, packing, pii, simhash
 
 DOCS = "doc_id long, text string, source string, n_chars long"
@@ -146,6 +147,15 @@ def test_packing_is_an_exact_round_trip(spark, odd):
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR holds no tokenizer")
+def test_packed_sequences_hold_their_tokens(spark):
+    text = words(7, 900)
+    docs = spark.createDataFrame([(1, text, "a", len(text))], DOCS)
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda p: p.start)
+    ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces]).tolist()
+    assert tokenizers.Tokenizer.from_file(TOKENIZER).decode(ids[:-1]) == text
+
+
 @pytest.mark.parametrize("length", [1, 2, 683, 1000, 1025, 2047, 2048, 2049, 10_000])
 def test_cuts_fit_their_class(length):
     pieces = list(packing.cut(length, 2048, 0.02))
