@@ -5,7 +5,8 @@ rewrite disguises (look-alike letters, invisible characters, spelled digits,
 "name (at) host dot com"), keep for every rewritten character the source span
 it came from, and the same searches run over the rewritten text. What they
 find there is mapped back to the source. Plain findings always stay; a
-disguised one is added where no plain finding of its kind overlaps it.
+disguised one is added unless a plain finding of its kind covers it wholly: a
+plain one may be only a fragment of the whole identifier.
 """
 
 from __future__ import annotations
@@ -176,8 +177,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
         plain = find(text)
         spans += [(start, order, end, False) for start, end in plain]
         for start, end in disguised.get(kind, ()):
-            before = bisect_left(plain, (end,))  # the last plain span that begins before the end reaches furthest
-            if not before or plain[before - 1][1] <= start:
+            before = bisect_left(plain, (start + 1,))  # the last plain span that begins by the start reaches furthest
+            if not before or plain[before - 1][1] < end:
                 spans.append((start, order, end, True))
     return [(KINDS[order], start, end, hidden) for start, order, end, hidden in sorted(spans)]
 

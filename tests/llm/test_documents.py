@@ -209,6 +209,22 @@ def test_disguises_map_back_to_the_source(text, kind, found):
     assert pii.find_spans(text) == [(kind, start, start + len(found), True)]
 
 
+@pytest.mark.parametrize(
+    ("whole", "fragment"),
+    [
+        ("jоhn@example.com", "hn@example.com"),  # the first o is Cyrillic
+        ("jane [dot] doe@example.com", "doe@example.com"),
+        ("jane@mail.example [dot] com", "jane@mail.example"),
+    ],
+)
+def test_whole_identifiers_are_found_around_plain_fragments(whole, fragment):
+    text = f"ask {whole} now"
+    start, inner = text.index(whole), text.index(fragment)
+    expected = {("email", start, start + len(whole), True), ("email", inner, inner + len(fragment), False)}
+    assert set(pii.find_spans(text)) == expected
+    assert pii.masked(text) == "ask <EMAIL> now"
+
+
 def test_plain_prose_has_no_disguises():
     for text in ("We met at noon, dot then.", "Find us at example.com or at the pub.", "one two three", "İİ at İ dot com"):
         assert pii.find_spans(text) == []
