@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.llm.domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int]
 
@@ -58,10 +60,18 @@ _NON_ASCII = re.compile(r"[^\x00-\x7fÀ-ÿ]")
 _SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?{_WORD}(?:[ ,-]+(?:dot[ ]+)?{_WORD})+\b")
 _SPELLED_PART = re.compile(r"[^\W\d_]+|[ ,-]+")
 _BRACKETED = re.compile(r"[\[({<][ ]*(at|dot|@|\.)[ ]*[\])}>][ ]*", re.I)
-# Without brackets "at" and "dot" are also plain words: only those before a common domain ending count.
-_ENDING = r"[ ]+dot[ ]+(?:com|org|net|edu|gov|info|biz|io|co|ai|dev|app|eu|uk|us|de|fr|es|it|nl|br)\b"
-_SPOKEN_DOT = re.compile(rf"(?<=[a-z0-9])(?:[ ]+dot[ ]+(?=[a-z0-9-]+{_ENDING})|(?={_ENDING})[ ]+dot[ ]+)")
-_SPOKEN_AT = re.compile(rf"(?<=[a-z0-9])[ ]+at[ ]+(?=[a-z0-9-]+(?:[ ]+dot[ ]+[a-z0-9-]+)*?{_ENDING})")
+_DOT = r"(?:[ ]+dot[ ]+|\.|[ ]*[\[({<][ ]*(?:dot|\.)[ ]*[\])}>][ ]*)"
+_AT = r"(?:[ ]+at[ ]+|@|[ ]*[\[({<][ ]*(?:at|@)[ ]*[\])}>][ ]*)"
+_LABEL = f"[a-z0-9{INVISIBLE}-]+"
+_NAME = f"[a-z0-9_%+{INVISIBLE}-]+"
+# Names joined by dots and, if an "at" follows, that and the domain; the next search begins at the "at".
+_SPOKEN = re.compile(rf"(?<![a-z0-9_%+-]){_NAME}(?:{_DOT}{_NAME})*+(?:(?=({_AT})({_LABEL}(?:{_DOT}{_LABEL})++))|)")
+_JOIN = re.compile(_DOT)
+_ENDING = re.compile(f"[a-z0-9{INVISIBLE}]+")
+_SPOKEN_JOIN = re.compile(r"[ ]+(at|dot)[ ]+")
+_UNSEEN = dict.fromkeys(map(ord, INVISIBLE))
+# "Look at the dot in the middle" names no host.
+_PROSE = re.compile(r"(?:an?|the|this|that|each|every|any|one|my|your)[ ]+dot[ ]+(?:am|as|at|be|by|do|here|in|is|like|me|my|no|now|so|to)")
 
 
 def find_emails(text: str) -> list[Span]:
@@ -109,6 +119,29 @@ def _plain_letter(char: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() and folded.isprintable() else char
 
 
+def spoken_addresses(lowered: str) -> Iterator[tuple[int, int, str]]:
+    """Rewrites of each "at" and "dot" without brackets in e-mail addresses.
+
+    Both are also plain words: a domain that ends in a spoken dot, or follows a
+    spoken "at", has to end in a top-level domain, and "at" alone, as in "find
+    us at example.com", makes no address.
+    """
+    for m in _SPOKEN.finditer(lowered):
+        if not m[1]:
+            continue
+        at_is_spoken = m[1].strip() == "at"
+        for join in reversed([*_JOIN.finditer(m[2])]):
+            ending = _ENDING.match(m[2], join.end())
+            explicit = not at_is_spoken and join[0].strip() != "dot"
+            if ending and (explicit or ending[0].translate(_UNSEEN) in TOP_LEVEL):
+                domain = m[2][: ending.end()]
+                dotted = any(j[0] != "." for part in (m[0], domain) for j in _JOIN.finditer(part))
+                if not at_is_spoken or (dotted and not _PROSE.fullmatch(domain)):
+                    for j in _SPOKEN_JOIN.finditer(lowered, m.start(), m.start(2) + len(domain)):
+                        yield *j.span(), "@" if j[1] == "at" else "."
+                break
+
+
 def disguises(text: str) -> tuple[str, list[tuple[int, int, str]]]:
     """The text with look-alikes replaced one for one, and the further
     rewrites as (start, end, replacement), in order and apart."""
@@ -129,8 +162,7 @@ def disguises(text: str) -> tuple[str, list[tuple[int, int, str]]]:
     if len(lowered) != len(text):  # a few letters grow when lower-cased, which would move the offsets
         lowered = "".join(low if len(low := c.lower()) == 1 else c for c in text)
     if " dot " in lowered:
-        edits += [(*m.span(), ".") for m in _SPOKEN_DOT.finditer(lowered)]
-        edits += [(*m.span(), "@") for m in _SPOKEN_AT.finditer(lowered)]
+        edits += spoken_addresses(lowered)
     if sum(map(SPELLED.__contains__, lowered.replace(",", " ").replace("-", " ").split())) > 1:
         for run in _SPELLED_RUN.finditer(lowered):
             for part in _SPELLED_PART.finditer(run[0]):

@@ -197,6 +197,11 @@ def test_plain_findings_equal_the_patterns():
     [
         ("write to ann (at) mail [dot] example.com now", "email", "ann (at) mail [dot] example.com"),
         ("ann at example dot com", "email", "ann at example dot com"),
+        ("ann at example dot ch", "email", "ann at example dot ch"),
+        ("ask john dot doe at example dot com dot then", "email", "john dot doe at example dot com"),
+        ("we are at ann at mail dot uni dot example dot com", "email", "ann at mail dot uni dot example dot com"),
+        ("john dot doe at example.com", "email", "john dot doe at example.com"),
+        ("john dot doe (at) example [dot] internal", "email", "john dot doe (at) example [dot] internal"),
         ("a​nn@exa​mple.com", "email", "a​nn@exa​mple.com"),
         ("аnn@exаmple.com", "email", "аnn@exаmple.com"),
         ("call plus one five five five oh one two three four five six", "phone", "plus one five five five oh one two three four five six"),
@@ -226,7 +231,7 @@ def test_whole_identifiers_are_found_around_plain_fragments(whole, fragment):
 
 
 def test_plain_prose_has_no_disguises():
-    for text in ("We met at noon, dot then.", "Find us at example.com or at the pub.", "one two three", "İİ at İ dot com"):
+    for text in ("We met at noon, dot then.", "Find us at example.com or at the pub.", "Look at the dot in the middle", "Go to a dot, then us at example.com", "one two three", "İİ at İ dot com"):
         assert pii.find_spans(text) == []
 
 
