@@ -181,6 +181,7 @@ def test_named_values_are_candidates(spark, line, found):
 
 
 def test_short_findings_are_not_given_away(spark):
-    labelled = spark.createDataFrame([("a", "hunter2", "password=", "", True), ("a", "walk", "key: ", "", False)], "path string, candidate string, before string, after string, is_secret boolean")
+    rows = [("a", "hunter2", "password=", "", True), ("a", "walk", "key: ", "", False)]
+    labelled = spark.createDataFrame(rows, "path string, candidate string, before string, after string, is_secret boolean")
     docs = spark.createDataFrame([(1, "password=hunter2", "a")], "doc_id long, text string, source string")  # made up
     assert [r.preview for r in secrets.scan_secrets(docs, labelled, ["walk"]).collect()] == ["h"]
