@@ -4,6 +4,8 @@
 personal data, ``mixing`` repeats or thins sources to target weights and
 ``packing`` lays documents into token sequences. ``language``, ``sketches``,
 ``secrets``, ``warc`` and ``topk`` predict languages, fingerprint documents,
-scan for credentials, archive web pages and search vectors. ``queries`` runs
-each of them over the tables of a data folder.
+scan for credentials, archive web pages and search vectors. ``conversations``
+repairs chat transcripts, ``whitening`` decorrelates embeddings and ``bpe``
+encodes and decodes text as a stream. ``queries`` runs them over the tables of
+a data folder.
 """

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm import language, mixing, packing, pii, quality, simhash, sketches, topk, warc
+from spendlake.llm import bpe, language, mixing, packing, pii, quality, simhash, sketches, topk, warc, whitening
 from spendlake.sources.storage import run_folder
 from spendlake.sources.tables import table_path
 
@@ -22,9 +22,9 @@ def fold(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer (by default the byte-level one) in the folder that TOKENIZER_DIR names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +118,21 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def white_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``embeddings`` in their 16 strongest directions, uncorrelated and of equal variance."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whitening.grid("embedding").alias("vector"))
+    return whitening.whiten(vectors)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of the token ids of every document and of the text decoded from them."""
+    tokenizer = tokenizer or tokenizer_path("word_bpe_49k.json")
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), tokenizer)
+    return bpe.decode_documents(encoded, tokenizer, joined=True).select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
