@@ -17,11 +17,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.samples import drawn
-
 BITS = 16
 WIDTHS = (2, 3, 4)
 AT_ONCE = 1 << 20
@@ -83,11 +81,15 @@ def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
     return model.languages[int(chances.argmax())], float(chances.max())
 
 
-def _snippets(texts: list[str], labels: np.ndarray, order: np.random.Generator) -> tuple[list[str], np.ndarray]:
-    """The texts and, for short input, a random stretch of 20 to 200 characters of each."""
-    starts = [int(order.integers(max(1, len(t) - 100))) for t in texts]
-    cuts = [t[s : s + int(order.integers(20, 200))] for t, s in zip(texts, starts, strict=True)]
-    return texts + cuts, np.concatenate([labels, labels])
+def _snippets(texts: list[str], labels: np.ndarray, order: np.random.Generator, fewest: int = 100) -> tuple[list[str], np.ndarray]:
+    """The texts and, for short input, random stretches of 20 to 200 characters:
+    one of each text, and more where a language has under ``fewest`` texts."""
+    each = np.maximum(1, fewest // np.bincount(labels, minlength=1))[labels] if len(labels) else labels
+    cuts = []
+    for at in np.repeat(np.arange(len(texts)), each):
+        start = int(order.integers(max(1, len(texts[at]) - 100)))
+        cuts.append(texts[at][start : start + int(order.integers(20, 200))])
+    return texts + cuts, np.concatenate([labels, np.repeat(labels, each)])
 
 
 def train(texts: list[str], languages: list[str], width: int = 16, epochs: int = 8, rate: float = 2.0, seed: int = 1) -> LanguageModel:
@@ -131,11 +133,22 @@ def train(texts: list[str], languages: list[str], width: int = 16, epochs: int =
     return LanguageModel(names, (table / temperature).astype(np.float32), accept)
 
 
-def fit_languages(docs: DataFrame, size: int = 4000, longest: int = 20000, seed: int = 1) -> LanguageModel:
-    """Train on at most ``size`` of ``docs`` (doc_id, text, lang) of up to
-    ``longest`` characters. Rows without a language or letters teach nothing."""
-    labelled = docs.select("doc_id", "text", "lang").where("lang is not null and length(text) between 1 and %d" % longest)
-    rows = drawn(labelled, size, seed).select("text", "lang").collect()
+def fit_languages(docs: DataFrame, size: int = 4000, least: int = 50, longest: int = 20000, seed: int = 1) -> LanguageModel:
+    """Train on a sample of ``docs`` (doc_id, text, lang), a stretch of at most
+    ``longest`` characters of each.
+
+    The sample holds ``size`` documents or, with many languages, ``least`` of
+    each; all languages get the same share, so that rare ones are learnt too.
+    Rows without a language or letters teach nothing.
+    """
+    labelled = docs.where("lang is not null and length(text) > 0 and doc_id is not null")
+    languages = labelled.select("lang").distinct().count()
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    ranked = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
+    ids = ranked.where(F.col("place") <= max(least, size // max(1, languages))).select("doc_id")
+    begin = F.pmod(order, F.greatest(F.lit(1), F.char_length("text") - longest + 1)) + 1
+    stretch = F.substr("text", begin.cast("int"), F.lit(longest))
+    rows = labelled.join(F.broadcast(ids), "doc_id", "left_semi").select(stretch.alias("text"), "lang").collect()
     return train([r.text for r in rows], [r.lang for r in rows], seed=seed)
 
 

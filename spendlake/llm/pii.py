@@ -57,8 +57,10 @@ SPELLED = {
 
 _WORD = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
 _NON_ASCII = re.compile(r"[^\x00-\x7fÀ-ÿ]")
-_SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?{_WORD}(?:[ ,-]+(?:dot[ ]+)?{_WORD})+\b")
-_SPELLED_PART = re.compile(r"[^\W\d_]+|[ ,-]+")
+_DIGITS = f"(?:{_WORD}|[0-9]++)"
+_SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?{_DIGITS}(?:[ ,-]+(?:dot[ ]+)?{_DIGITS})+\b")
+# A spelled part of a run with the separators around it; those between plain digits stay.
+_SPELLED_PART = re.compile(r"([ ,-]*)([^\W\d_]+)([ ,-]*)")
 _BRACKETED = re.compile(r"[\[({<][ ]*(at|dot|@|\.)[ ]*[\])}>][ ]*", re.I)
 _DOT = r"(?:[ ]+dot[ ]+|\.|[ ]*[\[({<][ ]*(?:dot|\.)[ ]*[\])}>][ ]*)"
 _AT = r"(?:[ ]+at[ ]+|@|[ ]*[\[({<][ ]*(?:at|@)[ ]*[\])}>][ ]*)"
@@ -163,11 +165,12 @@ def disguises(text: str) -> tuple[str, list[tuple[int, int, str]]]:
         lowered = "".join(low if len(low := c.lower()) == 1 else c for c in text)
     if " dot " in lowered:
         edits += spoken_addresses(lowered)
-    if sum(map(SPELLED.__contains__, lowered.replace(",", " ").replace("-", " ").split())) > 1:
+    if any(map(SPELLED.__contains__, lowered.replace(",", " ").replace("-", " ").split())):
         for run in _SPELLED_RUN.finditer(lowered):
             for part in _SPELLED_PART.finditer(run[0]):
-                new = {"plus": "+", "dot": "."}.get(part[0]) or SPELLED.get(part[0], "")
-                edits.append((run.start() + part.start(), run.start() + part.end(), new))
+                new = {"plus": "+", "dot": "."}.get(part[2]) or SPELLED[part[2]]
+                places = [run.start() + part.start(), *(run.start() + part.start(i) for i in (2, 3)), run.start() + part.end()]
+                edits += [e for e in zip(places, places[1:], ("", new, ""), strict=False) if e[0] < e[1]]
     apart, after = [], 0
     for edit in sorted(edits):
         if edit[0] >= after:

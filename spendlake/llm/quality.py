@@ -120,27 +120,42 @@ def calibrate(model: QualityModel, good: np.ndarray, mixed: np.ndarray, bins: in
     return replace(model, margins=(edges[:-1] + edges[1:]) / 2, chances=chances)
 
 
+def estimate_prior(good: np.ndarray, mixed: np.ndarray, doubt: float = 0.1) -> float:
+    """Share of good documents among the unlabelled ones, from the margins of
+    documents kept from the training.
+
+    Above some margin there are good documents only. There the shares of both
+    samples that lie above it differ by just the wanted factor. The margin is
+    chosen where that quotient is least, allowing for chance in both samples.
+    """
+    margins = np.sort(good)
+    above_good = 1 - np.arange(len(margins)) / len(margins)
+    above_mixed = 1 - np.searchsorted(np.sort(mixed), margins) / len(mixed)
+    chance = sum(np.sqrt(np.log(4 / doubt) / 2 / len(x)) for x in (good, mixed))
+    at = int(np.argmin((above_mixed + chance) / above_good))
+    return float(np.clip(above_mixed[at] / above_good[at], 0.01, 0.99))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, good: int = 5000, mixed: int = 10000, seed: int = 1) -> QualityModel:
-    """Train on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0/1).
+    """Train on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality), of
+    which only the good ones (1) are used.
 
     ``good`` bounds the trusted documents and ``mixed`` the unlabelled ones
-    that are drawn; the prior is the share of good documents over all labels.
-    Without a good label nothing can be learnt and every text scores the prior
-    (a half if there are no labels at all).
+    that are drawn. A first model ranks documents to estimate the prior, with
+    which the final one is trained. Without a good label nothing can be learnt
+    and every text scores a half.
     """
-    known = labels.where("quality in (0, 1)")
-    prior = known.agg(F.avg("quality")).first()[0]
-    if not prior:
-        return QualityModel(np.zeros(WIDTH, np.float32), 0.0 if prior is None else -30.0, prior or 0.5)
     texts = docs.select("doc_id", "text").where(F.length("text") > 0)
-    trusted = drawn(texts, good, seed, among=known.where("quality = 1"))
-    unlabelled = drawn(texts, mixed, seed + 1)
-    a, b = _matrix(trusted), _matrix(unlabelled)
+    a = _matrix(drawn(texts, good, seed, among=labels.where("quality = 1")))
+    b = _matrix(drawn(texts, mixed, seed + 1)) if len(a) else a
     if not len(a) or not len(b):
-        return QualityModel(np.zeros(WIDTH, np.float32), float(np.log(prior / max(1e-9, 1 - prior))), prior)
-    # A fifth of both samples is kept from the training and calibrates the scores.
-    model = minimise_risk(a[len(a) // 5 :], b[len(b) // 5 :], min(prior, 0.999), seed=seed)
-    return calibrate(model, a[: len(a) // 5], b[: len(b) // 5])
+        return QualityModel(np.zeros(WIDTH, np.float32), 0.0, 0.5)
+    # A fifth of both samples (all of a tiny one) is kept from the training; it gives the prior and calibrates the scores.
+    held_a, held_b = a[: -(-len(a) // 5)], b[: -(-len(b) // 5)]
+    own_a, own_b = a[len(a) // 5 :], b[len(b) // 5 :]
+    first = minimise_risk(own_a, own_b, 0.5, epochs=15, seed=seed)
+    prior = estimate_prior(held_a @ first.weights, held_b @ first.weights)
+    return calibrate(minimise_risk(own_a, own_b, prior, seed=seed), held_a, held_b)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -132,10 +132,14 @@ def _described(candidates: DataFrame, words: list[str]) -> DataFrame:
     return candidates.withColumns(columns)
 
 
-def fit_forest(labelled: DataFrame, words: list[str], trees: int = 40, depth: int = 8, seed: int = 1) -> PipelineModel:
+def fit_forest(labelled: DataFrame, words: list[str], trees: int = 40, depth: int = 8, seed: int = 1) -> PipelineModel | None:
     """Train on ``labelled`` findings: ``path, candidate, before, after`` and
-    ``is_secret`` (boolean); findings without a label are left out."""
-    rows = _described(labelled.where("is_secret is not null and candidate is not null"), words)
+    ``is_secret`` (boolean); findings without a label are left out. Without any
+    label there is no forest."""
+    known = labelled.where("is_secret is not null and candidate is not null")
+    if known.isEmpty():
+        return None
+    rows = _described(known, words)
     stages = [
         HashingTF(inputCol="neighbours", outputCol="near", numFeatures=128, binary=True),
         VectorAssembler(inputCols=[*SHARES, "near"], outputCol="features"),
@@ -144,8 +148,11 @@ def fit_forest(labelled: DataFrame, words: list[str], trees: int = 40, depth: in
     return Pipeline(stages=stages).fit(rows.withColumn("label", F.col("is_secret").cast("double")))
 
 
-def score_candidates(candidates: DataFrame, forest: PipelineModel, words: list[str]) -> DataFrame:
-    """The candidates with ``score``, the share of the forest that calls each a secret."""
+def score_candidates(candidates: DataFrame, forest: PipelineModel | None, words: list[str]) -> DataFrame:
+    """The candidates with ``score``, the share of the forest that calls each a
+    secret; without a forest each may be one and scores 1."""
+    if forest is None:
+        return candidates.withColumn("score", F.lit(1.0))
     scored = forest.transform(_described(candidates, words))
     chances = vector_to_array("probability")
     # A forest that has seen one class only has a single chance, that of "no secret" or of the class it knows.

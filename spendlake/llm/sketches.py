@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.llm.samples import bounds_passed, id_bounds
+
 SIZE = 128
 SHINGLE = 5
 #: Documents whose ids lie together are compared with their neighbours in blocks of about so many,
@@ -97,27 +99,24 @@ def sketch_edits(docs: DataFrame, size: int = SIZE) -> DataFrame:
     Texts are shuffled once, in blocks of neighbouring ids; the first document
     of each block is also sent to the block before it.
     """
-    spread = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high, count = (spread[0] or 0) - 1, spread[1] or 0, spread[2]
+    count = docs.count()
     blocks = max(1, min(MOST_BLOCKS, count // BLOCK))
-    width = (high - low) // blocks + 1
-    rows = docs.select(
-        "doc_id",
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce("doc_id", F.lit(low)).alias("place"),
-    ).withColumn("block", F.floor((F.lit(high) - F.col("place")) / width))
+    bounds = id_bounds(docs.select(F.col("doc_id").cast("bigint")), "doc_id", blocks, count)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    block = blocks - bounds_passed(F.col("doc_id"), bounds)
+    rows = rows.withColumn("block", F.when(F.col("doc_id").isNull(), blocks + 1).otherwise(block))
     every = Window.orderBy("block")
-    heads = rows.groupBy("block").agg(F.max("place").alias("head"))
+    heads = rows.groupBy("block").agg(F.max("doc_id").alias("head"))
     before = F.coalesce(F.lag("block").over(every), F.max("block").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     heads = heads.select("head", before.alias("also"))
     sent = F.when(F.col("also").isNull(), F.array("block")).otherwise(F.array("block", "also"))
     dealt = (
-        rows.join(F.broadcast(heads), F.col("place") == F.col("head"), "left")
-        .select("doc_id", "text", "place", F.posexplode(sent).alias("guest", "block"))
+        rows.join(F.broadcast(heads), F.col("doc_id").eqNullSafe(F.col("head")), "left")
+        .select("doc_id", "text", F.posexplode(sent).alias("guest", "block"))
         .repartition("block")
         .withColumn("sketch", sketch("text", size))
     )
-    order = Window.partitionBy("block").orderBy("guest", F.desc("place"), "text")
+    order = Window.partitionBy("block").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")), F.substring("next_text", F.lit(1), half)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.sources.storage import staged
+
 
 class Postings:
     """Rows and weights by term of a block of integer vectors."""
@@ -84,8 +86,9 @@ def top_matches(
     their sums must fit 64 bits.
     """
     known = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    asked = queries.where(known).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    rows = candidates.where(known).select("vec_id", "vector")
+    # Both sides are written first: read again after a lost executor, a row keeps its position and so its block.
+    asked = staged(queries.where(known).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    rows = staged(candidates.where(known).select("vec_id", "vector"), "candidates")
     q_blocks = max(1, math.ceil(asked.count() / query_block))
     c_blocks = max(1, math.ceil(rows.count() / candidate_block))
     # Rows are dealt by their position, which spreads repeated ids and vectors too.

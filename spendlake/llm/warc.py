@@ -1,7 +1,8 @@
 """Web archives: pages written as WARC files and read back.
 
 The writer gives the same files for the same pages on any cluster. Pages are
-dealt to shards by ranges of their id, sorted, and written one gzip member per
+dealt to shards by ranges of their id that hold
+about as many pages each, sorted, and written one gzip member per
 record; a file is closed when its compressed size reaches a limit. Record ids,
 headers and digests follow from the page alone. Payloads that occur more than
 once are stored once, and later pages refer to the first.
@@ -25,6 +26,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.llm.samples import bounds_passed, id_bounds
 from spendlake.sources.storage import staged
 
 RECORDS = uuid.uuid5(uuid.NAMESPACE_URL, "warc-record")
@@ -114,11 +116,15 @@ def write_archives(
     known = staged(
         pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes")), "page_digests"
     )
-    low, high, size = known.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
-    low, high = (low or 0) - 1, high or 0
+    ids, size, unnamed = known.agg(
+        F.count("page_id"), F.sum("bytes"), F.sum(F.when(F.col("page_id").isNull(), F.col("bytes")))
+    ).first()
     # A small table is dealt to some shards too, of a MB or more.
-    shards = max(1, (size or 0) // shard_bytes, min(32, (size or 0) >> 20))
-    width = (high - low) // shards + 1
+    shards = lambda bytes: max(1, (bytes or 0) // shard_bytes, min(32, (bytes or 0) >> 20))
+    bounds = id_bounds(known, "page_id", shards(size), ids)
+    # Pages without an id come first, in shards of their own by digest.
+    apart = F.pmod(F.xxhash64("digest"), F.lit(shards(unnamed)))
+    shard = F.when(F.col("page_id").isNull(), apart).otherwise(shards(unnamed) + bounds_passed(F.col("page_id"), bounds))
     equal = known.where(F.col("bytes") >= shared_from).groupBy("digest")
     shared = equal.agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     shared = shared.where("copies > 1 and first_id is not null").select("digest", "first_id")
@@ -130,7 +136,7 @@ def write_archives(
         "page_id", F.lit(1).alias("kind"), F.sha2(payload, 256).alias("digest"), F.lit(None).cast("bigint").alias("first_id"), "url", payload.alias("payload")
     )
     rows = findings.distinct().unionByName(contents)
-    rows = rows.withColumn("shard", F.floor((F.coalesce("page_id", F.lit(low)) - low) / width))
+    rows = rows.withColumn("shard", shard.cast("bigint"))
     ordered = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "kind", "digest", "url")
     temporary = f"_temporary-{uuid.uuid4().hex}"
     store, root = FileSystem.from_uri(folder)

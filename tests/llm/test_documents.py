@@ -205,6 +205,8 @@ def test_plain_findings_equal_the_patterns():
         ("a​nn@exa​mple.com", "email", "a​nn@exa​mple.com"),
         ("аnn@exаmple.com", "email", "аnn@exаmple.com"),
         ("call plus one five five five oh one two three four five six", "phone", "plus one five five five oh one two three four five six"),
+        ("card 4111 1111 1111 one 111 it is", "card", "4111 1111 1111 one 111"),
+        ("ring +1 five 5 five 0 one 2 three 4 five 6 at noon", "phone", "+1 five 5 five 0 one 2 three 4 five 6"),
         ("host １０.0.0.7 is up", "ip", "１０.0.0.7"),
         ("one nine two dot one six eight dot one dot one", "ip", "one nine two dot one six eight dot one dot one"),
     ],

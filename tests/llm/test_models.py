@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendlake.llm import language, quality, secrets, sketches, topk, warc
+from spendlake.llm import language, quality, samples, secrets, sketches, topk, warc
 
 SYLLABLES = {"aa": ["ka", "ri", "to", "mu"], "bb": ["sch", "ung", "ein", "ter"], "cc": ["ño", "ción", "que", "las"]}
 
@@ -32,6 +32,27 @@ def test_languages_of_held_out_texts(spark):
     assert language.predict_languages(docs.limit(2), nothing).collect()[0].lang_pred == "und"
 
 
+def test_long_and_rare_languages_are_learnt(spark):
+    long = [(i, prose(kind, i, 8000), kind) for i in range(12) for kind in [list(SYLLABLES)[i % 2]]]
+    docs = spark.createDataFrame(long, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs.where("doc_id < 8"))
+    assert {(r.doc_id % 2, r.lang_pred) for r in language.predict_languages(docs, model).collect()} == {(0, "aa"), (1, "bb")}
+    rows = [(i, prose("aa", i, 12), "aa") for i in range(10_000)] + [(10_000, prose("cc", 1, 60), "cc")]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(i, prose(["aa", "cc"][i % 2], 20_000 + i)) for i in range(40)], "doc_id long, text string")
+    assert {(r.doc_id % 2, r.lang_pred) for r in language.predict_languages(asked, model).collect()} == {(0, "aa"), (1, "cc")}
+
+
+def test_quality_needs_good_labels_only(spark):
+    junk = lambda i: " | ".join(prose("aa", i).upper().split())
+    docs = spark.createDataFrame([(i, junk(i) if i % 5 < 2 else prose("aa", i)) for i in range(3000)], "doc_id long, text string")
+    labels = docs.where("doc_id < 2000 and doc_id % 5 > 1 and doc_id % 2 = 0").select("doc_id", F.lit(1).alias("quality"))
+    model = quality.fit_quality(docs.where("doc_id < 2000"), labels)
+    assert abs(model.prior - 0.6) < 0.1
+    kept = {i: r for i, r in quality.score_quality(docs.where("doc_id >= 2000"), model).groupBy((F.col("doc_id") % 5 > 1).alias("good")).agg(F.avg((F.col("score") >= 0.3).cast("int"))).collect()}
+    assert kept[True] >= 0.9 and kept[False] <= 0.1
+
+
 def test_quality_of_held_out_texts(spark):
     junk = lambda i: " | ".join(prose("aa", i).upper().split())
     rows = [(i, junk(i) if i % 4 == 0 else prose("aa", i), int(i % 4 > 0)) for i in range(1600)]
@@ -91,6 +112,39 @@ def test_edited_texts_follow_the_next_document(spark, monkeypatch):
     assert sketches.sketch_edits(docs.limit(0)).count() == 0
 
 
+# Ids of any kind: hashes over the whole 64-bit range, and a cluster with one far-off id.
+IDS = {
+    "hashed": [-(1 << 63), (1 << 63) - 1, *np.random.default_rng(3).integers(-(1 << 63), (1 << 63) - 1, 4000).tolist()],
+    "clustered": [*range(4000), 1 << 62],
+}
+
+
+@pytest.mark.parametrize("kind", IDS)
+def test_id_ranges_hold_equal_shares(spark, kind):
+    rows = spark.createDataFrame([(i,) for i in IDS[kind]], "doc_id long")
+    bounds = samples.id_bounds(rows, "doc_id", 20, len(IDS[kind]))
+    sizes = rows.groupBy(samples.bounds_passed(F.col("doc_id"), bounds).alias("part")).count().collect()
+    assert sorted(r.part for r in sizes) == list(range(20)) and max(r["count"] for r in sizes) < 3 * len(IDS[kind]) / 20
+    sample = samples.id_bounds(rows, "doc_id", 20, 100 * len(IDS[kind]))  # as if the table were larger
+    assert set(sample) <= set(IDS[kind])
+
+
+@pytest.mark.parametrize("kind", IDS)
+def test_documents_with_any_ids_are_edited_and_archived(spark, tmp_path, monkeypatch, kind):
+    ids = sorted(IDS[kind], reverse=True)[::10]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    monkeypatch.setattr(sketches, "BLOCK", 20)
+    found = {r.doc_id: r.edited_text for r in sketches.sketch_edits(docs).collect()}
+    for i, after in zip(ids, ids[1:] + ids[:1], strict=True):
+        half = len(f"text {i}") // 2
+        assert found[i] == f"text {i}"[: len(f"text {i}") - half] + f"text {after}"[:half]
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
+    warc.write_archives(pages, f"{tmp_path}/a", shard_bytes=500)
+    sizes = [r.records for r in spark.read.parquet(f"{tmp_path}/a/manifest").collect()]
+    assert sum(sizes) == len(ids) and len(sizes) > 5 and max(sizes) < 4 * len(ids) / len(sizes)
+    assert {r.page_id for r in warc.read_archives(spark, f"{tmp_path}/a").collect()} == set(ids)
+
+
 PAGES = "page_id long, url string, html string"
 
 
@@ -152,6 +206,8 @@ def test_secrets_are_told_from_look_alikes(spark):
     second = max(secrets.find_candidates(docs.where("doc_id = 1")).collect(), key=lambda r: r.start)
     assert line[second.start :] == second.candidate == token("y") + "=="
     assert secrets.find_candidates(docs.limit(0)).count() == 0
+    assert secrets.scan_secrets(docs.limit(0), labelled.limit(0), ["token"]).count() == 0
+    assert {r.score for r in secrets.scan_secrets(docs, labelled.limit(0), ["token"]).collect()} == {1.0}
 
 
 @pytest.mark.parametrize(
