@@ -425,17 +425,16 @@ def document_field_profile(collections: DataFrame) -> DataFrame:
         .when(F.col("path") == "", F.col("key"))
         .otherwise(F.concat(F.col("path"), F.lit("."), F.col("key")))
     )
-    counts = []
+    seen = []
     while not level.isEmpty():
         exploded = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
         children = exploded.select("collection", "doc_key", child_path.alias("path"), F.col("value").alias("v"))
         nodes = children.withColumn("json_type", json_type).checkpoint()
-        paths = nodes.select("collection", "doc_key", "path", "json_type").distinct()
-        counts.append(paths.groupBy("collection", "path", "json_type").agg(F.count(F.lit(1)).alias("documents")))
+        seen.append(nodes.select("collection", "doc_key", "path", "json_type"))
         nested = F.col("json_type").isin("object", "array")
         level = nodes.where(nested).select("collection", "doc_key", "path", "v")
-    if not counts:
+    if not seen:
         return spark.createDataFrame([], "collection string, path string, json_type string, documents bigint")
-    # A key that holds a dot can give a path of one level the name of a deeper one.
-    every = combine_collections(*counts)
-    return every.groupBy("collection", "path", "json_type").agg(F.sum("documents").alias("documents"))
+    # A key that holds a dot can give a path of one level the name of a deeper one: documents are told apart over all levels.
+    every = combine_collections(*seen).distinct()
+    return every.groupBy("collection", "path", "json_type").agg(F.count(F.lit(1)).alias("documents"))

@@ -359,18 +359,15 @@ def relanded_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def replay_quarantine(rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(recovered, left) of quarantined lines ``file, line_no, value, reason``.
-
-    Recovered lines are those whose only fault is a date or an amount in
-    another readable notation; they come as ``file, line_no`` and the typed
-    transaction. The others keep their columns and their first reason. Every
-    line is in exactly one of the two.
-    """
+def replay_quarantine(rejected: DataFrame) -> DataFrame:
+    """Quarantined lines ``file, line_no, value, reason`` read once more, with
+    the typed transaction of each and ``recovered``: whether its only fault was
+    a date or an amount in another readable notation. ``reason`` stays the
+    first one."""
     again = classify_lines(rejected.withColumnRenamed("reason", "first_reason"), more_notations=True)
-    recovered = again.where("reason is null").select("file", "line_no", *TRANSACTION_COLUMNS)
-    left = again.where("reason is not null").select("file", "line_no", "value", F.col("first_reason").alias("reason"))
-    return recovered, left
+    return again.select(
+        "file", "line_no", "value", F.col("first_reason").alias("reason"), *TRANSACTION_COLUMNS, F.col("reason").isNull().alias("recovered")
+    )
 
 
 def repair_payees(typed: DataFrame) -> DataFrame:

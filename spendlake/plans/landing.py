@@ -223,7 +223,7 @@ def archive_year_merge(spark: SparkSession, data_dir: str, output: str | None =
     table = f"{output}/transactions"
     run_statement_load(statement_lines(spark, data_dir), output)
     new_rows = landing.archive_load(landed_archives(spark, data_dir)).select(*TRANSACTION_COLUMNS)
-    sinks.overwrite_years(new_rows, table)
+    sinks.overwrite_years(new_rows.withColumn(sinks.ORIGIN, F.lit(sinks.LOADED)), table, sinks.ORIGIN, sinks.PARTITION_COLUMN)
     merged = sinks.read_transactions(spark, table)
     sinks.write_json(merged, f"{output}/transactions_json")
     return merged

@@ -12,7 +12,7 @@ from spendlake.plans.landing import landed_archives, landed_ledger, run_incremen
 from spendlake.plans.procurement import responses, run_tender_upsert
 from spendlake.plans.statements import run_statement_load
 from spendlake.sources import sinks
-from spendlake.sources.storage import exists, run_folder
+from spendlake.sources.storage import exists, run_folder, staged
 from spendlake.sources.tables import statement_lines
 
 
@@ -30,6 +30,19 @@ REPORTS = [
 ]
 
 
+def _append_new(documents: DataFrame, path: str) -> DataFrame:
+    """Append the documents that the collection at ``path`` doesn't hold yet; returns them."""
+    spark = documents.sparkSession
+    if exists(spark, path):
+        stored = sinks.read_collection(spark, path)
+        keys = ["crawl", "page_offset", "pos", "fetched_at" if "fetched_at" in stored.columns else "doc"]
+        same = [documents[key].eqNullSafe(stored[key]) for key in keys]
+        documents = documents.join(stored, same, "left_anti")
+    added = staged(documents, "new_documents")
+    sinks.append_parquet(added, path)
+    return added
+
+
 def run_nightly_refresh(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Run the whole refresh into ``output`` and return one row per step
     with its output folder and row count.
@@ -42,8 +55,8 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, output: str) -> Data
        reconciliation;
     4. ``reports``    - spending and audit reports, read from the stored
        transaction table of step 2;
-    5. ``collections``- agency, unit and tender documents appended;
-    6. ``tenders``    - the keyed tender table, upserted.
+    5. ``collections``- agency, unit and tender documents that are new, appended;
+    6. ``tenders``    - the keyed tender table, into which the new ones are merged.
     """
     steps: list[tuple[str, str, int]] = []
 
@@ -85,10 +98,10 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, output: str) -> Data
     }
     for name, df in collections.items():
         path = f"{output}/collections/{name}"
-        sinks.append_parquet(df, path)
+        added = _append_new(df, path)
         steps.append((f"{name}_append", path, spark.read.parquet(path).count()))
 
-    tenders = run_tender_upsert(spark, spark.read.parquet(f"{output}/collections/licitacoes"), f"{output}/tenders")
+    tenders = run_tender_upsert(spark, added, f"{output}/tenders")  # the last collection is that of the tenders
     steps.append(("tender_upsert", f"{output}/tenders", tenders.count()))
 
     return spark.createDataFrame(steps, "step string, output string, rows bigint")

@@ -8,6 +8,8 @@ job also writes its outputs (see ``run_statement_load``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlake.operators import profiling
 from spendlake.operators import statements as st
@@ -15,6 +17,9 @@ from spendlake.sources import sinks
 from spendlake.sources.storage import exists, run_folder, staged
 from spendlake.sources.tables import statement_lines
 
+QUARANTINE_SCHEMA = T.StructType().add("file", "string").add("line_no", "long").add("value", "string").add("reason", "string")
+RECOVERED_SCHEMA = T.StructType([*QUARANTINE_SCHEMA, *st.TRANSACTION_SCHEMA])
+
 
 def typed(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
     """The typed transactions: read from a stored table written by
@@ -35,9 +40,9 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_statement_load(lines: DataFrame, output: str) -> dict[str, str]:
-    """Load statement lines into ``output``:
+    """Load statement lines into ``output``, replacing what is there:
 
-    * ``transactions/``      Parquet, replaced, partitioned by statement year;
+    * ``transactions/``      Parquet, partitioned by origin and statement year;
     * ``transactions_json/`` JSON lines with the same rows, exported from
       the Parquet table (the lines are not parsed again);
     * ``rejected_lines/``    Parquet quarantine with the reason of each line.
@@ -51,7 +56,11 @@ def run_statement_load(lines: DataFrame, output: str) -> dict[str, str]:
         "rejected_lines": f"{output}/rejected_lines",
     }
     classified = st.classify_lines(lines)
-    sinks.write_partitioned(classified.where("reason is null").select(*st.TRANSACTION_COLUMNS), paths["transactions"])
+    loaded = classified.where("reason is null").select(*st.TRANSACTION_COLUMNS, F.lit(sinks.LOADED).alias(sinks.ORIGIN))
+    sinks.write_partitioned(loaded, paths["transactions"], sinks.ORIGIN, sinks.PARTITION_COLUMN)
+    if exists(lines.sparkSession, recovered := f"{output}/recovered_lines"):
+        # Lines recovered from an earlier load's quarantine went with its transactions.
+        lines.sparkSession.createDataFrame([], RECOVERED_SCHEMA).write.mode("overwrite").parquet(recovered)
     rejected = classified.where("reason is not null").select(*lines.columns, "reason")
     rejected.write.mode("overwrite").parquet(paths["rejected_lines"])
     stored = sinks.read_transactions(lines.sparkSession, paths["transactions"])
@@ -76,29 +85,32 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover rejected lines whose only fault is a date or an amount in
-    another readable notation; returns them as transactions.
+    another readable notation; returns them with their file and line number.
 
     ``output`` is the folder of a ``statement_load`` (without one, the lines are
-    loaded to a new run folder first). Its quarantine is replayed into
-    ``recovered/`` and ``still_rejected/``, which a rerun replaces, so no line is
-    recovered twice. ``all_transactions`` reads loaded and recovered rows.
+    loaded to a new run folder first). The recovered rows join its stored
+    transactions and their JSON export, in a partition of their own that every
+    run replaces; the other lines stay in ``rejected_lines/`` with their reason.
+    ``recovered_lines/`` keeps the recovered lines as they landed, so a rerun,
+    also one after a run that broke off, adds none twice and loses none.
     """
     output = output or run_folder(spark, "quarantine_recovery")
     if not exists(spark, f"{output}/rejected_lines"):
         run_statement_load(statement_lines(spark, data_dir), output)
-    schema = "file string, line_no bigint, value string, reason string"
-    recovered, left = st.replay_quarantine(spark.read.schema(schema).parquet(f"{output}/rejected_lines"))
-    recovered.write.mode("overwrite").parquet(f"{output}/recovered")
-    left.write.mode("overwrite").parquet(f"{output}/still_rejected")
-    return spark.read.schema(recovered.schema).parquet(f"{output}/recovered")
-
-
-def all_transactions(spark: SparkSession, output: str) -> DataFrame:
-    """The transactions of a load into ``output`` and those recovered from its quarantine."""
-    loaded = sinks.read_transactions(spark, f"{output}/transactions")
-    if not exists(spark, f"{output}/recovered"):
-        return loaded
-    return loaded.unionAll(sinks.read_transactions(spark, f"{output}/recovered"))
+    waiting = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output}/rejected_lines")
+    recovered_path, table = f"{output}/recovered_lines", f"{output}/transactions"
+    if exists(spark, recovered_path):
+        earlier = spark.read.schema(RECOVERED_SCHEMA).parquet(recovered_path).select(*waiting.columns)
+        # A run that broke off may have left lines in both places.
+        waiting = waiting.unionAll(earlier.join(waiting, ["file", "line_no", "value"], "left_anti").select(*waiting.columns))
+    replayed = staged(st.replay_quarantine(waiting), "quarantine_replay")
+    recovered = replayed.where("recovered")
+    recovered.drop("recovered").write.mode("overwrite").parquet(recovered_path)
+    sinks.write_partitioned(recovered.select(*st.TRANSACTION_COLUMNS), f"{table}/{sinks.ORIGIN}={sinks.RECOVERED}")
+    replayed.where("not recovered").select(*waiting.columns).write.mode("overwrite").parquet(f"{output}/rejected_lines")
+    sinks.write_json(sinks.read_transactions(spark, table), f"{output}/transactions_json")
+    stored = spark.read.schema(RECOVERED_SCHEMA).parquet(recovered_path)
+    return stored.select("file", "line_no", *st.TRANSACTION_COLUMNS)
 
 
 def payee_repair(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 # Envelope key of each API resource (the agency list is capitalised).
 ENVELOPE_KEYS = {"orgaos": "Orgaos", "uasgs": "uasgs", "licitacoes": "licitacoes"}
 
-ENVELOPE_SCHEMA = "struct<count:variant,_embedded:struct<{}>>".format(
-    ",".join(f"{key}:array<string>" for key in ENVELOPE_KEYS.values())
+END_MARK = "_end_of_body"
+ENVELOPE_SCHEMA = "struct<count:variant,_embedded:struct<{}>,{}:boolean>".format(
+    ",".join(f"{key}:array<string>" for key in ENVELOPE_KEYS.values()), END_MARK
 )
 
 
@@ -70,8 +71,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         offset_of(F.col("url")).alias("page_offset"),
         "body",
     )
-    # Read as the only element of an array, a body followed by anything else is no JSON.
-    only = F.from_json(F.concat(F.lit("["), F.when(F.col("body").rlike(r"\}\s*$"), F.col("body")), F.lit("]")), f"array<{ENVELOPE_SCHEMA}>", {"allowSingleQuotes": "false"})
+    # Read as an array of the body and an end mark: a body that is followed by anything else moves or hides the mark.
+    marked = F.concat(F.lit("["), F.when(F.col("body").rlike(r"\}\s*$"), F.col("body")), F.lit(f', {{"{END_MARK}": true}}]'))
+    only = F.from_json(marked, f"array<{ENVELOPE_SCHEMA}>", {"allowSingleQuotes": "false"})
     parsed = located.select(
         "url",
         "status",
@@ -81,7 +83,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "page_offset",
         F.explode(F.array(only)).alias("_bodies"),
     )
-    parsed = parsed.withColumn("_envelope", F.when(F.size("_bodies") == 1, F.get("_bodies", F.lit(0))))
+    whole = (F.size("_bodies") == 2) & F.get("_bodies", F.lit(1))[END_MARK]
+    parsed = parsed.withColumn("_envelope", F.when(whole, F.get("_bodies", F.lit(0))))
     records = _records(F.col("_envelope"), F.col("resource"))
     count = F.col("_envelope")["count"]
     return parsed.select(

@@ -7,24 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.operators.statements import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 PARTITION_COLUMN = "statement_year"
+#: Partitions of the statement load's table: rows read by the load and rows recovered from its quarantine.
+ORIGIN, LOADED, RECOVERED = "origin", "lines", "quarantine"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Replace the whole table with Parquet partitioned by statement year.
+def write_partitioned(df: DataFrame, path: str, *partition_columns: str) -> None:
+    """Replace the whole table with Parquet partitioned by statement year (or
+    other columns).
 
     No shuffle is added: statement files are monthly, so the lines of one
     task fall in one or two statement years, and the writer sorts each task's
     rows by year locally, giving about one file per task and year.
     """
-    df.write.mode("overwrite").partitionBy(partition_column).parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_columns or [PARTITION_COLUMN]).parquet(path)
 
 
-def overwrite_years(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
+def overwrite_years(df: DataFrame, path: str, *partition_columns: str) -> None:
     """Replace only the year partitions present in ``df``; keep the others."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
+        .partitionBy(*partition_columns or [PARTITION_COLUMN])
         .parquet(path)
     )
 

@@ -38,6 +38,8 @@ def test_nightly_refresh_runs_every_step(spark, sf0001, tmp_path):
     assert steps["quality_report"] == 13
     assert steps["raw_profile"] == steps["clean_profile"] == 17
     assert steps["tender_upsert"] > 0
+    again = {r["step"]: r["rows"] for r in refresh.run_nightly_refresh(spark, sf0001, str(tmp_path / "night")).collect()}
+    assert again == steps | {"archive_load": again["archive_load"]}  # the second night adds no document twice
     assert steps["monthly_agency_spend"] > 0
 
 

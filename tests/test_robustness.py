@@ -143,6 +143,8 @@ def test_field_profile_has_no_depth_limit_and_reads_repeated_keys(spark):
     found = {(r.path, r.json_type): r.documents for r in procurement.document_field_profile(docs).collect()}
     assert len(found) == 41 and found[("a", "string")] == 1
     assert found[(".".join(f"f{i}" for i in reversed(range(40))), "string")] == 1
+    dotted = docs.limit(1).withColumn("doc", F.lit('{"a.b": 1, "a": {"b": 2}}'))
+    assert {(r.path, r.json_type): r.documents for r in procurement.document_field_profile(dotted).collect()}[("a.b", "number")] == 1
 
 
 def test_api_bodies_are_read_strictly(spark):
@@ -154,6 +156,8 @@ def test_api_bodies_are_read_strictly(spark):
         good.replace("7", "7.5"): (True, None),
         good + "<html></html>": (False, None),
         good + good: (False, None),
+        good + "] <b>x</b> }": (False, None),
+        good + ", " + good: (False, None),
         good.replace('"', "'"): (False, None),
         good[:-3]: (False, None),
     }

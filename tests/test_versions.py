@@ -151,9 +151,19 @@ def test_quarantine_is_replayed_once(spark, tmp_path):
             (5, 5, "2.00"),
             (6, 6, "1000.00"),
         }
-        left = spark.read.parquet(f"{output}/still_rejected").collect()
+        left = spark.read.parquet(f"{output}/rejected_lines").collect()
         assert {(r.line_no, r.reason) for r in left} == {(7, "bad_date"), (8, "bad_amount"), (9, "no_cardholder"), (10, "blank")}
-        assert jobs.all_transactions(spark, output).count() == 6
+        stored = jobs.typed(spark, "unused", f"{output}/transactions")
+        assert stored.count() == 6 == spark.read.json(f"{output}/transactions_json").count()
+    # A run that broke off before the quarantine was rewritten.
+    recovered = spark.read.parquet(f"{output}/recovered_lines").select("file", "line_no", "value", "reason")
+    recovered.write.mode("append").parquet(f"{output}/rejected_lines")
+    assert jobs.quarantine_recovery(spark, "unused", output).count() == 4
+    assert stored.count() == 6 and spark.read.parquet(f"{output}/rejected_lines").count() == 4
+    # Corrected lines are loaded anew: each counts once.
+    jobs.run_statement_load(lines_df(spark, [line("1,00"), line("1234,56")]), output)
+    assert jobs.quarantine_recovery(spark, "unused", output).count() == 0
+    assert jobs.typed(spark, "unused", f"{output}/transactions").count() == 2
 
 
 def test_undisclosed_spend_counts_secret_and_unnamed_lines(spark):
