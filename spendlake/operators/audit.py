@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.operators.spend import SUM_TYPE, purchases, sum_amount
+from spendlake.operators.spend import SUM_TYPE, purchases, sum_amount, withdrawal
 from spendlake.operators.statements import TRANSACTION_COLUMNS
 from spendlake.sources.storage import staged
 
@@ -141,3 +141,42 @@ def withdrawal_limit_breaches(typed: DataFrame, limit: str = "2000.00") -> DataF
         .agg(F.count(F.lit(1)).alias("withdrawals"), sum_amount().alias("amount"))
         .where(F.col("amount") > cap)
     )
+
+
+def audit_worklist(typed: DataFrame, limit: str = "1000.00", sigmas: float = 3.0, days: int = 60) -> DataFrame:
+    """Cardholders with transactions that an audit check marks, those marked by
+    the most checks first, then by marked amount; equal ones share a place.
+
+    The checks are those of ``split_purchases``, ``amount_outliers`` and
+    ``late_transactions``; a transaction with several marks counts once in
+    ``marked_rows`` and ``marked_amount``.
+    """
+    keys = ["cardholder_id", "payee_id", "transaction_date"]
+    columns = [*keys, "transaction_type", "unit_code", "statement_year", "statement_month", "amount"]
+    rows = staged(typed.select(*columns), "audited")
+    amount = F.col("amount").cast("double")
+    units = rows.groupBy("unit_code").agg((F.avg(amount) + F.lit(sigmas) * F.stddev_samp(amount)).alias("most"))
+    split = split_purchases(rows, limit).select(*keys, F.lit(True).alias("split"))
+    lag = F.datediff(first_day_of_statement_month(), F.col("transaction_date"))
+    marked = rows.join(split, keys, "left").join(units, "unit_code", "left").select(
+        "cardholder_id",
+        "amount",
+        F.coalesce(F.col("split") & ~withdrawal(), F.lit(False)).alias("split"),
+        F.coalesce(amount > F.col("most"), F.lit(False)).alias("outlier"),
+        F.coalesce(lag > days, F.lit(False)).alias("late"),
+    )
+    checks = ["split", "outlier", "late"]
+    people = marked.where("split or outlier or late").groupBy("cardholder_id").agg(
+        *(F.count_if(check).alias(f"{check}_rows") for check in checks), F.count(F.lit(1)).alias("marked_rows"), sum_amount().alias("marked_amount")
+    )
+    people = people.withColumn("checks", sum((F.col(f"{check}_rows") > 0).cast("int") for check in checks))
+    # Equal places fall into one range, so a rank within each range and the sizes of those before it give the place.
+    order = [F.desc("checks"), F.desc("marked_amount")]
+    ranged = staged(people.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "worklist")
+    sizes = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = ranged.join(sizes.select("range", before.alias("before")), "range")
+    place = (F.col("before") + F.rank().over(Window.partitionBy("range").orderBy(*order))).cast("bigint")
+    return placed.select(
+        place.alias("place"), "cardholder_id", "checks", *(f"{check}_rows" for check in checks), "marked_rows", "marked_amount"
+    )

@@ -3,14 +3,18 @@ from landed API pages, and the checks and reports built on them."""
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.operators.directory import fold_text, folded
 from spendlake.sources.pages import counted_pages, parse_responses, successful_pages, unpack_records
 from spendlake.sources.storage import checkpoint_root, staged
 
+
 def _documents(responses: DataFrame, resource: str) -> DataFrame:
     return unpack_records(counted_pages(responses, resource))
 
@@ -385,6 +389,74 @@ def agency_cards_and_tenders(typed: DataFrame, upserted: DataFrame, units: DataF
     return named.select("agency_code", "year", "agency_name", "transactions", "amount", "tenders")
 
 
+def tender_agency_as_of(upserted: DataFrame, units: DataFrame, typed: DataFrame) -> DataFrame:
+    """Each tender with its agency's name and parent agency at publication.
+
+    The names are those of the agency's latest statement month up to that of
+    the publication: the combination that most of that month's transactions
+    carry, on a tie the smallest. Without an agency, a date or so early a month
+    they are null.
+
+    Only the distinct pairs of agency and month are matched in order, so the
+    longest run of rows is as long as the calendar; the tenders then meet the
+    result by equality.
+    """
+    owners = unit_agencies(units)
+    month = F.struct(F.year("data_publicacao").alias("statement_year"), F.month("data_publicacao").alias("statement_month"))
+    tenders = upserted.join(owners, upserted["uasg"] == owners["id"], "left").select(
+        upserted["id"], "data_publicacao", F.col("id_orgao").alias("agency_code"), F.when(F.col("data_publicacao").isNotNull(), month).alias("asked")
+    )
+    names = ["agency_name", "parent_agency_code", "parent_agency_name"]
+    agency, when = F.col("agency_code").cast("bigint").alias("agency_code"), F.struct("statement_year", "statement_month").alias("asked")
+    used = typed.groupBy(agency, when, *names).agg(F.count(F.lit(1)).alias("n"))
+    held = used.groupBy("agency_code", "asked").agg(F.min(F.struct(-F.col("n"), *names)).alias("names"))
+    held = held.withColumn("names", F.struct("asked.*", *(F.col("names")[name].alias(name) for name in names)))
+    asked = tenders.where("agency_code is not null and asked is not null").select("agency_code", "asked").distinct()
+    order = Window.partitionBy("agency_code").orderBy("asked", F.col("names").isNull())
+    both = held.unionByName(asked, allowMissingColumns=True).withColumn("latest", F.last("names", ignorenulls=True).over(order))
+    answers = both.where("names is null and latest is not null").select("agency_code", "asked", "latest")
+    return tenders.join(answers, ["agency_code", "asked"], "left").select(
+        "id", "data_publicacao", "agency_code", "latest.statement_year", "latest.statement_month", *(f"latest.{name}" for name in names)
+    )
+
+
+#: Saturation and length normalisation of the relevance score.
+K1, B = 1.2, 0.75
+
+
+def tender_search(upserted: DataFrame, text: str) -> DataFrame:
+    """Tenders whose ``objeto`` has a word of ``text``, with their relevance
+    (Okapi BM25). Words are runs of letters and numbers without case and accents.
+
+    A text without any word finds nothing. Only the counts of the searched
+    words and the length of each tender are kept, so one pass over the
+    documents feeds the statistics and the scores.
+    """
+    wanted = sorted(set(re.findall(r"[^\W_]+", fold_text(text))))
+    objeto = F.from_json("doc", "struct<objeto:string>", {"allowSingleQuotes": "false"})["objeto"]
+    is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json("doc"), "$.objeto", "variant")) == "STRING"
+    told = upserted.select("id", "uasg", F.when(is_text, objeto).alias("objeto"))
+    words = F.regexp_extract_all(F.col("folded"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    counts = F.array(*(F.size(F.filter("words", lambda w: w == word)) for word in wanted)).cast("array<int>")
+    counted = staged(
+        told.withColumn("folded", folded("objeto")).withColumn("words", words).where(F.size("words") > 0)
+        .select("id", "uasg", "objeto", F.size("words").alias("length"), counts.alias("counts")),
+        "tender_words",
+    )
+    totals = counted.agg(
+        F.count(F.lit(1)).alias("tenders"),
+        F.avg("length").alias("mean"),
+        F.array(*(F.count_if(F.get("counts", F.lit(i)) > 0) for i in range(len(wanted)))).cast("array<bigint>").alias("having"),
+    ).first()
+    score = F.lit(0.0)
+    for i, having in enumerate(totals.having):
+        weight = math.log(1 + (totals.tenders - having + 0.5) / (having + 0.5))
+        often = F.get("counts", F.lit(i))
+        damped = often + K1 * (1 - B) + K1 * B * F.col("length") / F.lit(totals.mean or 1.0)
+        score = score + weight * (K1 + 1) * often / damped
+    return counted.where(F.exists("counts", lambda n: n > 0)).select("id", "uasg", "objeto", score.alias("score"))
+
+
 def document_field_profile(collections: DataFrame) -> DataFrame:
     """Every field path per collection with its JSON type and the number of
     documents in which the path has that type.

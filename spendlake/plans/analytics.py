@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import approx, audit, directory, graph, models, spend
+from spendlake.operators import approx, audit, directory, graph, models, names, series, spend
 from spendlake.plans import statements
 from spendlake.plans.statements import typed
+from spendlake.sources.storage import staged
 
 
 def monthly_agency_spend(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
@@ -168,6 +169,26 @@ def withdrawal_limit_breaches(
     return audit.withdrawal_limit_breaches(typed(spark, data_dir, transactions), limit)
 
 
+def payee_name_variants(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Pairs of payee names that differ by a few typing errors."""
+    return names.payee_name_variants(typed(spark, data_dir, transactions))
+
+
+def spending_breaks(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Months in which an agency's spending moved to a lasting new level."""
+    return series.spending_breaks(typed(spark, data_dir, transactions))
+
+
+def spending_forecast(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Agencies' spending in the next twelve months, with a backtest."""
+    return series.spending_forecast(staged(typed(spark, data_dir, transactions).select("agency_code", "statement_year", "statement_month", "amount"), "forecast"))
+
+
+def audit_worklist(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Cardholders ranked by how many audit checks mark their transactions."""
+    return audit.audit_worklist(typed(spark, data_dir, transactions))
+
+
 # Reference SQL (DuckDB) for the reports, built on the typed transactions
 # of the statement reference SQL; used to test the Spark plans above.
 
@@ -371,3 +392,21 @@ WITHDRAWAL_LIMIT_BREACHES_SQL = f"""{_TYPED}
 SELECT cardholder_id, statement_year, statement_month, CAST(count(*) AS BIGINT) AS withdrawals,
        {_SUM.format("amount")} AS amount
 FROM typed WHERE {_W} GROUP BY ALL HAVING sum(amount) > 2000.00"""
+
+AUDIT_WORKLIST_SQL = f"""{_TYPED},
+split AS (SELECT DISTINCT cardholder_id, payee_id, transaction_date FROM ({SPLIT_PURCHASES_SQL})),
+units AS (SELECT unit_code, avg(CAST(amount AS DOUBLE)) + 3 * stddev_samp(CAST(amount AS DOUBLE)) AS most FROM typed GROUP BY ALL),
+marked AS (
+  SELECT cardholder_id, amount,
+         NOT {_W} AND (cardholder_id, payee_id, transaction_date) IN (SELECT * FROM split) AS split,
+         coalesce(CAST(amount AS DOUBLE) > most, false) AS outlier,
+         coalesce(make_date(statement_year, statement_month, 1) - transaction_date > 60, false) AS late
+  FROM typed JOIN units USING (unit_code)),
+people AS (
+  SELECT cardholder_id, CAST(count_if(split) AS BIGINT) AS split_rows, CAST(count_if(outlier) AS BIGINT) AS outlier_rows,
+         CAST(count_if(late) AS BIGINT) AS late_rows, CAST(count(*) AS BIGINT) AS marked_rows, {_SUM.format("amount")} AS marked_amount
+  FROM marked WHERE split OR outlier OR late GROUP BY ALL),
+counted AS (SELECT *, CAST(sign(split_rows) + sign(outlier_rows) + sign(late_rows) AS INTEGER) AS checks FROM people)
+SELECT CAST(rank() OVER (ORDER BY checks DESC, marked_amount DESC) AS BIGINT) AS place, cardholder_id, checks,
+       split_rows, outlier_rows, late_rows, marked_rows, marked_amount
+FROM counted"""

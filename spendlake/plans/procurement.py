@@ -165,6 +165,18 @@ def agency_cards_and_tenders(spark: SparkSession, data_dir: str, transactions: s
     return pr.agency_cards_and_tenders(typed(spark, data_dir, transactions), upserted, pr.unit_load(r, 0), pr.agency_load(r))
 
 
+def tender_agency_as_of(spark: SparkSession, data_dir: str, transactions: str | None = None) -> DataFrame:
+    """Tenders with the name and parent agency that their agency had at publication."""
+    r = responses(spark, data_dir)
+    upserted = pr.tender_upsert(pr.tender_load(r))
+    return pr.tender_agency_as_of(upserted, pr.unit_load(r, 0), typed(spark, data_dir, transactions))
+
+
+def tender_search(spark: SparkSession, data_dir: str, text: str = "aquisição de material hospitalar") -> DataFrame:
+    """Tenders that buy what ``text`` says, with their relevance."""
+    return pr.tender_search(pr.tender_upsert(pr.tender_load(responses(spark, data_dir))), text)
+
+
 # Reference SQL (DuckDB) for the procurement queries over ``api_responses``;
 # an independent statement of the definitions, used to test the plans above.
 
@@ -347,3 +359,19 @@ SELECT day, {_integer("doc", "id")} AS id, {_integer("doc", "uasg")} AS uasg,
 FROM tenders WHERE {_integer("doc", "id")} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY day, {_integer("doc", "id")}
                            ORDER BY fetched_at DESC, crawl DESC, page_offset DESC, pos DESC) = 1"""
+
+TENDER_AGENCY_AS_OF_SQL = f"""
+WITH owners AS (SELECT id, arg_max(id_orgao, (page_offset, pos, crawl)) AS id_orgao
+                FROM ({UNIT_LOAD_SQL}) WHERE id IS NOT NULL GROUP BY id),
+used AS (SELECT CAST(agency_code AS BIGINT) AS agency_code, statement_year, statement_month,
+                agency_name, parent_agency_code, parent_agency_name, count(*) AS n
+         FROM ({TYPED_TRANSACTIONS_SQL}) GROUP BY ALL),
+held AS (SELECT agency_code, statement_year, statement_month,
+                arg_min((agency_name, parent_agency_code, parent_agency_name), (-n, agency_name, parent_agency_code, parent_agency_name)) AS names,
+                statement_year * 100 + statement_month AS month
+         FROM used GROUP BY ALL),
+tenders AS (SELECT t.id, data_publicacao, id_orgao AS agency_code, year(data_publicacao) * 100 + month(data_publicacao) AS month
+            FROM ({TENDER_UPSERT_SQL}) t LEFT JOIN owners o ON t.uasg = o.id)
+SELECT t.id, t.data_publicacao, t.agency_code, h.statement_year, h.statement_month,
+       h.names[1] AS agency_name, h.names[2] AS parent_agency_code, h.names[3] AS parent_agency_name
+FROM tenders t ASOF LEFT JOIN held h ON t.agency_code = h.agency_code AND t.month >= h.month"""

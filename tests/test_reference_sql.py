@@ -60,6 +60,7 @@ for _name in [
     "spend_network_rank",
     "payee_entity_groups",
     "withdrawal_limit_breaches",
+    "audit_worklist",
 ]:
     CASES[_name] = (getattr(analytics, _name), getattr(analytics, _name.upper() + "_SQL"))
 for _name in [
@@ -79,6 +80,7 @@ for _name in [
     "agency_tender_rollup",
     "tender_status_changes",
     "agency_cards_and_tenders",
+    "tender_agency_as_of",
 ]:
     CASES[_name] = (getattr(procurement, _name), getattr(procurement, _name.upper() + "_SQL"))
 
