@@ -62,16 +62,21 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], end: str = "") -> in
     return longest + 1  # whether a byte is the last of its word shows one byte later
 
 
-class Encoding:
-    """A byte-level BPE vocabulary with word ends, from tokenizer JSON."""
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*plain}))}
 
-    def __init__(self, vocabulary: str):
+
+class Encoder:
+    """Encodes by a byte-level BPE vocabulary with word ends (tokenizer JSON)."""
+
+    def __init__(self, vocabulary: str, remembered: int = 1 << 17):
         settings = json.loads(vocabulary)
         model = settings["model"]
         ids, self.end = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        as_char = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+        as_char = byte_characters()
         self.inner = [ids[as_char[b]] for b in range(256)]
         self.last = [ids[as_char[b] + self.end] for b in range(256)]
         # A merge's rank above the number of the token it makes.
@@ -79,12 +84,6 @@ class Encoding:
         self.never = len(merges) << 32
         self.lookahead = sufficient_lookahead(merges, self.end)
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        tokens = ids | self.special
-        self.surface = {number: token.encode() for token, number in tokens.items()}
-        byte = {char: bytes([b]) for b, char in as_char.items()}
-        spell = lambda token: b"".join(byte[c] for c in token.removesuffix(self.end)) + b" " * token.endswith(self.end)
-        self.bytes = {number: spell(token) for token, number in ids.items()}
-        self.bytes |= {number: token.encode() for token, number in self.special.items()}
         self.sizes = {number: len(token.removesuffix(self.end)) for token, number in ids.items()}
         self.marks = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.parts = regex.compile(PARTS)
@@ -92,8 +91,8 @@ class Encoding:
         exact = tokenizers.Tokenizer.from_str(vocabulary)
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.lower, self.split = exact.normalizer, tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
-        self.word = lru_cache(maxsize=1 << 18)(self._word)
-        self.run = lru_cache(maxsize=1 << 18)(self._run)
+        self.word = lru_cache(maxsize=remembered)(self._word)
+        self.run = lru_cache(maxsize=remembered)(self._run)
 
     def merged(self, tokens: list[int]) -> list[int]:
         """The tokens after all merges, the earliest in the list first and from the left."""
@@ -132,7 +131,8 @@ class Encoding:
     def _run(self, run: str) -> bytes:
         """Ids of a text without white space (or of any text, but slower)."""
         if max(run) < SETTLED:
-            words = self.parts.findall(unicodedata.normalize("NFC", run).replace("Σ", "σ").lower())
+            lower = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
+            words = [lower] if lower.isalpha() else self.parts.findall(lower)
         else:
             words = [word for word, _ in self.split.pre_tokenize_str(self.lower.normalize_str(run))]
         return b"".join([self.word(w) if len(w) < WINDOW else self._word(w) for w in words])
@@ -157,11 +157,24 @@ class Encoding:
                 yield self.run(run) if len(run) < WINDOW else self._run(run)
             start = end
 
-    def decode(self, ids: bytes, joined: bool = False) -> str:
-        """Text of token ids. A word's end becomes a space; with ``joined`` the
-        tokens are spelled as in the vocabulary, with spaces between them.
-        Unknown ids have no text, bytes that form no character become U+FFFD."""
-        table, between = (self.surface, b" ") if joined else (self.bytes, b"")
+
+class Decoder:
+    """Decodes token ids. A word's end becomes a space; with ``joined`` the
+    tokens are spelled as in the vocabulary, with spaces between them. Unknown
+    ids have no text, bytes that form no character become U+FFFD."""
+
+    def __init__(self, vocabulary: str, joined: bool = False):
+        settings = json.loads(vocabulary)
+        end = settings["model"]["end_of_word_suffix"] or ""
+        byte = {char: bytes([b]) for b, char in byte_characters().items()}
+        spelled = lambda token: b"".join(byte[c] for c in token.removesuffix(end)) + b" " * (end != "" and token.endswith(end))
+        self.between = b" " if joined else b""
+        self.table = {number: (str.encode if joined else spelled)(token) for token, number in settings["model"]["vocab"].items()}
+        self.table |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        """Text of little-endian unsigned 32-bit ids, read in stretches."""
+        table, between = self.table, self.between
         machine, text = codecs.getincrementaldecoder("utf-8")("replace"), []
         numbers = np.frombuffer(ids, "<u4")
         for start in range(0, len(numbers), STRETCH):
@@ -172,8 +185,13 @@ class Encoding:
 
 
 @lru_cache(maxsize=2)
-def encoding(vocabulary: str) -> Encoding:
-    return Encoding(vocabulary)
+def encoder(vocabulary: str) -> Encoder:
+    return Encoder(vocabulary)
+
+
+@lru_cache(maxsize=2)
+def decoder(vocabulary: str, joined: bool) -> Decoder:
+    return Decoder(vocabulary, joined)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,7 +204,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode
+        encode = encoder(vocabulary).encode
         for batch in batches:
             ids = [encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -201,9 +219,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str, joined: bool = False) -
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoding(vocabulary).decode
+        decode = decoder(vocabulary, joined).decode
         for batch in batches:
-            texts = [None if x is None else decode(x, joined) for x in batch.column(1).to_pylist()]
+            texts = [decode(x.as_py()) if x.is_valid else None for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")

@@ -23,8 +23,8 @@ def vocabulary():
 
 
 def test_encoding_and_decoding_equal_the_library(vocabulary):
-    own, exact = bpe.Encoding(vocabulary), tokenizers.Tokenizer.from_str(vocabulary)
-    order = random.Random(1)
+    own, exact = bpe.Encoder(vocabulary), tokenizers.Tokenizer.from_str(vocabulary)
+    joined, order = bpe.Decoder(vocabulary, joined=True), random.Random(1)
     chars = [*map(chr, range(0x250)), *"'''sttrellvm  \n", "<|endoftext|>", "<|startoftext|>", "</w>", *(chr(order.randrange(0x250, 0xD700)) for _ in range(500)), "Σ", "é", "😀"]
     texts = ["".join(order.choices(chars, k=order.randint(0, 40))) for _ in range(4000)]
     texts += ["".join(order.choices("abcdehilnorst", k=3000)) for _ in range(10)]
@@ -33,8 +33,8 @@ def test_encoding_and_decoding_equal_the_library(vocabulary):
         ids = exact.encode(text, add_special_tokens=False).ids
         got = own.encode(text)
         assert np.frombuffer(got, "<u4").tolist() == ids, text[:80]
-        assert own.decode(got, joined=True) == exact.decode(ids, skip_special_tokens=False)
-    assert own.decode(own.encode("Grüße, 日本 it's")) == "grüße , 日本 it 's "
+        assert joined.decode(got) == exact.decode(ids, skip_special_tokens=False)
+    assert bpe.Decoder(vocabulary).decode(own.encode("Grüße, 日本 it's")) == "grüße , 日本 it 's "
 
 
 def test_lookahead_is_enough_for_any_merges(vocabulary):
@@ -52,7 +52,7 @@ def test_lookahead_is_enough_for_any_merges(vocabulary):
         settings["model"] |= {"vocab": {t: i for i, t in enumerate(dict.fromkeys(symbols + known))}, "merges": merges}
         settings["added_tokens"] = []
         small = json.dumps(settings)
-        own, exact = bpe.Encoding(small), tokenizers.Tokenizer.from_str(small)
+        own, exact = bpe.Encoder(small), tokenizers.Tokenizer.from_str(small)
         most = max(most, own.lookahead)
         for size in (1, 5, 30):
             bpe.WINDOW, kept = size + max(own.sizes.values()), bpe.WINDOW
