@@ -410,3 +410,11 @@ counted AS (SELECT *, CAST(sign(split_rows) + sign(outlier_rows) + sign(late_row
 SELECT CAST(rank() OVER (ORDER BY checks DESC, marked_amount DESC) AS BIGINT) AS place, cardholder_id, checks,
        split_rows, outlier_rows, late_rows, marked_rows, marked_amount
 FROM counted"""
+
+CARD_USE_BURSTS_SQL = f"""{_TYPED},
+days AS (SELECT cardholder_id, transaction_date AS day, count(*) AS n, sum(amount) AS amount FROM typed GROUP BY ALL),
+starts AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY cardholder_id ORDER BY day) > 1, true) AS new FROM days),
+runs AS (SELECT *, count_if(new) OVER (PARTITION BY cardholder_id ORDER BY day) AS run FROM starts)
+SELECT cardholder_id, min(day) AS first_date, max(day) AS last_date, CAST(sum(n) AS BIGINT) AS transactions,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM runs GROUP BY cardholder_id, run HAVING sum(n) >= 5"""

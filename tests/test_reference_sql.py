@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from spendlake.plans import analytics, landing, procurement, statements
+from spendlake.streaming import bursts
 from spendlake.streaming import statements as stream_statements
 from spendlake.streaming import tenders as stream_tenders
 
@@ -30,6 +31,7 @@ CASES = {
     "clean_profile": (statements.clean_profile, statements.CLEAN_PROFILE_SQL),
     "statement_stream_load": (stream_statements.statement_stream_load, statements.TYPED_TRANSACTIONS_SQL),
     "streaming_agency_spend": (stream_statements.streaming_agency_spend, analytics.MONTHLY_AGENCY_SPEND_SQL),
+    "card_use_bursts": (bursts.card_use_bursts, analytics.CARD_USE_BURSTS_SQL),
     "archive_download_plan": (landing.archive_download_plan, landing.ARCHIVE_DOWNLOAD_PLAN_SQL),
     "ledger_status": (landing.ledger_status, landing.LEDGER_STATUS_SQL),
     "tender_stream_dedup": (stream_tenders.tender_stream_dedup, procurement.TENDER_UPSERT_SQL),

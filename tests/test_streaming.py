@@ -7,6 +7,7 @@ import pytest
 from spendlake.operators import spend
 from spendlake.operators import statements as st
 from spendlake.sources.tables import table_path
+from spendlake.streaming import bursts
 from spendlake.streaming import statements as stream
 
 
@@ -57,3 +58,18 @@ def test_streaming_agency_spend_resumes(spark, split_lines, tmp_path):
     stream.start_agency_spend_stream(stream.read_line_stream(spark, str(landing), 1), output).awaitTermination()
     expected = spend.monthly_agency_spend(st.typed_transactions(spark.read.parquet(str(folder))))
     assert rows(stream.agency_spend_table(spark, output)) == rows(expected)
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    # Made-up card use: days of March on which one person pays, by arriving file.
+    text = "1\tP\t2\tA\t3\tU\t2015\t3\t***.1\tANA\tCOMPRA\t{:02d}/03/2015\t9\tLOJA\t1,50"
+    files = [[1, 2, 2, 8, 20], [4, 9, 9, 9], [3, 10, 21, 21]]
+    folder, output = str(tmp_path / "lines"), str(tmp_path / "watch")
+    found = []
+    for days in files:  # the stream stops after every file and resumes
+        rows = [("f", i, text.format(day)) for i, day in enumerate(days)]
+        spark.createDataFrame(rows, stream.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        bursts.start_burst_stream(stream.read_line_stream(spark, folder), output).awaitTermination()
+        table = bursts.burst_table(spark, output).orderBy("first_date").collect()
+        found.append([(r.first_date.day, r.last_date.day, r.transactions, str(r.amount)) for r in table])
+    assert found == [[], [], [(1, 4, 5, "7.50"), (8, 10, 5, "7.50")]]
