@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import approx, audit, directory, graph, models, names, series, spend
+from spendlake.operators import approx, audit, directory, graph, models, names, release, series, spend
 from spendlake.plans import statements
 from spendlake.plans.statements import typed
 from spendlake.sources.storage import staged
@@ -189,6 +189,18 @@ def audit_worklist(spark: SparkSession, data_dir: str, transactions: str | None
     return audit.audit_worklist(typed(spark, data_dir, transactions))
 
 
+def anonymous_release(
+    spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None, transactions: str | None = None
+) -> DataFrame:
+    """Write the transactions without their cardholders, in groups of at least
+    ``k`` of them, to a new table at ``output`` (a run folder by default)."""
+    released = release.anonymous_release(typed(spark, data_dir, transactions), k)
+    if not output:
+        return staged(released, "anonymous_release")
+    released.write.parquet(output)
+    return spark.read.schema(released.schema).parquet(output)
+
+
 # Reference SQL (DuckDB) for the reports, built on the typed transactions
 # of the statement reference SQL; used to test the Spark plans above.
 
