@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.operators.skew import lookup
 from spendlake.sources.storage import staged
 
 
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     its smallest neighbour, then does the same for its smaller neighbours, so
     every component turns into a star around its smallest node. The number of
     rounds grows with the logarithm of the longest chain; the loop ends when a
-    round changes nothing. A hub's links are only joined to one row (its
-    smallest neighbour), which lets Spark split them over tasks. Links with a
-    null end and links from a node to itself are ignored.
+    round changes nothing. The links of a hub stay spread over tasks: its
+    smallest neighbour is sent to them. Links with a null end and links from a
+    node to itself are ignored.
     """
     links = staged(
         edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
@@ -36,11 +37,12 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     before, now = None, _state(links)
     while now != before:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        lowest = larger.groupBy("u").agg(F.min("v").alias("low"))
+        size = F.count(F.lit(1)).alias("n")
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"), size)
+        larger = lookup(both.where("v > u"), lowest, "u", 2 * now[0]).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        lowest = larger.groupBy("u").agg(F.min("v").alias("low"), size)
         pairs = F.array(F.struct(F.col("v").alias("u"), F.col("low").alias("v")), F.struct("u", F.col("low").alias("v")))
-        links = staged(larger.join(lowest, "u").select(F.inline(pairs)).where("u > v").distinct(), "components")
+        links = staged(lookup(larger, lowest, "u", now[0]).select(F.inline(pairs)).where("u > v").distinct(), "components")
         before, now = now, _state(links)
     roots = links.select(F.col("v").alias("node")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
