@@ -8,12 +8,15 @@ distance between two fingerprints (the triangle bound), only those in a narrow
 band at the ball's edge must be looked up on both sides.
 
 The upper tree is fitted on a bounded sample and deals every distinct
-fingerprint to the shards it must meet; each shard is linked exactly, in one
-task, and reports a spanning star per local group instead of all its pairs.
+fingerprint to the shards it must meet. Where the sample is too small to fit
+further levels, vantage points drawn from the shard's number go on splitting,
+so shards don't grow with the input. Each shard is linked exactly, in one task,
+and reports a spanning star per local group instead of all its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -24,11 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.components import connected_components
+from spendlake.operators.skew import lookup
 from spendlake.sources.storage import staged
 
 HASH_SEED = 42
 #: Shingles whose bits are counted at a time, to bound memory on long texts.
 VOTES = 1 << 16
+#: Part of all fingerprints within each distance of a random one.
+WITHIN = np.cumsum([math.comb(64, distance) / 2**64 for distance in range(65)])
 
 
 def text_fingerprint(data: bytes, shingle: int = 3) -> int:
@@ -82,22 +88,29 @@ def split(points: np.ndarray, bits: int, tries: int = 12) -> tuple[int, int] | N
     return best
 
 
-def grow(sample: np.ndarray, total: int, shard: int, bits: int) -> tuple | None:
+def grow(sample: np.ndarray, total: int, shard: int, bits: int) -> tuple | float:
     """Upper tree over ``total`` fingerprints, as (vantage, radius, inner,
-    outer), until a shard would hold about ``shard`` of them; None is a shard."""
-    if total <= shard or len(sample) < 16 or (at := split(sample, bits)) is None:
-        return None
+    outer), until a shard would hold about ``shard`` of them. A leaf tells how
+    many times that size it is expected to have."""
+    if total <= shard or len(sample) < 64:
+        return total / shard
+    if (at := split(sample, bits)) is None:
+        return 1.0
     far = _distance(sample, np.uint64(at[0]))
     sides = sample[far <= at[1]], sample[far > at[1] - bits]
     return *at, *(grow(side, total * len(side) // len(sample), shard, bits) for side in sides)
 
 
-def route(tree: tuple | None, points: np.ndarray, bits: int, shard: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+def route(tree: tuple | float, points: np.ndarray, bits: int, shard: int = 1) -> Iterator[tuple[int, np.ndarray]]:
     """(shard id, points) for every shard the points must meet in."""
-    if tree is None or not len(points):
-        if len(points):
-            yield shard, points
+    if not len(points):
         return
+    if isinstance(tree, float):
+        if tree <= 1:
+            yield shard, points
+            return
+        vantage, radius = xxhash.xxh64_intdigest(shard.to_bytes(8, "big"), HASH_SEED), 32 + bits // 2
+        tree = vantage, radius, float(tree * WITHIN[radius]), float(tree * (1 - WITHIN[radius - bits]))
     vantage, radius, inner, outer = tree
     far = _distance(points, np.uint64(vantage))
     yield from route(inner, points[far <= radius], bits, 2 * shard)
@@ -168,15 +181,17 @@ def near_copies(
     no id: a group of only such rows has a null ``component_id``.
     """
     prints = staged(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    groups = connected_components(fingerprint_links(distinct, max_bits))
-    members = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("lowest"))
-    linked = members.join(smallest, "component").select("fingerprint", "lowest")
+    size = F.count(F.lit(1)).alias("n")
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), size), "distinct_fingerprints")
+    groups = staged(connected_components(fingerprint_links(distinct, max_bits)), "fingerprint_groups")
+    members = distinct.drop("n").join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("lowest"), size)
+    linked = lookup(groups, smallest, "component", groups.count()).select(F.col("node").alias("fingerprint"), "lowest")
     ids = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id")
+        "fingerprint", "n", F.coalesce("lowest", "first_id").alias("component_id")
     )
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = lookup(prints, staged(ids, "fingerprint_ids"), "fingerprint", prints.count())
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:

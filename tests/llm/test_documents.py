@@ -59,8 +59,17 @@ def components(points, bits):
     return found
 
 
-@pytest.mark.parametrize("shard", [40, 100_000])
-def test_links_connect_what_all_pairs_connect(spark, shard):
+def test_shards_stay_small_beyond_the_sample():
+    points = np.random.default_rng(5).integers(0, 1 << 63, 400_000, np.uint64)
+    tree = simhash.grow(points[:64], len(points), 2000, 2)
+    sizes = Counter()
+    for shard, dealt in simhash.route(tree, points, 2):
+        sizes[shard] += len(dealt)
+    assert max(sizes.values()) < 5 * 2000
+
+
+@pytest.mark.parametrize(("shard", "sample"), [(40, 16384), (40, 30), (100_000, 16384)])
+def test_links_connect_what_all_pairs_connect(spark, shard, sample):
     order = random.Random(3)
     points = {order.getrandbits(63) for _ in range(400)}
     for centre in list(points)[:20]:  # chains and clusters of close fingerprints
@@ -68,7 +77,7 @@ def test_links_connect_what_all_pairs_connect(spark, shard):
             centre ^= (1 << order.randrange(63)) | (1 << order.randrange(63))
             points.add(centre)
     table = spark.createDataFrame([(p,) for p in points], "fingerprint long")
-    links = simhash.fingerprint_links(table, 2, shard=shard)
+    links = simhash.fingerprint_links(table, 2, shard=shard, sample=sample)
     found = {r.node: r.component for r in simhash.connected_components(links).collect()}
     expected = components(points, 2)
     assert {p: found.get(p, p) for p in points} == expected
