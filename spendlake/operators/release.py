@@ -66,6 +66,7 @@ def release_groups(used: DataFrame, k: int) -> DataFrame:
 
     Groups too large for one task are cut in rounds over all of them: only the
     number of cardholders that begin and end at each agency and day is gathered.
+    The cuts are broadcast, so the rows of a large group stay spread over tasks.
     """
 
     def cut(spans: pd.DataFrame) -> pd.DataFrame:
@@ -92,16 +93,16 @@ def release_groups(used: DataFrame, k: int) -> DataFrame:
         if large.isEmpty():
             break
         ends = [pick(side).alias(f"{side}_{name}") for side in SIDES for name, pick in (("first", F.min), ("last", F.max))]
-        people = parts.join(large, "part").groupBy("part", "cardholder_id").agg(*ends)
+        people = parts.join(F.broadcast(large), "part").groupBy("part", "cardholder_id").agg(*ends)
         marks = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_{end}").alias("value"), F.lit(end).alias("end")) for side in SIDES for end in ("first", "last")))
         spans = people.select("part", F.inline(marks)).groupBy("part", "side", "value").agg(
             F.count_if(F.col("end") == "first").alias("firsts"), F.count_if(F.col("end") == "last").alias("lasts")
         )
         cuts = spans.groupBy("part").applyInPandas(cut, "part string, side string, value int")
-        decided = large.join(cuts, "part", "left").withColumn("large", F.lit(True))
+        decided = large.join(F.broadcast(cuts), "part", "left").withColumn("large", F.lit(True))
         behind = F.when(F.col("side") == SIDES[0], F.col(SIDES[0])).otherwise(F.col(SIDES[1])) > F.col("value")
         parts = staged(
-            parts.join(decided, "part", "left").select(
+            parts.join(F.broadcast(decided), "part", "left").select(
                 *SIDES,
                 "cardholder_id",
                 F.concat("part", F.when(F.col("side").isNull(), "").when(behind, "1").otherwise("0")).alias("part"),
@@ -111,7 +112,7 @@ def release_groups(used: DataFrame, k: int) -> DataFrame:
         )
     whole = parts.where("whole").select("part", *SIDES).distinct()
     ends = whole.groupBy("part").agg(F.min(SIDES[0]).alias("agency_from"), F.max(SIDES[0]).alias("agency_to"), F.min("day").alias("day_from"), F.max("day").alias("day_to"))
-    return parts.where("not whole").groupBy("part").applyInPandas(divide, GROUPS).unionByName(whole.join(ends, "part").drop("part"))
+    return parts.where("not whole").groupBy("part").applyInPandas(divide, GROUPS).unionByName(whole.join(F.broadcast(ends), "part").drop("part"))
 
 
 def anonymous_release(typed: DataFrame, k: int = 5) -> DataFrame:

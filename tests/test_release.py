@@ -40,3 +40,30 @@ def test_too_few_cardholders_release_nothing(spark, sf0001):
     few = typed(spark, sf0001)
     one = few.select("cardholder_id").first()[0]
     assert release.anonymous_release(few.where(few["cardholder_id"] == one), 2).count() == 0
+
+
+def test_large_groups_stay_spread_over_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr(
+        "int(id % 7) agency_code",
+        "date_add(date'2015-01-01', int(id % 30)) transaction_date",
+        "string(id % 90) cardholder_id",
+        "'COMPRA' transaction_type",
+        "1.00 amount",
+    )
+    plans, staged = [], release.staged
+
+    def spy(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, job)
+
+    monkeypatch.setattr(release, "AT_ONCE", 200)
+    monkeypatch.setattr(release, "staged", spy)
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as with tables too large to be broadcast unasked
+    try:
+        assert release.anonymous_release(rows).count() == 1000
+    finally:
+        spark.conf.set(size, before)
+    rounds = [plan for plan in plans if "Join" in plan]
+    assert rounds and not any("SortMergeJoin" in plan for plan in rounds)
