@@ -33,8 +33,9 @@ def overwrite_years(df: DataFrame, path: str, *partition_columns: str) -> None:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned JSON-lines export."""
-    df.write.mode("overwrite").json(path)
+    """Replace an unpartitioned JSON-lines export, compressed with gzip: as plain
+    text it would take about twenty times the space of the Parquet table."""
+    df.write.mode("overwrite").json(path, compression="gzip")
 
 
 def append_parquet(df: DataFrame, path: str) -> None:

@@ -167,6 +167,19 @@ def test_quarantine_is_replayed_once(spark, tmp_path):
     assert jobs.typed(spark, "unused", f"{output}/transactions").count() == 2
 
 
+def test_recovery_after_a_new_load_writes_one_compressed_export(spark, tmp_path, monkeypatch):
+    lines_df(spark, [line("1,00"), line("1.234,56"), ""]).write.parquet(str(tmp_path / "statement_lines.parquet"))
+    exports, write = [], jobs.sinks.write_json
+    monkeypatch.setattr(jobs.sinks, "write_json", lambda df, path: (exports.append(path), write(df, path)))
+    output = tmp_path / "load"
+    jobs.quarantine_recovery(spark, str(tmp_path), str(output))
+    assert exports == [f"{output}/transactions_json"]
+    files = [part.name for part in (output / "transactions_json").glob("part-*")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    exported = jobs.sinks.read_transactions_json(spark, exports[0])
+    assert sorted(str(r.amount) for r in exported.collect()) == ["1.00", "1234.56"]
+
+
 def test_undisclosed_spend_counts_secret_and_unnamed_lines(spark):
     import unicodedata
 
