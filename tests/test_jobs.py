@@ -1,5 +1,9 @@
 """End-to-end jobs over the landed sample tables: writes, merges, reruns."""
 
+import datetime as dt
+import io
+import zipfile
+
 from spendlake.operators import landing
 from spendlake.operators import procurement as pr
 from spendlake.plans import landing as landing_jobs
@@ -7,6 +11,8 @@ from spendlake.plans import procurement as procurement_jobs
 from spendlake.plans import refresh
 from spendlake.plans.statements import typed
 
+from conftest import lines_df
+
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
@@ -23,6 +29,25 @@ def test_archive_year_merge_law(spark, sf001, tmp_path):
     assert rows(merged.where(others)) == rows(stored.where(others))
 
 
+def test_archive_year_merge_exports_only_the_merged_table(spark, tmp_path, monkeypatch):
+    def line(year, amount):
+        return "\t".join(["1", "P", "2", "A", "3", "U", year, "3", "11", "ANA", "COMPRA", f"5/3/{year}", "22", "LOJA", amount])
+
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("201503_CPGF.csv", line("2015", "3,00"))
+    landed = [("file:/landing/cpgf_201503.zip", dt.datetime(2020, 1, 1), len(content.getvalue()), content.getvalue())]
+    archives = spark.createDataFrame(landed, "path string, modification_time timestamp, length bigint, content binary")
+    archives.write.parquet(str(tmp_path / "statement_archives.parquet"))
+    lines_df(spark, [line("2014", "1,00"), line("2015", "2,00")]).write.parquet(str(tmp_path / "statement_lines.parquet"))
+    exports, write = [], landing_jobs.sinks.write_json
+    monkeypatch.setattr(landing_jobs.sinks, "write_json", lambda df, path: (exports.append(path), write(df, path)))
+    merged = landing_jobs.archive_year_merge(spark, str(tmp_path), str(tmp_path / "merge"))
+    assert [str(r.amount) for r in merged.orderBy("amount").collect()] == ["1.00", "3.00"]
+    assert exports == [str(tmp_path / "merge" / "transactions_json")]
+    assert rows(landing_jobs.sinks.read_transactions_json(spark, exports[0])) == rows(merged)
+
+
 def test_tender_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
     table = str(tmp_path / "tenders")
     tenders = pr.tender_load(procurement_jobs.responses(spark, sf001))
