@@ -1,8 +1,12 @@
 """Physical plan shape of the hot paths: no Python and no shuffle in the
 line parse, pruned scans, one scan per profile, partition pruning."""
 
+import re
+
 import pytest
 
+from spendlake.functions.parse import decimal_text_value
+from spendlake.functions.text import is_blank, trim_field
 from spendlake.operators import profiling
 from spendlake.operators import statements as st
 from spendlake.operators import spend
@@ -65,3 +69,21 @@ def test_api_bodies_parsed_once_after_url_filter(spark, sf001):
 def test_typed_parse_splits_each_line_once(lines):
     text = plan(st.typed_transactions(lines))
     assert text.count("split(") == 1
+
+
+def test_field_edges_are_told_without_walking_through_the_text(spark):
+    values = ["", " ", "a", "é", " é", "é ", "\x01x\x1f", "!", "a b", "\u00a0", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    control = "".join(map(chr, range(0x21)))
+    trimmed = df.select(trim_field(df["v"]).alias("t"), is_blank(df["v"]).alias("blank"))
+    want = [None if v is None else v.strip(control) for v in values]
+    assert [tuple(r) for r in trimmed.collect()] == [(v, None if v is None else v == "") for v in want]
+    lines = spark.createDataFrame([("",)], "value string").repartition(1)
+    text = plan(st.typed_transactions(lines))
+    assert "substring(cast(" in text and not re.search(r"substring\((?!cast\()", text)
+
+
+def test_numbers_in_text_are_told_from_other_text(spark):
+    values = {"1": 1.0, " 1.50 ": 1.5, "\t-2": -2.0, "+3": 3.0, "": None, "ANA": None, "***.1": None, "1,5": None, ".5": None, "/1": None, "é1": None}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(decimal_text_value(df["v"])).collect()] == list(values.values())
